@@ -182,3 +182,11 @@ def load_report(raw: Mapping[str, DataFrame]) -> DataFrame:
     for part in parts[1:]:
         result = result.unionByName(part)
     return result
+
+
+# Reference SQL for :func:`load_report` (DuckDB, raw tables as views).
+LOAD_CRASH_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, (SELECT CAST(count(*) AS BIGINT) FROM {name}) AS rows_read, "
+    f"(SELECT CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT * FROM {name})) AS rows_kept"
+    for name in CRASH_TABLES
+)
