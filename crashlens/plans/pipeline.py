@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crashlens.plans import analyses as A
-from crashlens.sources.sinks import read_result, shared_dir, write_result
+from crashlens.sources.sinks import shared_dir, write_result
 from crashlens.sources.tables import REQUIRED_COLUMNS, CrashTables, check_required_columns, distinct_rows
 
 # The tables the eight analyses read.
@@ -41,15 +43,18 @@ def prepare_tables(raw: Mapping[str, DataFrame]) -> CrashTables:
     Rows are compared on every column before the projection, so rows that
     differ only in unread columns still count separately. The checkpoint in
     the shared folder lets all eight analyses reuse one de-duplication and
-    survives the loss of executors.
+    survives the loss of executors. The tables are prepared concurrently.
     """
     check_required_columns(raw)
     spark = next(iter(raw.values())).sparkSession
     shared_dir(spark)
-    prepared = {}
-    for name in ANALYSIS_TABLES:
-        if name in raw:
-            prepared[name] = distinct_rows(raw[name]).select(*REQUIRED_COLUMNS[name]).checkpoint(eager=True)
+    names = [name for name in ANALYSIS_TABLES if name in raw]
+
+    def prepare(name: str) -> DataFrame:
+        return distinct_rows(raw[name]).select(*REQUIRED_COLUMNS[name]).checkpoint(eager=True)
+
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        prepared = dict(zip(names, pool.map(prepare, names)))
     return CrashTables(**prepared)
 
 
@@ -62,27 +67,30 @@ def run_crash_analyses(
     """Compute A1 to A8, store each in its own folder, and report the rows stored.
 
     ``outputs`` maps each analysis label (``A1`` to ``A8``) to its folder.
-    Every write replaces its folder, so a rerun after a stop stores the same
-    rows without duplicates. Returns one row per analysis with ``analysis``
-    and ``rows_written``, read back from the stored results; the rows of A1
-    and A2 are the headline counts of those analyses.
+    The eight writes are independent Spark jobs submitted together, so the
+    cluster runs them side by side. Every write replaces its folder, so a
+    rerun after a stop stores the same rows without duplicates. Returns one
+    row per analysis with ``analysis`` and ``rows_written``, counted by an
+    observation on the write itself; the rows of A1 and A2 are the headline
+    counts of those analyses.
     """
     missing = [a.label for a in ANALYSES if a.label not in outputs]
     if missing:
         raise ValueError(f"no output folder for {', '.join(missing)}")
     tables = prepare_tables(raw)
-    counts = []
-    for analysis in ANALYSES:
-        path = outputs[analysis.label]
-        write_result(analysis.compute(tables), path, fmt, mode="overwrite")
-        counts.append(
-            read_result(spark, path, fmt).agg(F.count(F.lit(1)).cast("long").alias("rows_written"))
-            .select(F.lit(analysis.label).alias("analysis"), "rows_written")
-        )
-    result = counts[0]
-    for part in counts[1:]:
-        result = result.unionByName(part)
-    return result
+
+    def store(analysis: Analysis) -> tuple[str, int]:
+        observed = Observation(analysis.name)
+        result = analysis.compute(tables).observe(observed, F.count(F.lit(1)).alias("rows"))
+        write_result(result, outputs[analysis.label], fmt, mode="overwrite")
+        return analysis.label, int(observed.get["rows"])
+
+    with ThreadPoolExecutor(max_workers=len(ANALYSES)) as pool:
+        written = list(pool.map(store, ANALYSES))
+    schema = T.StructType(
+        [T.StructField("analysis", T.StringType(), False), T.StructField("rows_written", T.LongType(), False)]
+    )
+    return spark.createDataFrame(written, schema)
 
 
 # Reference SQL for the rows each analysis stores (DuckDB, raw tables as views).

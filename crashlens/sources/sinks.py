@@ -12,7 +12,9 @@ def write_result(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "er
     """Store a result in ``fmt`` at ``path``.
 
     ``mode`` follows Spark's save modes; overwriting is opt-in. CSV output
-    carries a header so it reads back by column name.
+    carries a header so it reads back by column name. CSV writes NULL as an
+    empty field, so a row whose only column is NULL becomes an empty line,
+    which CSV readers skip; Parquet and JSON keep such rows.
     """
     writer = df.write.format(fmt).mode(mode)
     if fmt == "csv":
