@@ -1,5 +1,6 @@
 """Column expressions shared by the analyses."""
 
+from crashlens.functions.time import utc_day, utc_month
 from crashlens.functions.text import (
     DAMAGE_LEVELS_ABOVE_FOUR,
     INSURED_RESPONSES,
@@ -24,4 +25,6 @@ __all__ = [
     "is_number",
     "is_unknown_marker",
     "to_number",
+    "utc_day",
+    "utc_month",
 ]

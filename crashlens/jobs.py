@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.plans import analyses as A
+from crashlens import streaming
 from crashlens.plans import approx, profiles, quality, vehicles, versions
 from crashlens.plans.pipeline import ANALYSES, ANALYSIS_TABLES
 from crashlens.plans.pipeline import run_crash_analyses as _run_crash_analyses
+from crashlens.sources.schemas import SCHEMAS
 from crashlens.sources.sinks import read_result, run_dir, write_result
 from crashlens.sources.tables import CRASH_TABLES, check_required_columns, distinct_rows, load_report, read_tables
 from crashlens.sources.versioned import merge_latest_versions, read_latest_versions
@@ -435,3 +437,72 @@ def approx_median_age_by_severity(spark: SparkSession, tables_dir: str) -> DataF
     """Approximate median age per injury severity."""
     (persons,) = _distinct(spark, tables_dir, "persons")
     return approx.approx_median_age_by_severity(persons)
+
+
+# --------------------------------------------------------------------------
+# Streaming jobs, run over the files present until they are used up
+# --------------------------------------------------------------------------
+
+
+def _stream(spark: SparkSession, tables_dir: str, name: str):
+    return streaming.read_table_stream(spark, tables_dir, SCHEMAS[name], file_glob=f"{name}.parquet")
+
+
+def _finish(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(f"streaming query failed: {query.exception()}")
+
+
+def stream_units_ingest(spark: SparkSession, tables_dir: str, run_folder: str | None = None) -> DataFrame:
+    """Ingest arriving unit rows into a de-duplicated table; returns the stored table.
+
+    ``run_folder`` holds the table and the checkpoint, so a rerun with the same
+    folder resumes where the last one stopped.
+    """
+    root = run_folder or run_dir(spark, "stream_units_ingest")
+    _finish(streaming.start_units_ingest(_stream(spark, tables_dir, "units"), f"{root}/table", f"{root}/checkpoint"))
+    return spark.read.schema(SCHEMAS["units"]).parquet(f"{root}/table")
+
+
+def stream_latest_unit_versions(spark: SparkSession, tables_dir: str, run_folder: str | None = None) -> DataFrame:
+    """Upsert arriving unit rows into the latest-version table; returns the stored table."""
+    root = run_folder or run_dir(spark, "stream_latest_unit_versions")
+    _finish(
+        streaming.start_latest_unit_versions(_stream(spark, tables_dir, "units"), f"{root}/table", f"{root}/checkpoint")
+    )
+    return read_latest_versions(spark, f"{root}/table").select(*SCHEMAS["units"].names)
+
+
+def stream_male_fatality_crashes(spark: SparkSession, tables_dir: str, run_folder: str | None = None) -> DataFrame:
+    """Emit each killed-male crash id once as person rows arrive; returns the emitted ids."""
+    root = run_folder or run_dir(spark, "stream_male_fatality_crashes")
+    _finish(
+        streaming.start_male_fatality_crashes(_stream(spark, tables_dir, "persons"), f"{root}/ids", f"{root}/checkpoint")
+    )
+    return spark.read.schema("CRASH_ID bigint").parquet(f"{root}/ids")
+
+
+def stream_two_wheeler_count(spark: SparkSession, tables_dir: str, run_folder: str | None = None) -> DataFrame:
+    """Running count of distinct MOTORCYCLE unit rows; returns its latest value."""
+    root = run_folder or run_dir(spark, "stream_two_wheeler_count")
+    _finish(streaming.start_two_wheeler_count(_stream(spark, tables_dir, "units"), f"{root}/count", f"{root}/checkpoint"))
+    stored = spark.read.schema("n_units bigint").parquet(f"{root}/count")
+    return stored.agg(F.coalesce(F.max("n_units"), F.lit(0)).cast("long").alias("n_units"))
+
+
+def stream_daily_casualties(spark: SparkSession, tables_dir: str, run_folder: str | None = None) -> DataFrame:
+    """Per UTC crash day, distinct unit rows and casualties as rows arrive; returns the stored table."""
+    root = run_folder or run_dir(spark, "stream_daily_casualties")
+    _finish(streaming.start_daily_casualties(_stream(spark, tables_dir, "units"), f"{root}/daily", f"{root}/checkpoint"))
+    return spark.read.schema("crash_day date, n_units bigint, casualties bigint").parquet(f"{root}/daily")
+
+
+def stream_offence_state_counts(spark: SparkSession, tables_dir: str, run_folder: str | None = None) -> DataFrame:
+    """Offence pair counts per plate state from units and charges arriving as two streams."""
+    root = run_folder or run_dir(spark, "stream_offence_state_counts")
+    query = streaming.start_offence_state_counts(
+        _stream(spark, tables_dir, "units"), _stream(spark, tables_dir, "charges"), f"{root}/store", f"{root}/checkpoint"
+    )
+    _finish(query)
+    return streaming.read_offence_state_counts(spark, f"{root}/store")

@@ -12,7 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.functions import INSURED_RESPONSES, LICENSED_DRIVER_TYPES, casualties, contains_any, is_number
+from crashlens.functions import (
+    INSURED_RESPONSES,
+    LICENSED_DRIVER_TYPES,
+    casualties,
+    contains_any,
+    is_number,
+    utc_month,
+)
 from crashlens.operators.pairs import product_counts
 from crashlens.operators.ranking import rank_rows, top_per_group
 from crashlens.plans.analyses import CONTRIBUTING_FACTORS, alcohol_units, top_offence_states, top_vehicle_colours
@@ -115,7 +122,7 @@ def monthly_crash_counts(units: DataFrame) -> DataFrame:
     )
     late = F.col("first_report") > F.col("crash_time") + F.expr("INTERVAL 720 HOURS")
     per_crash = (
-        per_unit.withColumn("month", F.to_date(F.date_trunc("month", F.col("crash_time"))))
+        per_unit.withColumn("month", utc_month("crash_time"))
         .groupBy("month", "CRASH_ID")
         .agg(_count("units"), F.count(F.when(late, F.lit(1))).alias("late"))
     )
