@@ -6,8 +6,9 @@ to the label of the node it names, which halves label chains. Both steps
 are an aggregate on the node and a join; a node with a huge number of
 neighbours is handled by the partial aggregate and by adaptive execution's
 skew-join split. Rounds stop when no label changes. Each round's labels are
-checkpointed to the shared folder, which cuts the lineage and lets a lost
-executor's work restart from the last round.
+written as a Parquet table in the shared folder and read back, which cuts
+the lineage (and the constraints the optimizer would otherwise carry from
+round to round) and lets a lost executor's work restart from the last round.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.sources.sinks import shared_dir
+from crashlens.sources.sinks import run_dir
 
 MAX_ROUNDS = 200
 
@@ -27,16 +28,23 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     ``dst`` (long), read as undirected. Returns ``node`` and ``component``.
     Raises when the labels have not settled after ``max_rounds`` rounds.
     """
-    shared_dir(nodes.sparkSession)
+    spark = nodes.sparkSession
+    folder = run_dir(spark, "components")
+
+    def materialise(df: DataFrame, name: str) -> DataFrame:
+        path = f"{folder}/{name}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+
     links = (
         edges.select(F.col("src").alias("node"), F.col("dst").alias("other"))
         .unionByName(edges.select(F.col("dst").alias("node"), F.col("src").alias("other")))
         .where(F.col("node") != F.col("other"))
         .distinct()
-        .checkpoint(eager=True)
     )
-    labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    links = materialise(links, "links")
+    labels = materialise(nodes.select("node").distinct().withColumn("label", F.col("node")), "round-0")
+    for round_number in range(1, max_rounds + 1):
         # (a) smallest label among the node and its neighbours
         offered = links.join(labels.withColumnRenamed("node", "other"), "other").groupBy("node").agg(
             F.min("label").alias("offered")
@@ -48,7 +56,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
         targets = spread.select(F.col("node").alias("label"), F.col("label").alias("jumped"))
         jumped = spread.join(targets, "label", "left").select(
             "node", F.least(F.col("label"), F.coalesce(F.col("jumped"), F.col("label"))).alias("label")
-        ).checkpoint(eager=True)
+        )
+        jumped = materialise(jumped, f"round-{round_number}")
         changed = (
             jumped.join(labels.withColumnRenamed("label", "before"), "node")
             .where(F.col("label") != F.col("before"))
