@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 
 def product_counts(
-    sides: Sequence[tuple[DataFrame, Sequence[str]]],
+    sides: Sequence[tuple[DataFrame, Sequence[str]] | tuple[DataFrame, Sequence[str], str]],
     on: str | Sequence[str] = "CRASH_ID",
     *,
     counted_when: Column | None = None,
@@ -26,8 +26,10 @@ def product_counts(
 ) -> DataFrame:
     """Number of row combinations per attribute group across joined sides.
 
-    ``sides`` lists ``(frame, attribute columns)``; rows of the sides combine
-    when their ``on`` columns are equal and not NULL. The result has one row
+    ``sides`` lists ``(frame, attribute columns)`` or ``(frame, attribute
+    columns, weight column)``; rows of the sides combine when their ``on``
+    columns are equal and not NULL. A weighted side stands for ``weight``
+    rows each, as when it already holds counts. The result has one row
     per attribute combination present among the combinations, with
     ``measure`` the number of combinations; when ``counted_when`` is given,
     only combinations satisfying it (an expression over attribute columns)
@@ -37,10 +39,12 @@ def product_counts(
     not_null = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
     counted = []
     attributes: list[str] = []
-    for i, (df, by) in enumerate(sides):
-        by_list = list(by)
-        attributes.extend(by_list)
-        counted.append(df.where(not_null).groupBy(*keys, *by_list).agg(F.count(F.lit(1)).alias(f"_n{i}")))
+    for i, side in enumerate(sides):
+        df, by = side[0], list(side[1])
+        weight = side[2] if len(side) > 2 else None
+        attributes.extend(by)
+        rows = F.count(F.lit(1)) if weight is None else F.sum(weight)
+        counted.append(df.where(not_null).groupBy(*keys, *by).agg(rows.alias(f"_n{i}")))
     joined = reduce(lambda left, right: left.join(right, keys), counted)
     product = reduce(lambda a, b: a * b, [F.col(f"_n{i}") for i in range(len(sides))])
     if counted_when is not None:

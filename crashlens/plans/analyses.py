@@ -31,6 +31,7 @@ from crashlens.functions import (
 )
 from crashlens.operators.pairs import product_counts
 from crashlens.operators.ranking import rank_rows, top_per_group
+from crashlens.sources.sinks import shared_dir
 
 CONTRIBUTING_FACTORS = ("CONTRIB_FACTR_1_ID", "CONTRIB_FACTR_2_ID", "CONTRIB_FACTR_P1_ID")
 
@@ -345,11 +346,33 @@ SELECT CAST(count(*) AS BIGINT) AS n_crashes FROM ({SEVERE_INSURED_NO_PROPERTY_D
 # --------------------------------------------------------------------------
 
 
-def _offence_state_measure(units: DataFrame, charges: DataFrame) -> DataFrame:
-    non_numeric = units.where(~is_number("VEH_LIC_STATE_ID") | F.col("VEH_LIC_STATE_ID").isNull())
-    offences = charges.where(F.col("CHARGE").contains("OFFENSE"))
+def unit_profile(units: DataFrame, *keys: str) -> DataFrame:
+    """Unit rows counted per crash (and ``keys``), colour, plate state and make, as ``n``.
+
+    Analysis 8 and its lists read only these columns, so one pre-aggregate
+    serves all of them; the partial aggregate collapses a crash with very many
+    units before the shuffle.
+    """
+    return units.groupBy("CRASH_ID", *keys, "VEH_COLOR_ID", "VEH_LIC_STATE_ID", "VEH_MAKE_ID").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+
+
+def charge_profile(charges: DataFrame, *keys: str) -> DataFrame:
+    """Charge rows counted per crash (and ``keys``) and keyword flags, as ``n``."""
+    return charges.groupBy(
+        "CRASH_ID",
+        *keys,
+        F.col("CHARGE").contains("OFFENSE").alias("is_offence"),
+        F.col("CHARGE").contains("SPEED").alias("is_speed"),
+    ).agg(F.count(F.lit(1)).alias("n"))
+
+
+def _offence_state_measure(units_by_crash: DataFrame, charges_by_crash: DataFrame) -> DataFrame:
+    non_numeric = units_by_crash.where(~is_number("VEH_LIC_STATE_ID") | F.col("VEH_LIC_STATE_ID").isNull())
+    offences = charges_by_crash.where(F.col("is_offence"))
     return product_counts(
-        [(non_numeric, ["VEH_LIC_STATE_ID"]), (offences, [])],
+        [(non_numeric, ["VEH_LIC_STATE_ID"], "n"), (offences, [], "n")],
         counted_when=F.col("VEH_LIC_STATE_ID").isNotNull(),
     )
 
@@ -361,43 +384,62 @@ def offence_counts_by_plate_state(units: DataFrame, charges: DataFrame) -> DataF
     contains ``OFFENSE``. Numeric codes such as ``98`` drop out; ``NA`` and
     lower-case codes stay, and NULL stays with 0.
     """
-    return rank_rows(_offence_state_measure(units, charges), "measure", "VEH_LIC_STATE_ID")
+    measure = _offence_state_measure(unit_profile(units), charge_profile(charges))
+    return rank_rows(measure, "measure", "VEH_LIC_STATE_ID")
 
 
 def top_offence_states(units: DataFrame, charges: DataFrame, n: int = 25) -> DataFrame:
     """The first ``n`` rows of :func:`offence_counts_by_plate_state`."""
-    return rank_rows(_offence_state_measure(units, charges), "measure", "VEH_LIC_STATE_ID", last=n)
+    measure = _offence_state_measure(unit_profile(units), charge_profile(charges))
+    return rank_rows(measure, "measure", "VEH_LIC_STATE_ID", last=n)
 
 
-def _colour_measure(units: DataFrame) -> DataFrame:
-    kept = units.where(_present_and_not("VEH_COLOR_ID", "NA"))
-    return kept.groupBy("VEH_COLOR_ID").agg(F.count(F.lit(1)).cast("long").alias("measure"))
+def _colour_measure(units_by_crash: DataFrame) -> DataFrame:
+    kept = units_by_crash.where(_present_and_not("VEH_COLOR_ID", "NA"))
+    return kept.groupBy("VEH_COLOR_ID").agg(F.sum("n").cast("long").alias("measure"))
 
 
 def colour_counts(units: DataFrame) -> DataFrame:
     """Every colour (not NULL, not ``NA``) with its number of unit rows, ranked."""
-    return rank_rows(_colour_measure(units), "measure", "VEH_COLOR_ID")
+    kept = units.where(_present_and_not("VEH_COLOR_ID", "NA"))
+    counts = kept.groupBy("VEH_COLOR_ID").agg(F.count(F.lit(1)).cast("long").alias("measure"))
+    return rank_rows(counts, "measure", "VEH_COLOR_ID")
 
 
 def top_vehicle_colours(units: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` rows of :func:`colour_counts`."""
-    return rank_rows(_colour_measure(units), "measure", "VEH_COLOR_ID", last=n)
+    kept = units.where(_present_and_not("VEH_COLOR_ID", "NA"))
+    counts = kept.groupBy("VEH_COLOR_ID").agg(F.count(F.lit(1)).cast("long").alias("measure"))
+    return rank_rows(counts, "measure", "VEH_COLOR_ID", last=n)
+
+
+def speeding_lists(units_by_crash: DataFrame, charges_by_crash: DataFrame, n_colours: int, n_states: int):
+    """The top colours and top offence states, from the per-crash profiles."""
+    colours = rank_rows(_colour_measure(units_by_crash), "measure", "VEH_COLOR_ID", last=n_colours)
+    states = rank_rows(
+        _offence_state_measure(units_by_crash, charges_by_crash), "measure", "VEH_LIC_STATE_ID", last=n_states
+    )
+    return colours.select("VEH_COLOR_ID"), states.select("VEH_LIC_STATE_ID")
 
 
 def _speeding_measure(
     units: DataFrame, charges: DataFrame, persons: DataFrame, n_colours: int, n_states: int
 ) -> DataFrame:
-    colours = top_vehicle_colours(units, n_colours).select("VEH_COLOR_ID")
-    states = top_offence_states(units, charges, n_states).select("VEH_LIC_STATE_ID")
+    # The profiles feed three branches each; checkpointing them de-duplicates and
+    # shuffles units and charges once instead of once per branch.
+    shared_dir(units.sparkSession)
+    units_by_crash = unit_profile(units).checkpoint(eager=True)
+    charges_by_crash = charge_profile(charges).checkpoint(eager=True)
+    colours, states = speeding_lists(units_by_crash, charges_by_crash, n_colours, n_states)
     # Both lists hold at most n_colours and n_states rows, so broadcasting them is bounded.
     qualified = (
-        units.where(_present_and_not("VEH_MAKE_ID", "NA"))
+        units_by_crash.where(_present_and_not("VEH_MAKE_ID", "NA"))
         .join(F.broadcast(colours), "VEH_COLOR_ID", "left_semi")
         .join(F.broadcast(states), "VEH_LIC_STATE_ID", "left_semi")
     )
-    speeding = charges.where(F.col("CHARGE").contains("SPEED"))
+    speeding = charges_by_crash.where(F.col("is_speed"))
     licensed = persons.where(F.col("DRVR_LIC_TYPE_ID").isin(*LICENSED_DRIVER_TYPES))
-    return product_counts([(qualified, ["VEH_MAKE_ID"]), (speeding, []), (licensed, [])])
+    return product_counts([(qualified, ["VEH_MAKE_ID"], "n"), (speeding, [], "n"), (licensed, [])])
 
 
 def speeding_counts_by_make(

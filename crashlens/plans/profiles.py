@@ -22,7 +22,8 @@ from crashlens.functions import (
 )
 from crashlens.operators.pairs import product_counts
 from crashlens.operators.ranking import rank_rows, top_per_group
-from crashlens.plans.analyses import CONTRIBUTING_FACTORS, alcohol_units, top_offence_states, top_vehicle_colours
+from crashlens.plans.analyses import CONTRIBUTING_FACTORS, alcohol_units, charge_profile, speeding_lists, unit_profile
+from crashlens.sources.sinks import shared_dir
 
 
 def _count(name: str) -> F.Column:
@@ -382,17 +383,21 @@ def speeding_makes_by_own_driver(
     """
     unit_key = ["CRASH_ID", "UNIT_NBR"]
     person_key = unit_key + ["PRSN_NBR"]
-    colours = top_vehicle_colours(units, n_colours).select("VEH_COLOR_ID")
-    states = top_offence_states(units, charges, n_states).select("VEH_LIC_STATE_ID")
+    # One profile per table feeds both the lists and the matches.
+    shared_dir(units.sparkSession)
+    units_by_unit = unit_profile(units, "UNIT_NBR").checkpoint(eager=True)
+    charges_by_person = charge_profile(charges, "UNIT_NBR", "PRSN_NBR").checkpoint(eager=True)
+    colours, states = speeding_lists(units_by_unit, charges_by_person, n_colours, n_states)
     # The two lists are bounded by n_colours and n_states rows.
     makes = (
-        units.where(_present_and_not("VEH_MAKE_ID", "NA"))
+        units_by_unit.where(_present_and_not("VEH_MAKE_ID", "NA"))
         .join(F.broadcast(colours), "VEH_COLOR_ID", "left_semi")
         .join(F.broadcast(states), "VEH_LIC_STATE_ID", "left_semi")
-        .select(*unit_key, "VEH_MAKE_ID").distinct()
+        .select(*unit_key, "VEH_MAKE_ID")
+        .distinct()
     )
     licensed = persons.where(F.col("DRVR_LIC_TYPE_ID").isin(*LICENSED_DRIVER_TYPES)).select(*person_key).distinct()
-    speeding = charges.where(F.col("CHARGE").contains("SPEED")).select(*person_key).distinct()
+    speeding = charges_by_person.where(F.col("is_speed")).select(*person_key).distinct()
     charged_units = licensed.join(speeding, person_key).select(*unit_key).distinct()
     counts = makes.join(charged_units, unit_key).groupBy("VEH_MAKE_ID").agg(_count("measure"))
     return rank_rows(counts, "measure", "VEH_MAKE_ID", last=n)

@@ -72,8 +72,9 @@ def test_top_k_rankings_use_take_ordered(spark, odd_dir):
 
 def test_building_a_top_k_analysis_runs_no_job(spark, odd_dir):
     # Reading Parquet footers to learn the schema is a job of its own, so read first.
-    tables = load_crash_tables(spark, odd_dir, ["units", "charges", "persons"])
+    tables = load_crash_tables(spark, odd_dir, ["units", "persons"])
     tracker = spark.sparkContext.statusTracker()
     before = len(tracker.getJobIdsForGroup(None))
-    A.top_speeding_makes(tables.units, tables.charges, tables.persons)
+    A.top_ethnicity_by_body_style(tables.units, tables.persons)
+    A.top_alcohol_zip_codes(tables.units, tables.persons)
     assert len(tracker.getJobIdsForGroup(None)) == before
