@@ -6,11 +6,17 @@ from crashlens.functions.text import (
     INSURED_RESPONSES,
     LICENSED_DRIVER_TYPES,
     NO_DAMAGE_PROPERTY_LABELS,
+    add_text,
+    all_in,
     casualties,
     contains_any,
+    equals_all,
     has_outer_space,
     is_number,
     is_unknown_marker,
+    non_numeric,
+    present_and_not,
+    to_integer,
     to_number,
 )
 
@@ -19,11 +25,17 @@ __all__ = [
     "INSURED_RESPONSES",
     "LICENSED_DRIVER_TYPES",
     "NO_DAMAGE_PROPERTY_LABELS",
+    "add_text",
+    "all_in",
     "casualties",
     "contains_any",
+    "equals_all",
     "has_outer_space",
     "is_number",
     "is_unknown_marker",
+    "non_numeric",
+    "present_and_not",
+    "to_integer",
     "to_number",
     "utc_day",
     "utc_month",

@@ -69,7 +69,7 @@ def to_number(c: Column | str) -> Column:
 
 def casualties(injuries: Column | str = "TOT_INJRY_CNT", deaths: Column | str = "DEATH_CNT") -> Column:
     """Injuries plus deaths as a double; NULL when either count is missing."""
-    return to_number(injuries) + to_number(deaths)
+    return add_text(injuries, deaths)
 
 
 def is_unknown_marker(c: Column | str) -> Column:
@@ -81,3 +81,44 @@ def has_outer_space(c: Column | str) -> Column:
     """True when the value starts or ends with a space."""
     value = _col(c)
     return value.startswith(" ") | value.endswith(" ")
+
+
+def equals_all(values: dict[str, object]) -> Column:
+    """True when every named column equals its value (exact text)."""
+    tests = [F.col(name) == F.lit(value) for name, value in values.items()]
+    result = tests[0]
+    for test in tests[1:]:
+        result = result & test
+    return result
+
+
+def present_and_not(c: Column | str, *placeholders: str) -> Column:
+    """True when the value is set and is none of the placeholders; NULL drops out."""
+    value = _col(c)
+    return value.isNotNull() & ~value.isin(*placeholders)
+
+
+def all_in(columns: Iterable[Column | str], values: Iterable[str]) -> Column:
+    """True when every column holds one of the listed values."""
+    listed = list(values)
+    tests = [_col(c).isin(*listed) for c in columns]
+    result = tests[0]
+    for test in tests[1:]:
+        result = result & test
+    return result
+
+
+def non_numeric(c: Column | str) -> Column:
+    """True when the value is not a decimal number, NULL included (``TX``, ``NA``, NULL)."""
+    value = _col(c)
+    return value.isNull() | ~is_number(value)
+
+
+def add_text(a: Column | str, b: Column | str) -> Column:
+    """Two counts held as text added as doubles; NULL when either is missing."""
+    return to_number(a) + to_number(b)
+
+
+def to_integer(c: Column | str) -> Column:
+    """A double truncated toward zero to a long (NULL stays NULL)."""
+    return _col(c).cast("long")

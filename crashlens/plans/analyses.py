@@ -25,10 +25,14 @@ from crashlens.functions import (
     INSURED_RESPONSES,
     LICENSED_DRIVER_TYPES,
     NO_DAMAGE_PROPERTY_LABELS,
+    all_in,
     casualties,
     contains_any,
-    is_number,
+    equals_all,
+    non_numeric,
+    present_and_not,
 )
+from crashlens.operators.aggregates import count_rows, distinct_keys, keep_top_values, sum_by, value_counts
 from crashlens.operators.pairs import product_counts
 from crashlens.operators.ranking import rank_rows, top_per_group
 from crashlens.sources.sinks import shared_dir
@@ -36,11 +40,6 @@ from crashlens.sources.sinks import shared_dir
 CONTRIBUTING_FACTORS = ("CONTRIB_FACTR_1_ID", "CONTRIB_FACTR_2_ID", "CONTRIB_FACTR_P1_ID")
 
 
-def _present_and_not(column: str, *placeholders: str):
-    value = F.col(column)
-    return value.isNotNull() & ~value.isin(*placeholders)
-
-
 # --------------------------------------------------------------------------
 # Analysis 1: crashes with a killed male person
 # --------------------------------------------------------------------------
@@ -48,7 +47,7 @@ def _present_and_not(column: str, *placeholders: str):
 
 def killed_male_persons(persons: DataFrame) -> DataFrame:
     """Persons rows recorded as ``KILLED`` and ``MALE`` (exact text)."""
-    return persons.where((F.col("PRSN_INJRY_SEV_ID") == "KILLED") & (F.col("PRSN_GNDR_ID") == "MALE"))
+    return persons.where(equals_all({"PRSN_INJRY_SEV_ID": "KILLED", "PRSN_GNDR_ID": "MALE"}))
 
 
 def male_fatality_crashes(persons: DataFrame) -> DataFrame:
@@ -57,12 +56,12 @@ def male_fatality_crashes(persons: DataFrame) -> DataFrame:
     One killed male is enough, whoever else died. A NULL crash id is one
     distinct value and gives one row. Works on raw or de-duplicated persons.
     """
-    return killed_male_persons(persons).select("CRASH_ID").distinct()
+    return distinct_keys(killed_male_persons(persons), "CRASH_ID")
 
 
 def male_fatality_crash_count(persons: DataFrame) -> DataFrame:
     """One row, ``n_crashes``: the rows :func:`male_fatality_crashes` returns."""
-    return male_fatality_crashes(persons).agg(F.count(F.lit(1)).cast("long").alias("n_crashes"))
+    return count_rows(male_fatality_crashes(persons), "n_crashes")
 
 
 MALE_FATALITY_CRASHES_SQL = """
@@ -91,7 +90,7 @@ def two_wheeler_units(units: DataFrame) -> DataFrame:
 
 def two_wheeler_unit_count(units: DataFrame) -> DataFrame:
     """One row, ``n_units``: the rows :func:`two_wheeler_units` returns."""
-    return two_wheeler_units(units).agg(F.count(F.lit(1)).cast("long").alias("n_units"))
+    return count_rows(two_wheeler_units(units), "n_units")
 
 
 TWO_WHEELER_UNITS_SQL = """
@@ -117,18 +116,18 @@ def female_persons_by_licence_state(persons: DataFrame) -> DataFrame:
     not crashes.
     """
     kept = persons.where(
-        (F.col("PRSN_GNDR_ID") == "FEMALE") & _present_and_not("DRVR_LIC_STATE_ID", "NA", "Unknown")
+        (F.col("PRSN_GNDR_ID") == "FEMALE") & present_and_not("DRVR_LIC_STATE_ID", "NA", "Unknown")
     )
-    counts = kept.groupBy("DRVR_LIC_STATE_ID").agg(F.count(F.lit(1)).cast("long").alias("measure"))
+    counts = value_counts(kept, "DRVR_LIC_STATE_ID")
     return rank_rows(counts, "measure", "DRVR_LIC_STATE_ID")
 
 
 def top_state_for_female_involvement(persons: DataFrame) -> DataFrame:
     """The rank-1 row of the female-persons-by-licence-state ranking; no row if none."""
     kept = persons.where(
-        (F.col("PRSN_GNDR_ID") == "FEMALE") & _present_and_not("DRVR_LIC_STATE_ID", "NA", "Unknown")
+        (F.col("PRSN_GNDR_ID") == "FEMALE") & present_and_not("DRVR_LIC_STATE_ID", "NA", "Unknown")
     )
-    counts = kept.groupBy("DRVR_LIC_STATE_ID").agg(F.count(F.lit(1)).cast("long").alias("measure"))
+    counts = value_counts(kept, "DRVR_LIC_STATE_ID")
     return rank_rows(counts, "measure", "DRVR_LIC_STATE_ID", last=1)
 
 
@@ -156,18 +155,18 @@ def _casualties_by(units: DataFrame, *keys: str) -> DataFrame:
     A row whose count is missing or not a number adds nothing; a group with
     no complete row gets NULL.
     """
-    return units.groupBy(*keys).agg(F.sum(casualties()).cast("long").alias("measure"))
+    return sum_by(units, keys, casualties())
 
 
 def casualties_by_make(units: DataFrame) -> DataFrame:
     """Every make (not NULL, not ``NA``) with its summed casualties, ranked."""
-    kept = units.where(_present_and_not("VEH_MAKE_ID", "NA"))
+    kept = units.where(present_and_not("VEH_MAKE_ID", "NA"))
     return rank_rows(_casualties_by(kept, "VEH_MAKE_ID"), "measure", "VEH_MAKE_ID")
 
 
 def makes_by_casualty_rank(units: DataFrame, first: int = 5, last: int = 15) -> DataFrame:
     """Makes ranked ``first`` to ``last`` (inclusive) by summed casualties."""
-    kept = units.where(_present_and_not("VEH_MAKE_ID", "NA"))
+    kept = units.where(present_and_not("VEH_MAKE_ID", "NA"))
     return rank_rows(_casualties_by(kept, "VEH_MAKE_ID"), "measure", "VEH_MAKE_ID", first=first, last=last)
 
 
@@ -203,7 +202,7 @@ def ethnicity_counts_by_body_style(units: DataFrame, persons: DataFrame) -> Data
     non-NULL ethnicity, so the NULL-ethnicity group has 0. The pairs are
     never built: per-crash counts of each side are multiplied.
     """
-    styled = units.where(_present_and_not("VEH_BODY_STYL_ID", "NA"))
+    styled = units.where(present_and_not("VEH_BODY_STYL_ID", "NA"))
     return product_counts(
         [(styled, ["VEH_BODY_STYL_ID"]), (persons, ["PRSN_ETHNICITY_ID"])],
         counted_when=F.col("PRSN_ETHNICITY_ID").isNotNull(),
@@ -301,8 +300,7 @@ FROM (SELECT DISTINCT * FROM units) WHERE {_ALCOHOL_TEST_SQL}
 def severe_insured_units(units: DataFrame) -> DataFrame:
     """Unit rows rated 5 to 7 on both damage scales and showing liability insurance."""
     return units.where(
-        F.col("VEH_DMAG_SCL_1_ID").isin(*DAMAGE_LEVELS_ABOVE_FOUR)
-        & F.col("VEH_DMAG_SCL_2_ID").isin(*DAMAGE_LEVELS_ABOVE_FOUR)
+        all_in(["VEH_DMAG_SCL_1_ID", "VEH_DMAG_SCL_2_ID"], DAMAGE_LEVELS_ABOVE_FOUR)
         & F.col("FIN_RESP_TYPE_ID").isin(*INSURED_RESPONSES)
     )
 
@@ -315,18 +313,14 @@ def severe_insured_no_property_damage(units: DataFrame, damages: DataFrame) -> D
     Both sides are reduced to distinct crash ids before they meet, so the
     join is one-to-one. Works on raw or de-duplicated tables.
     """
-    unit_crashes = severe_insured_units(units).select("CRASH_ID").distinct()
-    undamaged = (
-        damages.where(F.col("DAMAGED_PROPERTY").isin(*NO_DAMAGE_PROPERTY_LABELS)).select("CRASH_ID").distinct()
-    )
+    unit_crashes = distinct_keys(severe_insured_units(units), "CRASH_ID")
+    undamaged = distinct_keys(damages.where(F.col("DAMAGED_PROPERTY").isin(*NO_DAMAGE_PROPERTY_LABELS)), "CRASH_ID")
     return unit_crashes.join(undamaged, "CRASH_ID")
 
 
 def severe_insured_no_property_damage_count(units: DataFrame, damages: DataFrame) -> DataFrame:
     """One row, ``n_crashes``: the rows :func:`severe_insured_no_property_damage` returns."""
-    return severe_insured_no_property_damage(units, damages).agg(
-        F.count(F.lit(1)).cast("long").alias("n_crashes")
-    )
+    return count_rows(severe_insured_no_property_damage(units, damages), "n_crashes")
 
 
 SEVERE_INSURED_NO_PROPERTY_DAMAGE_SQL = """
@@ -369,10 +363,10 @@ def charge_profile(charges: DataFrame, *keys: str) -> DataFrame:
 
 
 def _offence_state_measure(units_by_crash: DataFrame, charges_by_crash: DataFrame) -> DataFrame:
-    non_numeric = units_by_crash.where(~is_number("VEH_LIC_STATE_ID") | F.col("VEH_LIC_STATE_ID").isNull())
+    plates = units_by_crash.where(non_numeric("VEH_LIC_STATE_ID"))
     offences = charges_by_crash.where(F.col("is_offence"))
     return product_counts(
-        [(non_numeric, ["VEH_LIC_STATE_ID"], "n"), (offences, [], "n")],
+        [(plates, ["VEH_LIC_STATE_ID"], "n"), (offences, [], "n")],
         counted_when=F.col("VEH_LIC_STATE_ID").isNotNull(),
     )
 
@@ -395,21 +389,19 @@ def top_offence_states(units: DataFrame, charges: DataFrame, n: int = 25) -> Dat
 
 
 def _colour_measure(units_by_crash: DataFrame) -> DataFrame:
-    kept = units_by_crash.where(_present_and_not("VEH_COLOR_ID", "NA"))
+    kept = units_by_crash.where(present_and_not("VEH_COLOR_ID", "NA"))
     return kept.groupBy("VEH_COLOR_ID").agg(F.sum("n").cast("long").alias("measure"))
 
 
 def colour_counts(units: DataFrame) -> DataFrame:
     """Every colour (not NULL, not ``NA``) with its number of unit rows, ranked."""
-    kept = units.where(_present_and_not("VEH_COLOR_ID", "NA"))
-    counts = kept.groupBy("VEH_COLOR_ID").agg(F.count(F.lit(1)).cast("long").alias("measure"))
+    counts = value_counts(units.where(present_and_not("VEH_COLOR_ID", "NA")), "VEH_COLOR_ID")
     return rank_rows(counts, "measure", "VEH_COLOR_ID")
 
 
 def top_vehicle_colours(units: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` rows of :func:`colour_counts`."""
-    kept = units.where(_present_and_not("VEH_COLOR_ID", "NA"))
-    counts = kept.groupBy("VEH_COLOR_ID").agg(F.count(F.lit(1)).cast("long").alias("measure"))
+    counts = value_counts(units.where(present_and_not("VEH_COLOR_ID", "NA")), "VEH_COLOR_ID")
     return rank_rows(counts, "measure", "VEH_COLOR_ID", last=n)
 
 
@@ -432,10 +424,10 @@ def _speeding_measure(
     charges_by_crash = charge_profile(charges).checkpoint(eager=True)
     colours, states = speeding_lists(units_by_crash, charges_by_crash, n_colours, n_states)
     # Both lists hold at most n_colours and n_states rows, so broadcasting them is bounded.
-    qualified = (
-        units_by_crash.where(_present_and_not("VEH_MAKE_ID", "NA"))
-        .join(F.broadcast(colours), "VEH_COLOR_ID", "left_semi")
-        .join(F.broadcast(states), "VEH_LIC_STATE_ID", "left_semi")
+    qualified = keep_top_values(
+        keep_top_values(units_by_crash.where(present_and_not("VEH_MAKE_ID", "NA")), "VEH_COLOR_ID", colours),
+        "VEH_LIC_STATE_ID",
+        states,
     )
     speeding = charges_by_crash.where(F.col("is_speed"))
     licensed = persons.where(F.col("DRVR_LIC_TYPE_ID").isin(*LICENSED_DRIVER_TYPES))

@@ -18,8 +18,10 @@ from crashlens.functions import (
     casualties,
     contains_any,
     is_number,
+    present_and_not,
     utc_month,
 )
+from crashlens.operators.aggregates import count_rows, distinct_keys, keep_top_values, sum_by, value_counts
 from crashlens.operators.pairs import product_counts
 from crashlens.operators.ranking import rank_rows, top_per_group
 from crashlens.plans.analyses import CONTRIBUTING_FACTORS, alcohol_units, charge_profile, speeding_lists, unit_profile
@@ -30,11 +32,6 @@ def _count(name: str) -> F.Column:
     return F.count(F.lit(1)).cast("long").alias(name)
 
 
-def _present_and_not(column: str, *placeholders: str):
-    value = F.col(column)
-    return value.isNotNull() & ~value.isin(*placeholders)
-
-
 # --------------------------------------------------------------------------
 # Single-table profiles of units
 # --------------------------------------------------------------------------
@@ -47,7 +44,7 @@ def distinct_crash_ids(units: DataFrame) -> DataFrame:
 
 def body_style_counts(units: DataFrame) -> DataFrame:
     """Unit rows per body style, ranked; the NULL style is a group with measure 0."""
-    counts = units.groupBy("VEH_BODY_STYL_ID").agg(F.count("VEH_BODY_STYL_ID").cast("long").alias("measure"))
+    counts = value_counts(units, "VEH_BODY_STYL_ID")
     return rank_rows(counts, "measure", "VEH_BODY_STYL_ID")
 
 
@@ -71,7 +68,7 @@ def unit_casualty_totals(units: DataFrame) -> DataFrame:
 
 def insured_share_by_body_style(units: DataFrame) -> DataFrame:
     """Per body style (not NULL, not ``NA``): unit rows, insured rows and their share."""
-    kept = units.where(_present_and_not("VEH_BODY_STYL_ID", "NA"))
+    kept = units.where(present_and_not("VEH_BODY_STYL_ID", "NA"))
     counts = kept.groupBy("VEH_BODY_STYL_ID").agg(
         _count("n_units"),
         F.count(F.when(F.col("FIN_RESP_TYPE_ID").isin(*INSURED_RESPONSES), F.lit(1))).cast("long").alias("n_insured"),
@@ -81,15 +78,15 @@ def insured_share_by_body_style(units: DataFrame) -> DataFrame:
 
 def casualties_by_body_style(units: DataFrame) -> DataFrame:
     """Summed injuries plus deaths per body style (not NULL, not ``NA``), ranked."""
-    kept = units.where(_present_and_not("VEH_BODY_STYL_ID", "NA"))
-    measure = kept.groupBy("VEH_BODY_STYL_ID").agg(F.sum(casualties()).cast("long").alias("measure"))
+    kept = units.where(present_and_not("VEH_BODY_STYL_ID", "NA"))
+    measure = sum_by(kept, "VEH_BODY_STYL_ID", casualties())
     return rank_rows(measure, "measure", "VEH_BODY_STYL_ID")
 
 
 def casualties_by_plate_state_and_make(units: DataFrame, n: int = 3) -> DataFrame:
     """For each plate state, the ``n`` makes with the most summed injuries plus deaths."""
-    kept = units.where(F.col("VEH_LIC_STATE_ID").isNotNull() & _present_and_not("VEH_MAKE_ID", "NA"))
-    measure = kept.groupBy("VEH_LIC_STATE_ID", "VEH_MAKE_ID").agg(F.sum(casualties()).cast("long").alias("measure"))
+    kept = units.where(F.col("VEH_LIC_STATE_ID").isNotNull() & present_and_not("VEH_MAKE_ID", "NA"))
+    measure = sum_by(kept, ["VEH_LIC_STATE_ID", "VEH_MAKE_ID"], casualties())
     order = [F.col("measure").desc_nulls_last(), F.col("VEH_MAKE_ID").asc_nulls_last()]
     return top_per_group(measure, "VEH_LIC_STATE_ID", order, n, rank_col="rank").select(
         "VEH_LIC_STATE_ID", "VEH_MAKE_ID", "measure", "rank"
@@ -98,12 +95,10 @@ def casualties_by_plate_state_and_make(units: DataFrame, n: int = 3) -> DataFram
 
 def motorcycle_crash_count(units: DataFrame) -> DataFrame:
     """One row, ``n_crashes``: distinct non-NULL crash ids with a ``MOTORCYCLE`` unit."""
-    crashes = (
-        units.where(F.col("VEH_BODY_STYL_ID").contains("MOTORCYCLE") & F.col("CRASH_ID").isNotNull())
-        .select("CRASH_ID")
-        .distinct()
+    crashes = distinct_keys(
+        units.where(F.col("VEH_BODY_STYL_ID").contains("MOTORCYCLE") & F.col("CRASH_ID").isNotNull()), "CRASH_ID"
     )
-    return crashes.agg(_count("n_crashes"))
+    return count_rows(crashes, "n_crashes")
 
 
 def units_per_crash_distribution(units: DataFrame) -> DataFrame:
@@ -196,7 +191,7 @@ def top_state_by_female_crashes(persons: DataFrame) -> DataFrame:
     kept = persons.where(
         (F.col("PRSN_GNDR_ID") == "FEMALE")
         & F.col("CRASH_ID").isNotNull()
-        & _present_and_not("DRVR_LIC_STATE_ID", "NA", "Unknown")
+        & present_and_not("DRVR_LIC_STATE_ID", "NA", "Unknown")
     )
     pairs = kept.select("DRVR_LIC_STATE_ID", "CRASH_ID").distinct()
     counts = pairs.groupBy("DRVR_LIC_STATE_ID").agg(_count("measure"))
@@ -331,7 +326,7 @@ def fatal_crash_factors(units: DataFrame, persons: DataFrame) -> DataFrame:
     )
     factors = (
         units.select("CRASH_ID", F.explode(F.array(*CONTRIBUTING_FACTORS)).alias("factor"))
-        .where(_present_and_not("factor", "NA"))
+        .where(present_and_not("factor", "NA"))
         .select("CRASH_ID", "factor").distinct()
     )
     counts = factors.join(fatal, "CRASH_ID", "left_semi").groupBy("factor").agg(_count("measure"))
@@ -349,7 +344,7 @@ def body_style_ethnicity_by_own_unit(units: DataFrame, persons: DataFrame) -> Da
     Pairs match on crash id and unit number. Ties go to the ethnicity first in
     code-point order, NULL last.
     """
-    styled = units.where(_present_and_not("VEH_BODY_STYL_ID", "NA"))
+    styled = units.where(present_and_not("VEH_BODY_STYL_ID", "NA"))
     counts = product_counts(
         [(styled, ["VEH_BODY_STYL_ID"]), (persons, ["PRSN_ETHNICITY_ID"])],
         on=["CRASH_ID", "UNIT_NBR"],
@@ -389,13 +384,12 @@ def speeding_makes_by_own_driver(
     charges_by_person = charge_profile(charges, "UNIT_NBR", "PRSN_NBR").checkpoint(eager=True)
     colours, states = speeding_lists(units_by_unit, charges_by_person, n_colours, n_states)
     # The two lists are bounded by n_colours and n_states rows.
-    makes = (
-        units_by_unit.where(_present_and_not("VEH_MAKE_ID", "NA"))
-        .join(F.broadcast(colours), "VEH_COLOR_ID", "left_semi")
-        .join(F.broadcast(states), "VEH_LIC_STATE_ID", "left_semi")
-        .select(*unit_key, "VEH_MAKE_ID")
-        .distinct()
+    qualified = keep_top_values(
+        keep_top_values(units_by_unit.where(present_and_not("VEH_MAKE_ID", "NA")), "VEH_COLOR_ID", colours),
+        "VEH_LIC_STATE_ID",
+        states,
     )
+    makes = distinct_keys(qualified, [*unit_key, "VEH_MAKE_ID"])
     licensed = persons.where(F.col("DRVR_LIC_TYPE_ID").isin(*LICENSED_DRIVER_TYPES)).select(*person_key).distinct()
     speeding = charges_by_person.where(F.col("is_speed")).select(*person_key).distinct()
     charged_units = licensed.join(speeding, person_key).select(*unit_key).distinct()

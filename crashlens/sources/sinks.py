@@ -49,6 +49,13 @@ def shared_dir(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the file system that holds it."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def run_dir(spark: SparkSession, job_name: str) -> str:
     """A fresh folder for one run of a job, under the shared checkpoint folder."""
     return f"{shared_dir(spark)}/crashlens/{job_name}/{uuid.uuid4().hex}"

@@ -15,10 +15,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from crashlens.operators.versions import latest_versions
-from crashlens.sources.sinks import shared_dir
+from crashlens.sources.sinks import path_exists, shared_dir
 
 BUCKET_COLUMN = "_key_bucket"
 
@@ -31,10 +30,7 @@ def key_bucket(keys: Sequence[str], buckets: int) -> F.Column:
 
 
 def _read_stored(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
 def merge_latest_versions(

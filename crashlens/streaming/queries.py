@@ -20,12 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from crashlens.functions import casualties, is_number, utc_day
 from crashlens.operators.ranking import rank_rows
 from crashlens.plans.analyses import killed_male_persons
 from crashlens.plans.versions import UNIT_KEY
+from crashlens.sources.sinks import path_exists
 from crashlens.sources.versioned import merge_latest_versions
 
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -202,10 +202,9 @@ def start_offence_state_counts(
 
 
 def _read_earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path).where(F.col("batch") < batch_id)
-    except AnalysisException:
+    if not path_exists(spark, path):
         return None
+    return spark.read.parquet(path).where(F.col("batch") < batch_id)
 
 
 def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
@@ -254,11 +253,9 @@ def read_offence_state_counts(spark: SparkSession, store_dir: str) -> DataFrame:
     Same columns and order as the batch ranking: measure counts pairs with a
     non-NULL state, so the NULL state has 0 but still takes a rank.
     """
-    try:
-        added = spark.read.parquet(f"{store_dir}/added")
-    except AnalysisException:
-        schema = "VEH_LIC_STATE_ID string, measure bigint, rank bigint"
-        return spark.createDataFrame([], schema)
+    if not path_exists(spark, f"{store_dir}/added"):
+        return spark.createDataFrame([], "VEH_LIC_STATE_ID string, measure bigint, rank bigint")
+    added = spark.read.parquet(f"{store_dir}/added")
     totals = added.groupBy("VEH_LIC_STATE_ID").agg(
         F.sum(F.when(F.col("VEH_LIC_STATE_ID").isNotNull(), F.col("pairs")).otherwise(F.lit(0))).cast("long").alias("measure")
     )
