@@ -7,8 +7,32 @@ import random
 
 from pyspark.sql import functions as F
 
-from crashlens.functions import casualties, contains_any, is_number, to_number, utc_day, utc_month
-from crashlens.operators import connected_components, latest_versions, product_counts, rank_rows, top_per_group
+from crashlens.functions import (
+    add_text,
+    all_in,
+    casualties,
+    contains_any,
+    equals_all,
+    is_number,
+    non_numeric,
+    present_and_not,
+    to_integer,
+    to_number,
+    utc_day,
+    utc_month,
+)
+from crashlens.operators import (
+    connected_components,
+    count_rows,
+    distinct_keys,
+    keep_top_values,
+    latest_versions,
+    product_counts,
+    rank_rows,
+    sum_by,
+    top_per_group,
+    value_counts,
+)
 
 
 def _rank_key(row):
@@ -163,3 +187,48 @@ def test_utc_calendar_parts_ignore_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert (str(row.d), str(row.m)) == ("2020-02-29", "2020-02-01")
+
+
+def test_value_counts_keep_null_group_at_zero(spark):
+    df = spark.createDataFrame([("a", "x"), ("a", None), ("b", "y"), (None, "z")], "k string, g string")
+    got = sorted(((r.k, r.measure) for r in value_counts(df, "k").collect()), key=repr)
+    assert got == [("a", 2), ("b", 1), (None, 0)]
+    by_group = sorted(((r.g, r.k, r.measure) for r in value_counts(df, "k", by="g").collect()), key=repr)
+    assert ("z", None, 0) in by_group and ("x", "a", 1) in by_group
+
+
+def test_sum_by_truncates_and_keeps_all_null_groups(spark):
+    df = spark.createDataFrame([("m", 1.9), ("m", 2.5), ("n", None), ("p", -1.5)], "k string, v double")
+    got = {r.k: r.measure for r in sum_by(df, "k", F.col("v")).collect()}
+    assert got == {"m": 4, "n": None, "p": -1}
+
+
+def test_count_rows_and_distinct_keys(spark):
+    df = spark.createDataFrame([(1,), (1,), (None,), (None,)], "k long")
+    assert count_rows(df.limit(0)).collect()[0].n == 0
+    assert sorted((r.k for r in distinct_keys(df, "k").collect()), key=repr) == [1, None]
+
+
+def test_keep_top_values_never_matches_null(spark):
+    df = spark.createDataFrame([("TX", 1), (None, 2), ("OK", 3)], "s string, v long")
+    ranked = spark.createDataFrame([("TX",), (None,)], "s string")
+    assert [r.v for r in keep_top_values(df, "s", ranked).collect()] == [1]
+
+
+def test_predicates(spark):
+    rows = [("KILLED", "MALE", "DAMAGED 5", "DAMAGED 6"), ("KILLED", "MALE ", "DAMAGED 4", "DAMAGED 6"), (None, "MALE", None, None)]
+    df = spark.createDataFrame(rows, "sev string, g string, d1 string, d2 string")
+    got = df.select(
+        equals_all({"sev": "KILLED", "g": "MALE"}).alias("e"),
+        all_in(["d1", "d2"], ["DAMAGED 5", "DAMAGED 6"]).alias("a"),
+        present_and_not("g", "MALE ").alias("p"),
+    ).collect()
+    assert [(r.e, r.a, r.p) for r in got] == [(True, True, True), (False, False, False), (None, None, True)]
+    codes = spark.createDataFrame([("98",), ("TX",), (None,), ("tx",)], "s string")
+    assert [r.n for r in codes.select(non_numeric("s").alias("n")).collect()] == [False, True, True, True]
+
+
+def test_add_text_and_to_integer(spark):
+    df = spark.createDataFrame([("7", "2"), (" 1", "NA"), ("1.9", "0 ")], "a string, b string")
+    got = [(r.s, r.i) for r in df.select(add_text("a", "b").alias("s"), to_integer(add_text("a", "b")).alias("i")).collect()]
+    assert got == [(9.0, 9), (None, None), (1.9, 1)]
