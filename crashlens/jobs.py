@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from crashlens.plans import analyses as A
 from crashlens import streaming
-from crashlens.plans import approx, profiles, quality, vehicles, versions
+from crashlens.plans import approx, profiles, quality, timing, vehicles, versions
 from crashlens.plans.pipeline import ANALYSES, ANALYSIS_TABLES
 from crashlens.plans.pipeline import run_crash_analyses as _run_crash_analyses
 from crashlens.sources.schemas import SCHEMAS
@@ -417,6 +417,23 @@ def vehicle_crash_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vehicles.vehicle_crash_chains(_raw(spark, tables_dir, "units")["units"])
 
 
+# --------------------------------------------------------------------------
+# Crash timing
+# --------------------------------------------------------------------------
+
+
+def crash_time_of_day_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Crashes, units and killed persons per UTC weekday and hour of crash time."""
+    raw = _raw(spark, tables_dir, "units", "persons")
+    return timing.crash_time_of_day_profile(raw["units"], raw["persons"])
+
+
+def report_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per table, how many distinct rows were filed late and the delay quantiles in hours."""
+    units, persons, charges = _distinct(spark, tables_dir, "units", "persons", "charges")
+    return timing.report_delay_profile(units, persons, charges)
+
+
 # --------------------------------------------------------------------------
 # Approximate answers
 # --------------------------------------------------------------------------

@@ -153,3 +153,21 @@ def test_approx_median_age_by_severity(spark, odd_dir):
         target = math.ceil(n / 2)
         positions = [i + 1 for i, a in enumerate(ordered) if a == median]
         assert positions and min(abs(p - target) for p in positions) <= 0.01 * n + 1e-9
+
+
+def test_report_delay_profile(spark, odd_dir):
+    units = _pandas(odd_dir, "units")
+    times = units.dropna(subset=["CRASH_ID"]).groupby("CRASH_ID")["CRASH_TIME"].min().rename("crash_time")
+    got = {r.table_name: r for r in jobs.report_delay_profile(spark, odd_dir).collect()}
+    assert set(got) == {"units", "persons", "charges"}
+    for name in got:
+        rows = _distinct(_pandas(odd_dir, name)).join(times, on="CRASH_ID", how="inner")
+        delays = sorted(((rows["REPORTED_AT"] - rows["crash_time"]).dt.total_seconds() / 3600).tolist())
+        n = len(delays)
+        row = got[name]
+        assert row.n_rows == n
+        assert row.n_late == sum(1 for d in delays if d > 720)
+        for quantile, value in ((0.5, row.median_delay_hours), (0.95, row.p95_delay_hours)):
+            target = math.ceil(quantile * n)
+            positions = [i + 1 for i, d in enumerate(delays) if abs(d - value) < 1e-6]
+            assert positions and min(abs(p - target) for p in positions) <= 0.01 * n + 1

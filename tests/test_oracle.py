@@ -6,7 +6,7 @@ import pytest
 
 from conftest import duckdb_over, normalise
 from crashlens import jobs
-from crashlens.plans import analyses, pipeline, profiles, quality, versions
+from crashlens.plans import analyses, pipeline, profiles, quality, timing, versions
 from crashlens.sources import tables
 
 # Job and the reference SQL stating what it returns.
@@ -88,6 +88,7 @@ CHECKED = {
     "persons_without_units": (jobs.persons_without_units, quality.PERSONS_WITHOUT_UNITS_SQL),
     "charges_without_persons": (jobs.charges_without_persons, quality.CHARGES_WITHOUT_PERSONS_SQL),
     "amended_unit_changes": (jobs.amended_unit_changes, versions.AMENDED_UNIT_CHANGES_SQL),
+    "crash_time_of_day_profile": (jobs.crash_time_of_day_profile, timing.CRASH_TIME_OF_DAY_PROFILE_SQL),
 }
 
 CORE = [
