@@ -264,6 +264,12 @@ def repeat_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.repeat_vehicles(_raw(spark, tables_dir, "units")["units"])
 
 
+def repeat_vehicle_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For VINs seen in several crashes: crashes, killed persons and the vehicle's casualties."""
+    units, persons = _distinct(spark, tables_dir, "units", "persons")
+    return profiles.repeat_vehicle_severity(units, persons)
+
+
 def casualties_by_body_style(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Summed injuries plus deaths per body style, ranked."""
     (units,) = _distinct(spark, tables_dir, "units")

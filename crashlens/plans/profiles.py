@@ -144,6 +144,32 @@ def repeat_vehicles(units: DataFrame) -> DataFrame:
     return per_vin.where(F.col("n_crashes") >= 2)
 
 
+def repeat_vehicle_severity(units: DataFrame, persons: DataFrame) -> DataFrame:
+    """For VINs seen in two or more crashes: crashes, killed persons and the vehicle's casualties.
+
+    ``n_killed`` counts distinct (crash, unit, person) keys recorded exactly
+    ``KILLED`` across the VIN's crashes; ``casualties`` sums injuries plus
+    deaths over the VIN's own distinct unit rows, truncated to a long (NULL
+    when no row has both counts). Each side is reduced to one row per
+    (VIN, crash) or per crash before the join. Pass de-duplicated units.
+    """
+    sightings = units.where(F.col("VIN").isNotNull() & F.col("CRASH_ID").isNotNull())
+    per_crash = sightings.groupBy("VIN", "CRASH_ID").agg(F.sum(casualties()).alias("casualties"))
+    killed = (
+        persons.where((F.col("PRSN_INJRY_SEV_ID") == "KILLED") & F.col("CRASH_ID").isNotNull())
+        .select("CRASH_ID", "UNIT_NBR", "PRSN_NBR")
+        .distinct()
+        .groupBy("CRASH_ID")
+        .agg(F.count(F.lit(1)).alias("killed"))
+    )
+    per_vin = per_crash.join(killed, "CRASH_ID", "left").groupBy("VIN").agg(
+        F.count(F.lit(1)).cast("long").alias("n_crashes"),
+        F.coalesce(F.sum("killed"), F.lit(0)).cast("long").alias("n_killed"),
+        F.sum("casualties").cast("long").alias("casualties"),
+    )
+    return per_vin.where(F.col("n_crashes") >= 2)
+
+
 # --------------------------------------------------------------------------
 # Persons and charges
 # --------------------------------------------------------------------------
@@ -649,3 +675,17 @@ SELECT * FROM (
         GROUP BY u.VEH_MAKE_ID))
 WHERE rank <= 5
 """
+
+REPEAT_VEHICLE_SEVERITY_SQL = f"""
+WITH u AS (SELECT DISTINCT * FROM units),
+per_crash AS (
+  SELECT VIN, CRASH_ID, sum({_CASUALTIES_SQL}) AS casualties
+  FROM u WHERE VIN IS NOT NULL AND CRASH_ID IS NOT NULL GROUP BY VIN, CRASH_ID),
+killed AS (
+  SELECT CRASH_ID, count(DISTINCT (UNIT_NBR, PRSN_NBR)) AS killed
+  FROM persons WHERE PRSN_INJRY_SEV_ID = 'KILLED' AND CRASH_ID IS NOT NULL GROUP BY CRASH_ID)
+SELECT VIN, CAST(count(*) AS BIGINT) AS n_crashes, CAST(coalesce(sum(killed), 0) AS BIGINT) AS n_killed,
+       CAST(trunc(sum(casualties)) AS BIGINT) AS casualties
+FROM per_crash LEFT JOIN killed USING (CRASH_ID)
+GROUP BY VIN HAVING count(*) >= 2
+"""
