@@ -108,11 +108,12 @@ def test_latest_versions(spark, odd_dir, job, table, keys):
     assert all(_canonical(row) in raw_rows for row in got.itertuples(index=False))
 
 
-def test_latest_versions_rerun_updates_stored_table_in_place(spark, odd_dir, tmp_path):
-    table = str(tmp_path / "latest_units")
-    first = jobs.latest_unit_versions(spark, odd_dir, table=table).count()
-    again = jobs.latest_unit_versions(spark, odd_dir, table=table).count()
-    assert first == again == jobs.latest_unit_versions(spark, odd_dir).count()
+@pytest.mark.parametrize("job", [jobs.latest_unit_versions, jobs.latest_person_versions])
+def test_latest_versions_rerun_updates_stored_table_in_place(spark, odd_dir, tmp_path, job):
+    table = str(tmp_path / "latest")
+    first = job(spark, odd_dir, table=table).count()
+    again = job(spark, odd_dir, table=table).count()
+    assert first == again == job(spark, odd_dir).count()
 
 
 def test_approx_distinct_crashes_by_plate_state(spark, odd_dir):
