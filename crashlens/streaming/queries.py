@@ -163,12 +163,17 @@ def start_daily_casualties(
 # --------------------------------------------------------------------------
 
 
+# Every this many micro-batches, the per-crash counts are compacted into one snapshot.
+COMPACT_EVERY = 16
+
+
 def start_offence_state_counts(
     units: DataFrame,
     charges: DataFrame,
     store_dir: str,
     checkpoint_dir: str,
     trigger: Mapping[str, object] | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Keep offence unit-charge pair counts per plate state as both tables arrive.
 
@@ -178,7 +183,10 @@ def start_offence_state_counts(
     crash, so a crash's two sides may arrive months apart. Every batch writes
     its per-crash counts and its per-state additions into partitions named by
     its batch id and reads only earlier batches, so re-running a batch
-    replaces its own partitions and never counts twice.
+    replaces its own partitions and never counts twice. Every
+    ``compact_every`` batches the per-crash counts so far are also written as
+    one snapshot, so a batch reads one snapshot and at most
+    ``compact_every - 1`` later partitions, however long the stream has run.
     """
     use_rocksdb_state(units.sparkSession)
     spark = units.sparkSession
@@ -196,17 +204,11 @@ def start_offence_state_counts(
     arrivals = unit_side.unionByName(charge_side)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        _add_offence_batch(spark, batch, batch_id, store_dir)
+        _add_offence_batch(spark, batch, batch_id, store_dir, compact_every)
 
     return _start(arrivals.writeStream.foreachBatch(process), checkpoint_dir, trigger)
 
 
-def _read_earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    if not path_exists(spark, path):
-        return None
-    return spark.read.parquet(path).where(F.col("batch") < batch_id)
-
-
 def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     (
         df.withColumn("batch", F.lit(batch_id).cast("long"))
@@ -217,21 +219,55 @@ def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def _add_offence_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store_dir: str) -> None:
-    new_units = (
-        batch.where(F.col("side") == "unit").groupBy("CRASH_ID", "VEH_LIC_STATE_ID").agg(F.count(F.lit(1)).alias("n"))
-    )
-    new_charges = batch.where(F.col("side") == "charge").groupBy("CRASH_ID").agg(F.count(F.lit(1)).alias("n"))
-    units_path, charges_path, added_path = (f"{store_dir}/{part}" for part in ("units", "charges", "added"))
-    old_units = _read_earlier(spark, units_path, batch_id)
-    old_charges = _read_earlier(spark, charges_path, batch_id)
+def _summed(df: DataFrame, keys: list[str]) -> DataFrame:
+    return df.groupBy(*keys).agg(F.sum("n").alias("n"))
+
+
+def _earlier_counts(
+    spark: SparkSession, side_dir: str, batch_id: int, keys: list[str], compact_every: int
+) -> DataFrame | None:
+    """Counts of all batches before ``batch_id``: the latest snapshot and the batches after it."""
+    snapshot_batch = ((batch_id - 1) // compact_every) * compact_every if batch_id > 0 else -1
+    parts = []
+    after = -1
+    if snapshot_batch >= 0 and path_exists(spark, f"{side_dir}/snapshots/batch={snapshot_batch}"):
+        snapshot = spark.read.parquet(f"{side_dir}/snapshots").where(F.col("batch") == snapshot_batch)
+        parts.append(snapshot.select(*keys, "n"))
+        after = snapshot_batch
+    if path_exists(spark, f"{side_dir}/batches"):
+        batches = spark.read.parquet(f"{side_dir}/batches")
+        parts.append(batches.where((F.col("batch") > after) & (F.col("batch") < batch_id)).select(*keys, "n"))
+    if not parts:
+        return None
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    return _summed(union, keys)
 
-    def per_crash(df: DataFrame | None, *keys: str) -> DataFrame | None:
-        return None if df is None else df.groupBy(*keys).agg(F.sum("n").alias("n"))
 
-    old_units = per_crash(old_units, "CRASH_ID", "VEH_LIC_STATE_ID")
-    old_charges = per_crash(old_charges, "CRASH_ID")
-    all_charges = new_charges if old_charges is None else per_crash(new_charges.unionByName(old_charges), "CRASH_ID")
+def _store_side(
+    spark: SparkSession,
+    new: DataFrame,
+    earlier: DataFrame | None,
+    side_dir: str,
+    batch_id: int,
+    keys: list[str],
+    compact_every: int,
+) -> None:
+    _write_batch_partition(new, f"{side_dir}/batches", batch_id)
+    if batch_id % compact_every == 0:
+        so_far = new if earlier is None else _summed(new.unionByName(earlier), keys)
+        _write_batch_partition(so_far, f"{side_dir}/snapshots", batch_id)
+
+
+def _add_offence_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store_dir: str, compact_every: int) -> None:
+    unit_keys, charge_keys = ["CRASH_ID", "VEH_LIC_STATE_ID"], ["CRASH_ID"]
+    new_units = batch.where(F.col("side") == "unit").groupBy(*unit_keys).agg(F.count(F.lit(1)).alias("n"))
+    new_charges = batch.where(F.col("side") == "charge").groupBy(*charge_keys).agg(F.count(F.lit(1)).alias("n"))
+    units_dir, charges_dir = f"{store_dir}/units", f"{store_dir}/charges"
+    old_units = _earlier_counts(spark, units_dir, batch_id, unit_keys, compact_every)
+    old_charges = _earlier_counts(spark, charges_dir, batch_id, charge_keys, compact_every)
+    all_charges = new_charges if old_charges is None else _summed(new_charges.unionByName(old_charges), charge_keys)
     added = new_units.withColumnRenamed("n", "u").join(all_charges.withColumnRenamed("n", "c"), "CRASH_ID").select(
         "VEH_LIC_STATE_ID", (F.col("u") * F.col("c")).alias("pairs")
     )
@@ -242,9 +278,9 @@ def _add_offence_batch(spark: SparkSession, batch: DataFrame, batch_id: int, sto
             .select("VEH_LIC_STATE_ID", (F.col("u") * F.col("c")).alias("pairs"))
         )
     per_state = added.groupBy("VEH_LIC_STATE_ID").agg(F.sum("pairs").cast("long").alias("pairs"))
-    _write_batch_partition(per_state, added_path, batch_id)
-    _write_batch_partition(new_units, units_path, batch_id)
-    _write_batch_partition(new_charges, charges_path, batch_id)
+    _write_batch_partition(per_state, f"{store_dir}/added", batch_id)
+    _store_side(spark, new_units, old_units, units_dir, batch_id, unit_keys, compact_every)
+    _store_side(spark, new_charges, old_charges, charges_dir, batch_id, charge_keys, compact_every)
 
 
 def read_offence_state_counts(spark: SparkSession, store_dir: str) -> DataFrame:

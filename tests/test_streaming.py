@@ -139,13 +139,15 @@ def test_daily_casualties(spark, arrivals, fresh):
     assert {r[0]: r[1] for r in got} == by_day.to_dict()
 
 
-def test_offence_state_counts(spark, arrivals, fresh):
+@pytest.mark.parametrize("compact_every", [1, 2, 16])
+def test_offence_state_counts(spark, arrivals, fresh, compact_every):
     def start(folder):
         return streaming.start_offence_state_counts(
             _stream(spark, arrivals, "units", UNITS_SCHEMA),
             _stream(spark, arrivals, "charges", CHARGES_SCHEMA),
             f"{folder}/store",
             f"{folder}/c",
+            compact_every=compact_every,
         )
 
     _run_in_two_goes(spark, arrivals, start, ["units", "charges"], fresh)
