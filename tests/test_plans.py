@@ -78,3 +78,9 @@ def test_building_a_top_k_analysis_runs_no_job(spark, odd_dir):
     A.top_ethnicity_by_body_style(tables.units, tables.persons)
     A.top_alcohol_zip_codes(tables.units, tables.persons)
     assert len(tracker.getJobIdsForGroup(None)) == before
+
+
+def test_per_group_limits_apply_before_the_shuffle(spark, odd_dir):
+    """A key with very many versions is cut to one row per task before it is shuffled."""
+    plan = _plan(jobs.latest_unit_versions(spark, odd_dir))
+    assert plan.count("WindowGroupLimit") == 2
