@@ -1,6 +1,7 @@
 """Run the eight crash analyses from the command line.
 
-    spark-submit --master yarn crashlens/__main__.py --tables s3://bucket/extract --output s3://bucket/results
+    zip -qr crashlens.zip crashlens
+    spark-submit --py-files crashlens.zip crashlens/__main__.py --tables hdfs:///extract --output hdfs:///results
     python -m crashlens --tables ./extract --input-format csv --output ./results --format parquet
 
 ``--tables`` is a folder holding one file (or folder) per table named
