@@ -44,10 +44,19 @@ def sum_by(df: DataFrame, keys: str | Sequence[str], expr: Column, measure_col:
     return df.groupBy(*key_list).agg(F.sum(expr).cast("long").alias(measure_col))
 
 
-def keep_top_values(df: DataFrame, column: str, ranked: DataFrame) -> DataFrame:
-    """Rows of ``df`` whose ``column`` value is among the rows of ``ranked``.
+# Largest list, in rows, that is broadcast to every task.
+BROADCAST_MAX_ROWS = 100_000
 
-    ``ranked`` is a cut-off list such as a top-10 ranking, so it is bounded by
-    its cut-off and is broadcast; NULL never matches.
+
+def keep_top_values(df: DataFrame, column: str, ranked: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """Rows of ``df`` whose ``column`` value is among the rows of ``ranked``; NULL never matches.
+
+    ``max_rows`` is a proven bound on the rows of ``ranked``, such as the
+    cut-off of a top-10 ranking. The list is broadcast only when the bound is
+    known and at most ``BROADCAST_MAX_ROWS``; otherwise the semi-join is left
+    to Spark, which shuffles both sides.
     """
-    return df.join(F.broadcast(ranked.select(column)), column, "left_semi")
+    values = ranked.select(column)
+    if max_rows is not None and max_rows <= BROADCAST_MAX_ROWS:
+        values = F.broadcast(values)
+    return df.join(values, column, "left_semi")

@@ -424,10 +424,9 @@ def _speeding_measure(
     charges_by_crash = charge_profile(charges).checkpoint(eager=True)
     colours, states = speeding_lists(units_by_crash, charges_by_crash, n_colours, n_states)
     # Both lists hold at most n_colours and n_states rows, so broadcasting them is bounded.
+    with_make = units_by_crash.where(present_and_not("VEH_MAKE_ID", "NA"))
     qualified = keep_top_values(
-        keep_top_values(units_by_crash.where(present_and_not("VEH_MAKE_ID", "NA")), "VEH_COLOR_ID", colours),
-        "VEH_LIC_STATE_ID",
-        states,
+        keep_top_values(with_make, "VEH_COLOR_ID", colours, n_colours), "VEH_LIC_STATE_ID", states, n_states
     )
     speeding = charges_by_crash.where(F.col("is_speed"))
     licensed = persons.where(F.col("DRVR_LIC_TYPE_ID").isin(*LICENSED_DRIVER_TYPES))

@@ -410,10 +410,9 @@ def speeding_makes_by_own_driver(
     charges_by_person = charge_profile(charges, "UNIT_NBR", "PRSN_NBR").checkpoint(eager=True)
     colours, states = speeding_lists(units_by_unit, charges_by_person, n_colours, n_states)
     # The two lists are bounded by n_colours and n_states rows.
+    with_make = units_by_unit.where(present_and_not("VEH_MAKE_ID", "NA"))
     qualified = keep_top_values(
-        keep_top_values(units_by_unit.where(present_and_not("VEH_MAKE_ID", "NA")), "VEH_COLOR_ID", colours),
-        "VEH_LIC_STATE_ID",
-        states,
+        keep_top_values(with_make, "VEH_COLOR_ID", colours, n_colours), "VEH_LIC_STATE_ID", states, n_states
     )
     makes = distinct_keys(qualified, [*unit_key, "VEH_MAKE_ID"])
     licensed = persons.where(F.col("DRVR_LIC_TYPE_ID").isin(*LICENSED_DRIVER_TYPES)).select(*person_key).distinct()

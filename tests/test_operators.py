@@ -212,6 +212,7 @@ def test_count_rows_and_distinct_keys(spark):
 def test_keep_top_values_never_matches_null(spark):
     df = spark.createDataFrame([("TX", 1), (None, 2), ("OK", 3)], "s string, v long")
     ranked = spark.createDataFrame([("TX",), (None,)], "s string")
+    assert [r.v for r in keep_top_values(df, "s", ranked, max_rows=2).collect()] == [1]
     assert [r.v for r in keep_top_values(df, "s", ranked).collect()] == [1]
 
 
