@@ -21,7 +21,9 @@ from crashlens.sources.tables import read_tables
 
 
 def main(argv: list[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(prog="crashlens", description="Run the eight crash analyses and store each answer.")
+    parser = argparse.ArgumentParser(
+        prog="crashlens", description="Run the eight crash analyses and store each answer."
+    )
     parser.add_argument("--tables", required=True, help="folder holding units, persons, charges and damages")
     parser.add_argument("--input-format", default="parquet", help="format of the table files (parquet, csv, orc, ...)")
     parser.add_argument("--output", required=True, help="folder under which A1 ... A8 are stored")

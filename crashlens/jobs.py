@@ -72,7 +72,12 @@ def distinct_crash_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def run_crash_analyses(spark: SparkSession, tables_dir: str, output_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
+def run_crash_analyses(
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    fmt: str = "parquet",
+) -> DataFrame:
     """Run A1 to A8 once over the loaded tables, store each, report rows stored.
 
     Results go to ``output_dir/A1`` ... ``output_dir/A8``; without an
@@ -83,7 +88,12 @@ def run_crash_analyses(spark: SparkSession, tables_dir: str, output_dir: str | N
     return _run_crash_analyses(spark, _raw(spark, tables_dir, *ANALYSIS_TABLES), outputs, fmt)
 
 
-def male_fatality_crashes(spark: SparkSession, tables_dir: str, output: str | None = None, fmt: str = "parquet") -> DataFrame:
+def male_fatality_crashes(
+    spark: SparkSession,
+    tables_dir: str,
+    output: str | None = None,
+    fmt: str = "parquet",
+) -> DataFrame:
     """Analysis 1: distinct crashes with at least one person killed and male."""
     return _stored(spark, A.male_fatality_crashes(_raw(spark, tables_dir, "persons")["persons"]), output, fmt)
 
@@ -93,7 +103,12 @@ def male_fatality_crash_count(spark: SparkSession, tables_dir: str) -> DataFrame
     return A.male_fatality_crash_count(_raw(spark, tables_dir, "persons")["persons"])
 
 
-def two_wheeler_units(spark: SparkSession, tables_dir: str, output: str | None = None, fmt: str = "parquet") -> DataFrame:
+def two_wheeler_units(
+    spark: SparkSession,
+    tables_dir: str,
+    output: str | None = None,
+    fmt: str = "parquet",
+) -> DataFrame:
     """Analysis 2: the crash id of every distinct unit row with a MOTORCYCLE body style."""
     (units,) = _distinct(spark, tables_dir, "units")
     return _stored(spark, A.two_wheeler_units(units), output, fmt)
@@ -105,7 +120,12 @@ def two_wheeler_unit_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.two_wheeler_unit_count(units)
 
 
-def top_state_for_female_involvement(spark: SparkSession, tables_dir: str, output: str | None = None, fmt: str = "parquet") -> DataFrame:
+def top_state_for_female_involvement(
+    spark: SparkSession,
+    tables_dir: str,
+    output: str | None = None,
+    fmt: str = "parquet",
+) -> DataFrame:
     """Analysis 3: the licence state with the most female persons."""
     (persons,) = _distinct(spark, tables_dir, "persons")
     return _stored(spark, A.top_state_for_female_involvement(persons), output, fmt)
@@ -117,7 +137,12 @@ def female_persons_by_licence_state(spark: SparkSession, tables_dir: str) -> Dat
     return A.female_persons_by_licence_state(persons)
 
 
-def makes_by_casualty_rank(spark: SparkSession, tables_dir: str, output: str | None = None, fmt: str = "parquet") -> DataFrame:
+def makes_by_casualty_rank(
+    spark: SparkSession,
+    tables_dir: str,
+    output: str | None = None,
+    fmt: str = "parquet",
+) -> DataFrame:
     """Analysis 4: makes ranked 5th to 15th by injuries plus deaths."""
     (units,) = _distinct(spark, tables_dir, "units")
     return _stored(spark, A.makes_by_casualty_rank(units), output, fmt)
@@ -129,7 +154,12 @@ def casualties_by_make(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.casualties_by_make(units)
 
 
-def top_ethnicity_by_body_style(spark: SparkSession, tables_dir: str, output: str | None = None, fmt: str = "parquet") -> DataFrame:
+def top_ethnicity_by_body_style(
+    spark: SparkSession,
+    tables_dir: str,
+    output: str | None = None,
+    fmt: str = "parquet",
+) -> DataFrame:
     """Analysis 5: the most frequent ethnicity per body style over crash-sharing pairs."""
     units, persons = _distinct(spark, tables_dir, "units", "persons")
     return _stored(spark, A.top_ethnicity_by_body_style(units, persons), output, fmt)
@@ -141,7 +171,12 @@ def ethnicity_counts_by_body_style(spark: SparkSession, tables_dir: str) -> Data
     return A.ethnicity_counts_by_body_style(units, persons)
 
 
-def top_alcohol_zip_codes(spark: SparkSession, tables_dir: str, output: str | None = None, fmt: str = "parquet") -> DataFrame:
+def top_alcohol_zip_codes(
+    spark: SparkSession,
+    tables_dir: str,
+    output: str | None = None,
+    fmt: str = "parquet",
+) -> DataFrame:
     """Analysis 6: five driver ZIPs with the most pairs in alcohol-factor crashes."""
     units, persons = _distinct(spark, tables_dir, "units", "persons")
     return _stored(spark, A.top_alcohol_zip_codes(units, persons), output, fmt)
@@ -153,7 +188,12 @@ def alcohol_zip_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.alcohol_zip_counts(units, persons)
 
 
-def severe_insured_no_property_damage(spark: SparkSession, tables_dir: str, output: str | None = None, fmt: str = "parquet") -> DataFrame:
+def severe_insured_no_property_damage(
+    spark: SparkSession,
+    tables_dir: str,
+    output: str | None = None,
+    fmt: str = "parquet",
+) -> DataFrame:
     """Analysis 7: crashes with no property damage and a severe insured unit."""
     raw = _raw(spark, tables_dir, "units", "damages")
     return _stored(spark, A.severe_insured_no_property_damage(raw["units"], raw["damages"]), output, fmt)
@@ -189,7 +229,12 @@ def colour_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.colour_counts(units)
 
 
-def top_speeding_makes(spark: SparkSession, tables_dir: str, output: str | None = None, fmt: str = "parquet") -> DataFrame:
+def top_speeding_makes(
+    spark: SparkSession,
+    tables_dir: str,
+    output: str | None = None,
+    fmt: str = "parquet",
+) -> DataFrame:
     """Analysis 8: five makes with the most qualifying speeding triples."""
     units, charges, persons = _distinct(spark, tables_dir, "units", "charges", "persons")
     return _stored(spark, A.top_speeding_makes(units, charges, persons), output, fmt)
@@ -357,7 +402,12 @@ def driver_licence_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def malformed_casualty_counts(spark: SparkSession, tables_dir: str, output: str | None = None, fmt: str = "parquet") -> DataFrame:
+def malformed_casualty_counts(
+    spark: SparkSession,
+    tables_dir: str,
+    output: str | None = None,
+    fmt: str = "parquet",
+) -> DataFrame:
     """Quarantine: distinct unit rows with a missing or non-numeric count.
 
     With ``output`` the rows are also written to that folder; the source table
@@ -501,7 +551,9 @@ def stream_male_fatality_crashes(spark: SparkSession, tables_dir: str, run_folde
     """Emit each killed-male crash id once as person rows arrive; returns the emitted ids."""
     root = run_folder or run_dir(spark, "stream_male_fatality_crashes")
     _finish(
-        streaming.start_male_fatality_crashes(_stream(spark, tables_dir, "persons"), f"{root}/ids", f"{root}/checkpoint")
+        streaming.start_male_fatality_crashes(
+            _stream(spark, tables_dir, "persons"), f"{root}/ids", f"{root}/checkpoint"
+        )
     )
     return spark.read.schema("CRASH_ID bigint").parquet(f"{root}/ids")
 
@@ -509,7 +561,8 @@ def stream_male_fatality_crashes(spark: SparkSession, tables_dir: str, run_folde
 def stream_two_wheeler_count(spark: SparkSession, tables_dir: str, run_folder: str | None = None) -> DataFrame:
     """Running count of distinct MOTORCYCLE unit rows; returns its latest value."""
     root = run_folder or run_dir(spark, "stream_two_wheeler_count")
-    _finish(streaming.start_two_wheeler_count(_stream(spark, tables_dir, "units"), f"{root}/count", f"{root}/checkpoint"))
+    units = _stream(spark, tables_dir, "units")
+    _finish(streaming.start_two_wheeler_count(units, f"{root}/count", f"{root}/checkpoint"))
     stored = spark.read.schema("n_units bigint").parquet(f"{root}/count")
     return stored.agg(F.coalesce(F.max("n_units"), F.lit(0)).cast("long").alias("n_units"))
 
@@ -517,7 +570,8 @@ def stream_two_wheeler_count(spark: SparkSession, tables_dir: str, run_folder: s
 def stream_daily_casualties(spark: SparkSession, tables_dir: str, run_folder: str | None = None) -> DataFrame:
     """Per UTC crash day, distinct unit rows and casualties as rows arrive; returns the stored table."""
     root = run_folder or run_dir(spark, "stream_daily_casualties")
-    _finish(streaming.start_daily_casualties(_stream(spark, tables_dir, "units"), f"{root}/daily", f"{root}/checkpoint"))
+    units = _stream(spark, tables_dir, "units")
+    _finish(streaming.start_daily_casualties(units, f"{root}/daily", f"{root}/checkpoint"))
     return spark.read.schema("crash_day date, n_units bigint, casualties bigint").parquet(f"{root}/daily")
 
 
@@ -525,7 +579,10 @@ def stream_offence_state_counts(spark: SparkSession, tables_dir: str, run_folder
     """Offence pair counts per plate state from units and charges arriving as two streams."""
     root = run_folder or run_dir(spark, "stream_offence_state_counts")
     query = streaming.start_offence_state_counts(
-        _stream(spark, tables_dir, "units"), _stream(spark, tables_dir, "charges"), f"{root}/store", f"{root}/checkpoint"
+        _stream(spark, tables_dir, "units"),
+        _stream(spark, tables_dir, "charges"),
+        f"{root}/store",
+        f"{root}/checkpoint",
     )
     _finish(query)
     return streaming.read_offence_state_counts(spark, f"{root}/store")

@@ -32,7 +32,9 @@ ANALYSES = (
     Analysis("A4", "makes_by_casualty_rank", lambda t: A.makes_by_casualty_rank(t.units)),
     Analysis("A5", "top_ethnicity_by_body_style", lambda t: A.top_ethnicity_by_body_style(t.units, t.persons)),
     Analysis("A6", "top_alcohol_zip_codes", lambda t: A.top_alcohol_zip_codes(t.units, t.persons)),
-    Analysis("A7", "severe_insured_no_property_damage", lambda t: A.severe_insured_no_property_damage(t.units, t.damages)),
+    Analysis(
+        "A7", "severe_insured_no_property_damage", lambda t: A.severe_insured_no_property_damage(t.units, t.damages)
+    ),
     Analysis("A8", "top_speeding_makes", lambda t: A.top_speeding_makes(t.units, t.charges, t.persons)),
 )
 

@@ -61,7 +61,13 @@ def read_table_stream(
     return reader.load(source_dir)
 
 
-def _start(writer, checkpoint_dir: str, trigger: Mapping[str, object] | None, path: str | None = None) -> StreamingQuery:
+def _start(
+    writer,
+    checkpoint_dir: str,
+    trigger: Mapping[str,
+    object] | None,
+    path: str | None = None,
+) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint_dir).trigger(**(trigger or AVAILABLE_NOW))
     return writer.start(path) if path else writer.start()
 
@@ -260,7 +266,13 @@ def _store_side(
         _write_batch_partition(so_far, f"{side_dir}/snapshots", batch_id)
 
 
-def _add_offence_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store_dir: str, compact_every: int) -> None:
+def _add_offence_batch(
+    spark: SparkSession,
+    batch: DataFrame,
+    batch_id: int,
+    store_dir: str,
+    compact_every: int,
+) -> None:
     unit_keys, charge_keys = ["CRASH_ID", "VEH_LIC_STATE_ID"], ["CRASH_ID"]
     new_units = batch.where(F.col("side") == "unit").groupBy(*unit_keys).agg(F.count(F.lit(1)).alias("n"))
     new_charges = batch.where(F.col("side") == "charge").groupBy(*charge_keys).agg(F.count(F.lit(1)).alias("n"))
@@ -293,7 +305,9 @@ def read_offence_state_counts(spark: SparkSession, store_dir: str) -> DataFrame:
         return spark.createDataFrame([], "VEH_LIC_STATE_ID string, measure bigint, rank bigint")
     added = spark.read.parquet(f"{store_dir}/added")
     totals = added.groupBy("VEH_LIC_STATE_ID").agg(
-        F.sum(F.when(F.col("VEH_LIC_STATE_ID").isNotNull(), F.col("pairs")).otherwise(F.lit(0))).cast("long").alias("measure")
+        F.sum(F.when(F.col("VEH_LIC_STATE_ID").isNotNull(), F.col("pairs")).otherwise(F.lit(0)))
+        .cast("long")
+        .alias("measure")
     )
     return rank_rows(totals, "measure", "VEH_LIC_STATE_ID")
 
