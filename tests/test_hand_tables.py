@@ -6,7 +6,7 @@ import pytest
 
 from crashlens.plans import analyses as A
 from crashlens.plans.pipeline import ANALYSES, run_crash_analyses
-from crashlens.sources import load_crash_tables, read_result, read_tables, load_report
+from crashlens.sources import MissingColumnsError, load_crash_tables, load_report, read_result, read_tables
 from hand_tables import EXPECTED, TABLES
 
 
@@ -111,3 +111,17 @@ def test_pipeline_stores_every_analysis(spark, csv_dir, tmp_path, fmt):
         assert read_result(spark, outputs[label], fmt).count() == count
     stored_zips = sorted(r.DRVR_ZIP or "" for r in read_result(spark, outputs["A6"], fmt).collect())
     assert stored_zips == ["", "07001", "75002", "75003"]
+
+
+def test_pipeline_stops_before_any_analysis_when_a_column_is_missing(spark, tmp_path):
+    tables = tmp_path / "tables"
+    tables.mkdir()
+    for name, text in TABLES.items():
+        if name == "persons":
+            text = text.replace("DRVR_ZIP", "DRIVER_ZIP", 1)
+        (tables / f"{name}.csv").write_text(text)
+    raw = read_tables(spark, str(tables), ["units", "persons", "charges", "damages"], fmt="csv")
+    outputs = {a.label: str(tmp_path / "out" / a.label) for a in ANALYSES}
+    with pytest.raises(MissingColumnsError, match="persons.DRVR_ZIP"):
+        run_crash_analyses(spark, raw, outputs)
+    assert not (tmp_path / "out").exists()
