@@ -18,7 +18,7 @@ from crashlens.plans import approx, profiles, quality, timing, vehicles, version
 from crashlens.plans.pipeline import ANALYSES, ANALYSIS_TABLES
 from crashlens.plans.pipeline import run_crash_analyses as _run_crash_analyses
 from crashlens.sources.schemas import SCHEMAS
-from crashlens.sources.sinks import read_result, run_dir, write_result
+from crashlens.sources.sinks import path_exists, read_result, run_dir, write_result
 from crashlens.sources.tables import CRASH_TABLES, check_required_columns, distinct_rows, load_report, read_tables
 from crashlens.sources.versioned import merge_latest_versions, read_latest_versions
 
@@ -527,6 +527,13 @@ def _finish(query) -> None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
 
 
+def _stored_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The stored result, or no rows when no micro-batch has run yet."""
+    if path_exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
+
+
 def stream_units_ingest(spark: SparkSession, tables_dir: str, run_folder: str | None = None) -> DataFrame:
     """Ingest arriving unit rows into a de-duplicated table; returns the stored table.
 
@@ -555,7 +562,7 @@ def stream_male_fatality_crashes(spark: SparkSession, tables_dir: str, run_folde
             _stream(spark, tables_dir, "persons"), f"{root}/ids", f"{root}/checkpoint"
         )
     )
-    return spark.read.schema("CRASH_ID bigint").parquet(f"{root}/ids")
+    return _stored_or_empty(spark, f"{root}/ids", "CRASH_ID bigint")
 
 
 def stream_two_wheeler_count(spark: SparkSession, tables_dir: str, run_folder: str | None = None) -> DataFrame:
@@ -563,7 +570,7 @@ def stream_two_wheeler_count(spark: SparkSession, tables_dir: str, run_folder: s
     root = run_folder or run_dir(spark, "stream_two_wheeler_count")
     units = _stream(spark, tables_dir, "units")
     _finish(streaming.start_two_wheeler_count(units, f"{root}/count", f"{root}/checkpoint"))
-    stored = spark.read.schema("n_units bigint").parquet(f"{root}/count")
+    stored = _stored_or_empty(spark, f"{root}/count", "n_units bigint")
     return stored.agg(F.coalesce(F.max("n_units"), F.lit(0)).cast("long").alias("n_units"))
 
 
@@ -572,7 +579,7 @@ def stream_daily_casualties(spark: SparkSession, tables_dir: str, run_folder: st
     root = run_folder or run_dir(spark, "stream_daily_casualties")
     units = _stream(spark, tables_dir, "units")
     _finish(streaming.start_daily_casualties(units, f"{root}/daily", f"{root}/checkpoint"))
-    return spark.read.schema("crash_day date, n_units bigint, casualties bigint").parquet(f"{root}/daily")
+    return _stored_or_empty(spark, f"{root}/daily", "crash_day date, n_units bigint, casualties bigint")
 
 
 def stream_offence_state_counts(spark: SparkSession, tables_dir: str, run_folder: str | None = None) -> DataFrame:

@@ -210,7 +210,12 @@ def start_offence_state_counts(
     arrivals = unit_side.unionByName(charge_side)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        _add_offence_batch(spark, batch, batch_id, store_dir, compact_every)
+        # Several writes read this batch; persisting it runs the de-duplication state update once.
+        batch.persist()
+        try:
+            _add_offence_batch(spark, batch, batch_id, store_dir, compact_every)
+        finally:
+            batch.unpersist()
 
     return _start(arrivals.writeStream.foreachBatch(process), checkpoint_dir, trigger)
 
@@ -225,6 +230,13 @@ def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
+# Stored layouts of the per-crash counts and the per-state additions; declared so that a
+# batch that wrote no rows still reads back as an empty table.
+_UNIT_COUNTS = "CRASH_ID bigint, VEH_LIC_STATE_ID string, n bigint, batch bigint"
+_CHARGE_COUNTS = "CRASH_ID bigint, n bigint, batch bigint"
+_ADDED = "VEH_LIC_STATE_ID string, pairs bigint, batch bigint"
+
+
 def _summed(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.groupBy(*keys).agg(F.sum("n").alias("n"))
 
@@ -233,15 +245,16 @@ def _earlier_counts(
     spark: SparkSession, side_dir: str, batch_id: int, keys: list[str], compact_every: int
 ) -> DataFrame | None:
     """Counts of all batches before ``batch_id``: the latest snapshot and the batches after it."""
+    schema = _UNIT_COUNTS if "VEH_LIC_STATE_ID" in keys else _CHARGE_COUNTS
     snapshot_batch = ((batch_id - 1) // compact_every) * compact_every if batch_id > 0 else -1
     parts = []
     after = -1
     if snapshot_batch >= 0 and path_exists(spark, f"{side_dir}/snapshots/batch={snapshot_batch}"):
-        snapshot = spark.read.parquet(f"{side_dir}/snapshots").where(F.col("batch") == snapshot_batch)
+        snapshot = spark.read.schema(schema).parquet(f"{side_dir}/snapshots").where(F.col("batch") == snapshot_batch)
         parts.append(snapshot.select(*keys, "n"))
         after = snapshot_batch
     if path_exists(spark, f"{side_dir}/batches"):
-        batches = spark.read.parquet(f"{side_dir}/batches")
+        batches = spark.read.schema(schema).parquet(f"{side_dir}/batches")
         parts.append(batches.where((F.col("batch") > after) & (F.col("batch") < batch_id)).select(*keys, "n"))
     if not parts:
         return None
@@ -303,7 +316,7 @@ def read_offence_state_counts(spark: SparkSession, store_dir: str) -> DataFrame:
     """
     if not path_exists(spark, f"{store_dir}/added"):
         return spark.createDataFrame([], "VEH_LIC_STATE_ID string, measure bigint, rank bigint")
-    added = spark.read.parquet(f"{store_dir}/added")
+    added = spark.read.schema(_ADDED).parquet(f"{store_dir}/added")
     totals = added.groupBy("VEH_LIC_STATE_ID").agg(
         F.sum(F.when(F.col("VEH_LIC_STATE_ID").isNotNull(), F.col("pairs")).otherwise(F.lit(0)))
         .cast("long")
