@@ -154,3 +154,20 @@ def test_offence_state_counts(spark, arrivals, fresh, compact_every):
     got = normalise(streaming.read_offence_state_counts(spark, f"{fresh}/store").collect())
     expected = normalise(jobs.offence_counts_by_plate_state(spark, str(arrivals / "batch")).collect())
     assert got == expected
+
+
+@pytest.fixture(scope="module")
+def empty_tables(odd_dir, tmp_path_factory):
+    """Tables with their columns and types but no rows."""
+    folder = tmp_path_factory.mktemp("empty_tables")
+    for name in ("units", "persons", "charges"):
+        pd.read_parquet(f"{odd_dir}/{name}.parquet", dtype_backend="pyarrow").iloc[0:0].to_parquet(
+            folder / f"{name}.parquet", index=False
+        )
+    return str(folder)
+
+
+def test_streams_over_empty_tables(spark, empty_tables, tmp_path):
+    assert [r.n_units for r in jobs.stream_two_wheeler_count(spark, empty_tables, str(tmp_path / "a")).collect()] == [0]
+    assert jobs.stream_male_fatality_crashes(spark, empty_tables, str(tmp_path / "b")).count() == 0
+    assert jobs.stream_offence_state_counts(spark, empty_tables, str(tmp_path / "c")).count() == 0
