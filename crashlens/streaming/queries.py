@@ -97,7 +97,12 @@ def start_latest_unit_versions(
     spark = units.sparkSession
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_latest_versions(spark, batch, table_dir, UNIT_KEY)
+        # The merge reads the batch twice (touched buckets and candidate rows); read it once.
+        batch.persist()
+        try:
+            merge_latest_versions(spark, batch, table_dir, UNIT_KEY)
+        finally:
+            batch.unpersist()
 
     return _start(units.writeStream.foreachBatch(merge), checkpoint_dir, trigger)
 
