@@ -6,7 +6,8 @@
 
 ``--tables`` is a folder holding one file (or folder) per table named
 ``units.<format>``, ``persons.<format>``, ``charges.<format>`` and
-``damages.<format>``. Each analysis is stored under ``--output/A1`` ...
+``damages.<format>``; ``--path NAME=PATH`` points one table elsewhere, for
+extracts whose files carry other names. Each analysis is stored under ``--output/A1`` ...
 ``--output/A8``; the rows stored per analysis are printed at the end.
 """
 
@@ -17,21 +18,36 @@ import argparse
 from pyspark.sql import SparkSession
 
 from crashlens.plans.pipeline import ANALYSES, ANALYSIS_TABLES, run_crash_analyses
-from crashlens.sources.tables import read_tables
+from crashlens.sources.tables import read_tables_at, table_path
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(
         prog="crashlens", description="Run the eight crash analyses and store each answer."
     )
-    parser.add_argument("--tables", required=True, help="folder holding units, persons, charges and damages")
+    parser.add_argument("--tables", help="folder holding units, persons, charges and damages")
+    parser.add_argument(
+        "--path",
+        action="append",
+        default=[],
+        metavar="NAME=PATH",
+        help="where one table is, e.g. units=Data/Units_use.csv; overrides --tables for that table",
+    )
     parser.add_argument("--input-format", default="parquet", help="format of the table files (parquet, csv, orc, ...)")
     parser.add_argument("--output", required=True, help="folder under which A1 ... A8 are stored")
     parser.add_argument("--format", default="parquet", help="output format (parquet by default)")
     args = parser.parse_args(argv)
 
+    paths = dict(item.split("=", 1) for item in args.path)
+    if args.tables:
+        for name in ANALYSIS_TABLES:
+            paths.setdefault(name, table_path(args.tables, name, args.input_format))
+    missing = [name for name in ANALYSIS_TABLES if name not in paths]
+    if missing:
+        parser.error(f"no path for {', '.join(missing)}; give --tables or --path NAME=PATH")
+
     spark = SparkSession.builder.appName("crashlens").getOrCreate()
-    raw = read_tables(spark, args.tables, ANALYSIS_TABLES, args.input_format)
+    raw = read_tables_at(spark, {name: paths[name] for name in ANALYSIS_TABLES}, args.input_format)
     outputs = {a.label: f"{args.output.rstrip('/')}/{a.label}" for a in ANALYSES}
     for row in run_crash_analyses(spark, raw, outputs, args.format).collect():
         print(f"{row.analysis}: {row.rows_written} rows stored at {outputs[row.analysis]}")

@@ -11,10 +11,13 @@ from crashlens.sources.tables import (
     distinct_rows,
     load_crash_tables,
     load_report,
+    load_tables,
     missing_columns,
     missing_columns_frame,
+    read_csv,
     read_table,
     read_tables,
+    read_tables_at,
     table_path,
 )
 
@@ -28,11 +31,14 @@ __all__ = [
     "distinct_rows",
     "load_crash_tables",
     "load_report",
+    "load_tables",
     "missing_columns",
     "missing_columns_frame",
+    "read_csv",
     "read_result",
     "read_table",
     "read_tables",
+    "read_tables_at",
     "run_dir",
     "shared_dir",
     "table_path",

@@ -78,6 +78,16 @@ def read_table(spark: SparkSession, path: str, fmt: str = "parquet", schema: T.S
     return reader.load(path)
 
 
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A headered CSV file (or folder) with every column as a nullable string."""
+    return read_table(spark, path, "csv")
+
+
+def read_tables_at(spark: SparkSession, paths: Mapping[str, str], fmt: str = "parquet") -> dict[str, DataFrame]:
+    """Read each named table from its own path, such as ``{"units": "Data/Units_use.csv"}``."""
+    return {name: read_table(spark, path, fmt) for name, path in paths.items()}
+
+
 def read_tables(
     spark: SparkSession,
     tables_dir: str,
@@ -159,6 +169,11 @@ def load_crash_tables(
     return deduplicate_tables(read_tables(spark, tables_dir, names, fmt))
 
 
+def load_tables(spark: SparkSession, paths: Mapping[str, str], fmt: str = "parquet") -> CrashTables:
+    """Read each named table from its own path, check required columns and de-duplicate."""
+    return deduplicate_tables(read_tables_at(spark, paths, fmt))
+
+
 def load_report(raw: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table: ``table_name``, ``rows_read`` and ``rows_kept``.
 
