@@ -119,7 +119,8 @@ def test_latest_versions_rerun_updates_stored_table_in_place(spark, odd_dir, tmp
 def test_approx_distinct_crashes_by_plate_state(spark, odd_dir):
     units = _pandas(odd_dir, "units")
     exact = units.groupby("VEH_LIC_STATE_ID", dropna=False)["CRASH_ID"].nunique()
-    got = {r.VEH_LIC_STATE_ID: r.est_crashes for r in jobs.approx_distinct_crashes_by_plate_state(spark, odd_dir).collect()}
+    estimates = jobs.approx_distinct_crashes_by_plate_state(spark, odd_dir).collect()
+    got = {r.VEH_LIC_STATE_ID: r.est_crashes for r in estimates}
     assert len(got) == len(exact)
     for state, n in exact.items():
         key = None if (isinstance(state, float) and math.isnan(state)) else state
@@ -142,8 +143,10 @@ def test_approx_top_makes(spark, odd_dir):
 def test_approx_median_age_by_severity(spark, odd_dir):
     persons = _distinct(_pandas(odd_dir, "persons"))
     ages = persons["PRSN_AGE"].str.strip()
-    kept = persons[ages.str.fullmatch(r"[+-]?[0-9]+", na=False)].assign(age=lambda d: d["PRSN_AGE"].str.strip().astype(int))
-    got = {r.PRSN_INJRY_SEV_ID: (r.n_persons, r.median_age) for r in jobs.approx_median_age_by_severity(spark, odd_dir).collect()}
+    kept = persons[ages.str.fullmatch(r"[+-]?[0-9]+", na=False)]
+    kept = kept.assign(age=lambda d: d["PRSN_AGE"].str.strip().astype(int))
+    medians = jobs.approx_median_age_by_severity(spark, odd_dir).collect()
+    got = {r.PRSN_INJRY_SEV_ID: (r.n_persons, r.median_age) for r in medians}
     groups = kept.groupby("PRSN_INJRY_SEV_ID", dropna=False)["age"]
     assert len(got) == groups.ngroups
     for severity, group in groups:

@@ -87,7 +87,8 @@ def test_full_rankings_agree_with_cut_offs(tables):
 
 
 def test_load_report_counts_repeats(spark, csv_dir):
-    report = {r.table_name: (r.rows_read, r.rows_kept) for r in load_report(read_tables(spark, csv_dir, fmt="csv")).collect()}
+    rows = load_report(read_tables(spark, csv_dir, fmt="csv")).collect()
+    report = {r.table_name: (r.rows_read, r.rows_kept) for r in rows}
     assert report["units"] == (11, 10)
     assert report["persons"] == (9, 9)
     assert report["endorsements"] == (2, 1)

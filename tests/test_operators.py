@@ -217,7 +217,11 @@ def test_keep_top_values_never_matches_null(spark):
 
 
 def test_predicates(spark):
-    rows = [("KILLED", "MALE", "DAMAGED 5", "DAMAGED 6"), ("KILLED", "MALE ", "DAMAGED 4", "DAMAGED 6"), (None, "MALE", None, None)]
+    rows = [
+        ("KILLED", "MALE", "DAMAGED 5", "DAMAGED 6"),
+        ("KILLED", "MALE ", "DAMAGED 4", "DAMAGED 6"),
+        (None, "MALE", None, None),
+    ]
     df = spark.createDataFrame(rows, "sev string, g string, d1 string, d2 string")
     got = df.select(
         equals_all({"sev": "KILLED", "g": "MALE"}).alias("e"),
@@ -231,5 +235,6 @@ def test_predicates(spark):
 
 def test_add_text_and_to_integer(spark):
     df = spark.createDataFrame([("7", "2"), (" 1", "NA"), ("1.9", "0 ")], "a string, b string")
-    got = [(r.s, r.i) for r in df.select(add_text("a", "b").alias("s"), to_integer(add_text("a", "b")).alias("i")).collect()]
+    summed = df.select(add_text("a", "b").alias("s"), to_integer(add_text("a", "b")).alias("i"))
+    got = [(r.s, r.i) for r in summed.collect()]
     assert got == [(9.0, 9), (None, None), (1.9, 1)]

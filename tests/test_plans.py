@@ -50,19 +50,33 @@ def test_no_pair_products_or_python(spark, odd_dir, name):
         assert operator not in plan, f"{name} plans {operator}"
 
 
+def _children(node) -> list:
+    kids = node.children()
+    return [kids.apply(i) for i in range(kids.size())]
+
+
+def _walk(node):
+    yield node
+    for child in _children(node):
+        yield from _walk(child)
+
+
 def test_pair_counts_join_aggregated_sides_only(spark, odd_dir):
     """Every join input in the unit-person pair count is an aggregate, never raw rows."""
-    plan = jobs.ethnicity_counts_by_body_style(spark, odd_dir)._jdf.queryExecution().optimizedPlan().toString()
-    lines = plan.splitlines()
-    for i, line in enumerate(lines):
-        if "Join Inner" in line:
-            children = [l.strip(" :+-") for l in lines[i + 1 :] if l.lstrip(" :+-").startswith(("Aggregate", "Filter", "Project", "Relation"))]
-            assert children[0].startswith(("Aggregate", "Project")), line
+    plan = jobs.ethnicity_counts_by_body_style(spark, odd_dir)._jdf.queryExecution().optimizedPlan()
+    joins = [node for node in _walk(plan) if node.nodeName() == "Join"]
+    assert joins
+    for join in joins:
+        for side in _children(join):
+            while side.nodeName() in ("Project", "Filter"):
+                side = _children(side)[0]
+            assert side.nodeName() == "Aggregate", side.nodeName()
 
 
 def test_filters_reach_the_parquet_scan(spark, odd_dir):
     plan = _plan(jobs.male_fatality_crashes(spark, odd_dir))
-    assert "PushedFilters: [IsNotNull(PRSN_INJRY_SEV_ID), IsNotNull(PRSN_GNDR_ID), EqualTo(PRSN_INJRY_SEV_ID,KILLED)" in plan
+    pushed = "PushedFilters: [IsNotNull(PRSN_INJRY_SEV_ID), IsNotNull(PRSN_GNDR_ID), EqualTo(PRSN_INJRY_SEV_ID,KILLED)"
+    assert pushed in plan
     assert "ReadSchema: struct<CRASH_ID:bigint,PRSN_INJRY_SEV_ID:string,PRSN_GNDR_ID:string>" in plan
 
 

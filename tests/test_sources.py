@@ -85,7 +85,12 @@ def test_latest_version_store_updates_in_place(spark, tmp_path):
         spark,
         _versions(
             spark,
-            [(1, 1, "a2", "2020-05-01"), (2, 1, "c-old", "2019-01-01"), (3, 1, "d", "2020-01-01"), (1, 2, "b", "2020-01-01")],
+            [
+                (1, 1, "a2", "2020-05-01"),
+                (2, 1, "c-old", "2019-01-01"),
+                (3, 1, "d", "2020-01-01"),
+                (1, 2, "b", "2020-01-01"),
+            ],
         ),
         path,
         keys,

@@ -56,7 +56,8 @@ def _deliver(arrivals, name: str, part: int) -> None:
 
 
 def _stream(spark, arrivals, name, schema):
-    return streaming.read_table_stream(spark, str(arrivals / name), schema, file_glob="*.parquet", max_files_per_trigger=1)
+    folder = str(arrivals / name)
+    return streaming.read_table_stream(spark, folder, schema, file_glob="*.parquet", max_files_per_trigger=1)
 
 
 def _run_in_two_goes(spark, arrivals, start, names, folder):
@@ -83,7 +84,8 @@ def fresh(arrivals, tmp_path):
 
 def test_units_ingest(spark, arrivals, fresh):
     def start(folder):
-        return streaming.start_units_ingest(_stream(spark, arrivals, "units", UNITS_SCHEMA), f"{folder}/t", f"{folder}/c")
+        units = _stream(spark, arrivals, "units", UNITS_SCHEMA)
+        return streaming.start_units_ingest(units, f"{folder}/t", f"{folder}/c")
 
     _run_in_two_goes(spark, arrivals, start, ["units"], fresh)
     got = normalise(spark.read.parquet(f"{fresh}/t").collect())
@@ -119,7 +121,8 @@ def test_male_fatality_crashes_emitted_once(spark, arrivals, fresh):
 
 def test_two_wheeler_count(spark, arrivals, fresh):
     def start(folder):
-        return streaming.start_two_wheeler_count(_stream(spark, arrivals, "units", UNITS_SCHEMA), f"{folder}/t", f"{folder}/c")
+        units = _stream(spark, arrivals, "units", UNITS_SCHEMA)
+        return streaming.start_two_wheeler_count(units, f"{folder}/t", f"{folder}/c")
 
     _run_in_two_goes(spark, arrivals, start, ["units"], fresh)
     got = spark.read.parquet(f"{fresh}/t").collect()
@@ -129,7 +132,8 @@ def test_two_wheeler_count(spark, arrivals, fresh):
 
 def test_daily_casualties(spark, arrivals, fresh):
     def start(folder):
-        return streaming.start_daily_casualties(_stream(spark, arrivals, "units", UNITS_SCHEMA), f"{folder}/t", f"{folder}/c")
+        units = _stream(spark, arrivals, "units", UNITS_SCHEMA)
+        return streaming.start_daily_casualties(units, f"{folder}/t", f"{folder}/c")
 
     _run_in_two_goes(spark, arrivals, start, ["units"], fresh)
     got = normalise(spark.read.parquet(f"{fresh}/t").collect())
@@ -168,6 +172,7 @@ def empty_tables(odd_dir, tmp_path_factory):
 
 
 def test_streams_over_empty_tables(spark, empty_tables, tmp_path):
-    assert [r.n_units for r in jobs.stream_two_wheeler_count(spark, empty_tables, str(tmp_path / "a")).collect()] == [0]
+    counted = jobs.stream_two_wheeler_count(spark, empty_tables, str(tmp_path / "a")).collect()
+    assert [r.n_units for r in counted] == [0]
     assert jobs.stream_male_fatality_crashes(spark, empty_tables, str(tmp_path / "b")).count() == 0
     assert jobs.stream_offence_state_counts(spark, empty_tables, str(tmp_path / "c")).count() == 0
