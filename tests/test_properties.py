@@ -8,7 +8,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from crashlens.operators import product_counts, rank_rows
+from crashlens.operators import latest_versions, product_counts, rank_rows
 
 crash_ids = st.one_of(st.none(), st.integers(min_value=1, max_value=4))
 labels = st.one_of(st.none(), st.sampled_from(["A", "B", "NA", "a"]))
@@ -48,3 +48,24 @@ def test_rank_rows_match_sorting(spark, rows, last):
     ordered = sorted(rows, key=lambda r: (r[0] is None, -(r[0] or 0), r[1].encode("utf-8")))
     expected = [(k, i + 1) for i, (_, k) in enumerate(ordered)]
     assert got == (expected if last is None else expected[:last])
+
+
+@SETTINGS
+@given(
+    rows=st.lists(
+        st.tuples(st.integers(min_value=1, max_value=3), st.integers(min_value=1, max_value=3), st.integers(0, 5)),
+        max_size=30,
+    )
+)
+def test_latest_versions_keep_a_newest_row_per_key(spark, rows):
+    schema = "CRASH_ID long, UNIT_NBR int, v string, REPORTED_AT long"
+    df = spark.createDataFrame([(c, u, f"v{i}", t) for i, (c, u, t) in enumerate(rows)], schema)
+    latest = latest_versions(df, ["CRASH_ID", "UNIT_NBR"]).collect()
+    got = {(r.CRASH_ID, r.UNIT_NBR): (r.v, r.REPORTED_AT) for r in latest}
+    newest = {}
+    for c, u, t in rows:
+        newest[(c, u)] = max(newest.get((c, u), t), t)
+    assert set(got) == set(newest)
+    for key, (version, time) in got.items():
+        assert time == newest[key]
+        assert (key[0], key[1], time) in {(c, u, t) for i, (c, u, t) in enumerate(rows) if f"v{i}" == version}

@@ -5,7 +5,15 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from crashlens.sources import MissingColumnsError, load_crash_tables, read_result, read_table, write_result
+from crashlens.sources import (
+    MissingColumnsError,
+    load_crash_tables,
+    load_tables,
+    read_csv,
+    read_result,
+    read_table,
+    write_result,
+)
 from crashlens.sources.tables import missing_columns, read_tables
 from crashlens.sources.versioned import merge_latest_versions, read_latest_versions
 from hand_tables import TABLES
@@ -101,3 +109,15 @@ def test_latest_version_store_updates_in_place(spark, tmp_path):
     # Re-applying the same rows changes nothing.
     merge_latest_versions(spark, _versions(spark, [(1, 1, "a2", "2020-05-01")]), path, keys, buckets=4)
     assert read_latest_versions(spark, path).count() == 4
+
+
+def test_load_tables_reads_one_path_per_table(spark, tmp_path):
+    paths = {}
+    for name, file_name in (("units", "Units_use.csv"), ("endorsements", "Endorse_use.csv")):
+        (tmp_path / file_name).write_text(TABLES[name])
+        paths[name] = str(tmp_path / file_name)
+    tables = load_tables(spark, paths, fmt="csv")
+    assert tables.units.count() == 10
+    assert tables.endorsements.count() == 1
+    assert tables.persons is None
+    assert read_csv(spark, paths["units"]).count() == 11
