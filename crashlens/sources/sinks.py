@@ -56,6 +56,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder. Callers pass only folders that they made in the same run."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
 def run_dir(spark: SparkSession, job_name: str) -> str:
     """A fresh folder for one run of a job, under the shared checkpoint folder."""
     return f"{shared_dir(spark)}/crashlens/{job_name}/{uuid.uuid4().hex}"
