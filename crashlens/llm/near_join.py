@@ -263,3 +263,13 @@ def join_near_duplicates(docs: DataFrame, *, percent: int = 80) -> DataFrame:
         "n_shingles",
         F.when(component != _NO_ID, component).alias("component_id"),
     )
+
+
+def keep_one_of_each(docs: DataFrame, joined: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each component of :func:`join_near_duplicates`: the smallest doc_id's.
+
+    Documents without words link to nothing and all stay. Rows that repeat a
+    doc_id give one row.
+    """
+    stays = joined.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_stays"))
+    return docs.join(stays, docs["doc_id"].eqNullSafe(stays["_stays"]), "left_semi").dropDuplicates(["doc_id"])

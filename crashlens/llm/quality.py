@@ -13,12 +13,13 @@ its pull towards label 1. The table sent to the executors has a fixed size.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from crashlens.llm.bytehash import Words, slices, text_buffer
 from crashlens.llm.common import documents_of, labelled_sample
@@ -136,24 +137,33 @@ def train(
     return QualityModel((vectors @ (layer[:, 1] - layer[:, 0])).astype(np.float32), float(bias[1] - bias[0]))
 
 
+def scorer(model: QualityModel) -> Callable[[Column], Column]:
+    """A column function from a text to its chance, 0 to 1, of label 1."""
+    pull, bias = model.pull, model.bias
+
+    @F.arrow_udf("double")
+    def chance(text: pa.Array) -> pa.Array:
+        out = [np.zeros(0)]
+        for part in slices(pa.RecordBatch.from_arrays([text], ["text"])):
+            data, offsets = text_buffer(part.column(0))
+            word_buckets, first, run_buckets, span = subword_buckets(data, offsets)
+            total = _sums(pull[word_buckets], first[:-1], first[1:]) + _sums(pull[run_buckets], span[0], span[1])
+            entries = np.diff(first) + span[1] - span[0]
+            out.append(1 / (1 + np.exp(-np.clip(total / np.maximum(entries, 1) + bias, -500, 500))))
+        return pa.array(np.concatenate(out))
+
+    return chance
+
+
 def score(docs: DataFrame, model: QualityModel) -> DataFrame:
     """``doc_id`` and ``score`` of every document: the chance, 0 to 1, of label 1.
 
     Whole texts count. A null or empty text has no vectors and gets the chance
     that the layer's constant gives. One row comes back for every input row.
     """
-    spark = docs.sparkSession
-    sent = spark.sparkContext.broadcast(model)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pull, bias = sent.value.pull, sent.value.bias
-        for batch in batches:
-            for part in slices(batch):
-                data, offsets = text_buffer(part.column("text"))
-                word_buckets, first, run_buckets, span = subword_buckets(data, offsets)
-                total = _sums(pull[word_buckets], first[:-1], first[1:]) + _sums(pull[run_buckets], span[0], span[1])
-                entries = np.diff(first) + span[1] - span[0]
-                chance = 1 / (1 + np.exp(-np.clip(total / np.maximum(entries, 1) + bias, -500, 500)))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(chance)], ["doc_id", "score"])
-
-    return documents_of(docs).mapInArrow(run, "doc_id long, score double")
+    return documents_of(docs).select("doc_id", scorer(model)(F.col("text")).alias("score"))
+
+
+def keep_good(docs: DataFrame, model: QualityModel, threshold: float) -> DataFrame:
+    """The rows of ``docs`` whose text scores at least ``threshold``, with all their columns."""
+    return docs.where(scorer(model)(F.col("text")) >= threshold)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm import exact_dedup, line_dedup, mixing, quality, sharding, toxicity, warc
+from crashlens.llm import decontaminate, exact_dedup, line_dedup, mixing, near_join, quality, sharding, toxicity, warc
 from crashlens.llm.common import stored
 from crashlens.sources.sinks import run_dir
 
@@ -27,6 +27,21 @@ def _fold(folds: int):
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
 
+def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that hold benchmark items, with those items and the largest share found of one."""
+    leaks = decontaminate.find_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    return leaks.groupBy("doc_id").agg(
+        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+        F.max("coverage").alias("coverage"),
+        F.min("reworded").alias("reworded"),
+    )
+
+
+def join_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's number of shingles and the component of near duplicates that it is in."""
+    return near_join.join_near_duplicates(_table(spark, tables_dir, "documents"))
+
+
 def find_equal_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document, the document that stays for its text, and the size of its group."""
     return exact_dedup.find_equal_texts(_table(spark, tables_dir, "documents"))

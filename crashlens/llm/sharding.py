@@ -103,3 +103,8 @@ def shard_documents(docs: DataFrame, tree: Tree, grown: Tree | None = None) -> D
         .join(starts, ["shard", "block"])
         .select("doc_id", "size", "text_crc32", "shard", (F.col("start") + F.col("row") - 1).cast("long").alias("slot"), "grown_shard")
     )
+
+
+def with_shard(docs: DataFrame, tree: Tree) -> DataFrame:
+    """``docs`` with one more column, ``shard``; it replaces a column of that name."""
+    return docs.withColumn("shard", place(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))), tree).cast("int"))
