@@ -23,8 +23,8 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 #: An odd base, so that it has an inverse modulo 2**64.
-_BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 1 << 64)
 
 #: Bytes hashed at once; bounds the working memory of a task.
 SLICE_BYTES = 2_000_000
@@ -104,8 +104,8 @@ class Words:
 def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the bytes from each ``start`` to each ``end``, from one running sum over all bytes."""
     running = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(_BASE, len(data)), out=running[1:])
-    shifted = (running[end] - running[start]) * powers(_INVERSE, len(data) + 1)[start]
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(BASE, len(data)), out=running[1:])
+    shifted = (running[end] - running[start]) * powers(INVERSE, len(data) + 1)[start]
     return mix(shifted ^ ((end - start).astype(np.uint64) << np.uint64(40)))
 
 
@@ -118,7 +118,7 @@ def shingle_hashes(words: Words, size: int, lower: bool = True) -> tuple[np.ndar
     text = np.repeat(np.arange(len(words.count)), words.count)
     total = np.zeros(max(0, len(h) - size + 1), np.uint64)
     for i in range(size):
-        total = total * np.uint64(_BASE) + h[i : i + len(total)]
+        total = total * np.uint64(BASE) + h[i : i + len(total)]
     whole = text[: len(total)] == text[size - 1 :][: len(total)]
     out, owner = mix(total[whole]), text[: len(total)][whole]
     short = np.flatnonzero((words.count > 0) & (words.count < size))
@@ -126,7 +126,7 @@ def shingle_hashes(words: Words, size: int, lower: bool = True) -> tuple[np.ndar
         total = np.zeros(len(short), np.uint64)
         for i in range(size - 1):
             has = words.count[short] > i
-            total[has] = total[has] * np.uint64(_BASE) + h[words.first[short[has]] + i]
+            total[has] = total[has] * np.uint64(BASE) + h[words.first[short[has]] + i]
         out = np.concatenate([out, mix(total ^ words.count[short].astype(np.uint64))])
         owner = np.concatenate([owner, short])
         order = np.argsort(owner, kind="stable")

@@ -147,11 +147,8 @@ def _members_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sets, pa.binary())], ["doc_id", "members"])
 
 
-def _linked(rows: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+def _linked(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs (``src``, ``dst``) whose sets really are similar enough."""
-    pairs = stored(pairs, "pairs")
-    needed = pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct()
-    sets = stored(rows.join(needed, "doc_id").mapInArrow(_members_of, "doc_id long, members binary"), "sets")
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -224,8 +221,10 @@ def join_near_duplicates(docs: DataFrame, *, percent: int = 80) -> DataFrame:
         .groupBy(F.col("doc_id").alias("dst"))
         .agg(F.max(F.struct("n", (-F.col("centre")).alias("c"), "centre"))["centre"].alias("src"))
     )
-    links = _linked(rows, nearest.select("src", "dst"), percent)
-    nodes = members.select(F.col("doc_id").alias("node")).distinct()
+    nodes = stored(members.select(F.col("doc_id").alias("node")).distinct(), "candidates")
+    candidates = rows.join(nodes.withColumnRenamed("node", "doc_id"), "doc_id")
+    sets = stored(candidates.mapInArrow(_members_of, "doc_id long, members binary"), "sets")
+    links = _linked(sets, nearest.select("src", "dst"), percent)
     labels = connected_components(nodes, links)
     # Then, those that a signature brings together but no link has yet.
     placed = members.select("signature", "doc_id").join(labels.withColumnRenamed("node", "doc_id"), "doc_id")
@@ -254,7 +253,7 @@ def join_near_duplicates(docs: DataFrame, *, percent: int = 80) -> DataFrame:
         .select("signature", "m.*", "doc_id", "component", "n_shingles", "sketch")
     )
     close = tiled.groupBy("signature", "low", "high").applyInArrow(_close_pairs(similarity), "src long, dst long").distinct()
-    links = links.unionByName(_linked(rows, close, percent))
+    links = links.unionByName(_linked(sets, close, percent))
     labels = connected_components(nodes, links)
     out = ids.join(first, alike, "left").join(labels.withColumnRenamed("node", "first"), "first", "left")
     component = F.coalesce("component", "first", "doc_id")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm import decontaminate, exact_dedup, line_dedup, mixing, near_join, quality, sharding, toxicity, warc
+from crashlens.llm import decontaminate, exact_dedup, line_dedup, mixing, near_join, quality, sharding, span_dedup, toxicity, warc
 from crashlens.llm.common import stored
 from crashlens.sources.sinks import run_dir
 
@@ -27,6 +27,11 @@ def _fold(folds: int):
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
 
+def remove_repeated_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's bytes, those that earlier documents already have, and the digest of the rest."""
+    return span_dedup.remove_repeated_spans(_table(spark, tables_dir, "documents"), keep_text=False).drop("text")
+
+
 def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents that hold benchmark items, with those items and the largest share found of one."""
     leaks = decontaminate.find_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
