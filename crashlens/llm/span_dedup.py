@@ -47,7 +47,7 @@ SHARD_BYTES = 50_000
 END = 255
 
 _NO_ID = -(2**63)
-_LONG_LISTS = "block int, part int, keys array<long>"
+_KEYS = "block int, part int, keys array<int>"
 
 
 def anchored_strings(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -99,25 +99,33 @@ def _lists(block, part, *columns: tuple[np.ndarray, np.ndarray]) -> list[pa.Arra
     ]
 
 
+def _part_and_key(anchor: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The part that an anchor's hash falls in, and 31 more bits of it with the lowest bit free.
+
+    Parts grow in number with the corpus, so few anchors of a part share a key,
+    and those that do only bring more strings together than needed.
+    """
+    return ((anchor >> np.uint64(33)) % np.uint64(parts)).astype(np.int64), anchor.astype(np.uint32) & ~np.uint32(1)
+
+
 def _post_anchors(parts: int):
-    """Each anchor of a block once, in the part that its hash falls in; the lowest bit tells of several documents."""
+    """Each anchor of a block once, in its part; the key's lowest bit tells of several documents."""
 
     def run(table: pa.Table) -> pa.Table:
         anchors, docs = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
         for ids, _, _, (text, _, _, anchor) in _strings_of(table):
             anchors.append(anchor)
             docs.append(ids[text])
-        anchors, docs = np.concatenate(anchors) & ~np.uint64(1), np.concatenate(docs)
-        order = np.argsort(anchors, kind="stable")
-        anchors, docs = anchors[order], docs[order]
-        first = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1])) if len(anchors) else np.zeros(0, np.int64)
+        part, keys = _part_and_key(np.concatenate(anchors), parts)
+        joint = (part << 32) | keys
+        order = np.argsort(joint, kind="stable")
+        joint, docs = joint[order], np.concatenate(docs)[order]
+        first = np.flatnonzero(np.append(True, joint[1:] != joint[:-1])) if len(joint) else np.zeros(0, np.int64)
         several = np.minimum.reduceat(docs, first) != np.maximum.reduceat(docs, first) if len(first) else np.zeros(0, bool)
-        keys = anchors[first] | several.astype(np.uint64)
-        part = ((keys >> np.uint64(33)) % np.uint64(parts)).astype(np.int64)
-        order = np.argsort(part, kind="stable")
-        used, begins = np.unique(part[order], return_index=True)
+        keys = joint[first].astype(np.uint32) | several.astype(np.uint32)
+        used, begins = np.unique(joint[first] >> 32, return_index=True)
         block = table["block"][0].as_py()
-        arrays = _lists([block] * len(used), used, (keys[order].view(np.int64), np.append(begins, len(keys))))
+        arrays = _lists([block] * len(used), used, (keys.view(np.int32), np.append(begins, len(keys))))
         return pa.Table.from_arrays(arrays, ["block", "part", "keys"])
 
     return run
@@ -134,20 +142,20 @@ def _flat(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
 def _shared_anchors(table: pa.Table) -> pa.Table:
     """For each block, its anchors that occur in more than one document anywhere."""
     keys, row = _flat(table["keys"])
-    keys = keys.view(np.uint64)
-    bare = keys & ~np.uint64(1)
+    keys = keys.view(np.uint32)
+    bare = keys & ~np.uint32(1)
     order = np.argsort(bare, kind="stable")
     first = np.flatnonzero(np.append(True, bare[order][1:] != bare[order][:-1])) if len(keys) else np.zeros(0, np.int64)
     counts = np.diff(np.append(first, len(keys)))
-    flagged = np.bitwise_or.reduceat(keys[order], first) & np.uint64(1) if len(first) else np.zeros(0, np.uint64)
+    flagged = np.bitwise_or.reduceat(keys[order], first) & np.uint32(1) if len(first) else np.zeros(0, np.uint32)
     shared = np.zeros(len(keys), bool)
     shared[order] = np.repeat((counts > 1) | (flagged > 0), counts)
     bounds = np.append(0, np.cumsum(np.bincount(row[shared], minlength=len(table))))
-    arrays = _lists(table["block"].to_numpy(), table["part"].to_numpy(), (bare[shared].view(np.int64), bounds))
+    arrays = _lists(table["block"].to_numpy(), table["part"].to_numpy(), (bare[shared].view(np.int32), bounds))
     return pa.Table.from_arrays(arrays, ["block", "part", "keys"])
 
 
-_STRINGS = "block int, part int, anchors array<long>, hashes array<long>, low array<long>, high array<long>, lengths array<int>, text binary"
+_STRINGS = "block int, part int, anchors array<int>, hashes array<long>, low array<long>, high array<long>, lengths array<int>, text binary"
 
 
 def _send_strings(parts: int):
@@ -157,14 +165,17 @@ def _send_strings(parts: int):
         empty = pa.Table.from_arrays([pa.array([], f.type) for f in _strings_type()], names=[f.name for f in _strings_type()])
         if not len(table) or not len(answers):
             return empty
-        shared = np.sort(_flat(answers["keys"])[0].view(np.uint64))
+        keys, row = _flat(answers["keys"])
+        shared = np.sort((answers["part"].to_numpy().astype(np.int64)[row] << 32) | keys.view(np.uint32))
         if not len(shared):
             return empty
         found = []
         for ids, data, _, (text, first, last, anchor) in _strings_of(table):
-            at = np.minimum(np.searchsorted(shared, anchor & ~np.uint64(1)), len(shared) - 1)
-            keep = np.flatnonzero(shared[at] == anchor & ~np.uint64(1))
-            text, first, end, anchor = text[keep], first[keep], last[keep] + SPAN, anchor[keep]
+            part, key = _part_and_key(anchor, parts)
+            joint = (part << 32) | key
+            at = np.minimum(np.searchsorted(shared, joint), len(shared) - 1)
+            keep = np.flatnonzero(shared[at] == joint)
+            text, first, end, joint = text[keep], first[keep], last[keep] + SPAN, joint[keep]
             hashes = span_hashes(data, first, end)
             docs = ids[text]
             order = np.lexsort((docs, hashes))
@@ -173,11 +184,11 @@ def _send_strings(parts: int):
             pick = order[new]
             lengths = (end - first)[pick]
             place = np.repeat(first[pick] - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
-            found.append((anchor[pick] & ~np.uint64(1), hashes[pick], docs[pick], high, lengths, data[place]))
-        anchor, hashes, low, high, lengths, data = (np.concatenate(x) for x in zip(*found, strict=True))
+            found.append((joint[pick], hashes[pick], docs[pick], high, lengths, data[place]))
+        joint, hashes, low, high, lengths, data = (np.concatenate(x) for x in zip(*found, strict=True))
         # Strings of several slices meet again here.
         starts = np.cumsum(lengths) - lengths
-        part = ((anchor >> np.uint64(33)) % np.uint64(parts)).astype(np.int64)
+        part = joint >> 32
         order = np.lexsort((hashes, part))
         new = np.flatnonzero(np.append(True, hashes[order][1:] != hashes[order][:-1]))
         low, high, pick = np.minimum.reduceat(low[order], new), np.maximum.reduceat(high[order], new), order[new]
@@ -189,7 +200,7 @@ def _send_strings(parts: int):
         arrays = _lists(
             [table["block"][0].as_py()] * len(used),
             used,
-            (anchor[pick].view(np.int64), bounds),
+            (joint[pick].astype(np.uint32).view(np.int32), bounds),
             (hashes[pick].view(np.int64), bounds),
             (low, bounds),
             (high, bounds),
@@ -204,7 +215,7 @@ def _send_strings(parts: int):
 def _strings_type() -> pa.Schema:
     longs = pa.list_(pa.int64())
     return pa.schema(
-        [("block", pa.int32()), ("part", pa.int32()), ("anchors", longs), ("hashes", longs), ("low", longs), ("high", longs)]
+        [("block", pa.int32()), ("part", pa.int32()), ("anchors", pa.list_(pa.int32())), ("hashes", longs), ("low", longs), ("high", longs)]
         + [("lengths", pa.list_(pa.int32())), ("text", pa.binary())]
     )
 
@@ -238,21 +249,22 @@ def merge_shards(shards: list[Shard]) -> tuple[np.ndarray, np.ndarray]:
     Returns each merged place's suffix, numbered through all shards, and whether
     its prefix differs from that of the place before it.
     """
+    starts = np.cumsum([0] + [len(s.order) for s in shards[:-1]])
     before = np.concatenate([s.before for s in shards])
-    source = np.repeat(np.arange(len(shards), dtype=np.uint8), [len(s.before) for s in shards])
-    differs = np.zeros(len(source), bool)
+    # Suffixes of one shard keep their order, so within it a deal is always the same step.
+    step = np.empty(len(before), np.int32)
+    for shard, start in zip(shards, starts, strict=True):
+        step[start + np.argsort(shard.before, kind="stable")] = np.arange(start, start + len(shard.before))
+    differs = np.zeros(len(before), bool)
     differs[:1] = True
-    rank = np.arange(len(source))
+    rank = np.arange(len(before), dtype=np.int32)
     for _ in range(SPAN // 2):
-        # Suffixes of one shard keep their order, so the n-th place of a shard holds its n-th suffix.
         read = before[rank]
         dealt = np.argsort(read, kind="stable")
         interval = np.cumsum(differs, dtype=np.int32)[dealt]
         read = read[dealt]
         differs[1:] = (read[1:] != read[:-1]) | (interval[1:] != interval[:-1])
-        source = source[dealt]
-        rank[np.argsort(source, kind="stable")] = np.arange(len(source))
-    starts = np.cumsum([0] + [len(s.order) for s in shards[:-1]])
+        rank = step[rank[dealt]]
     suffix = np.concatenate([s.order + start for s, start in zip(shards, starts, strict=True)])
     return suffix[rank], differs
 
@@ -408,8 +420,8 @@ def remove_repeated_spans(docs: DataFrame, *, keep_text: bool = True) -> DataFra
     blocks = total // BLOCK_BYTES + 1
     blocked = rows.select(F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(blocks)).cast("int").alias("block"), "doc_id", "text")
     texts = blocked.groupBy("block")
-    anchors = texts.applyInArrow(_post_anchors(blocks), _LONG_LISTS)
-    shared = anchors.groupBy("part").applyInArrow(_shared_anchors, _LONG_LISTS)
+    anchors = texts.applyInArrow(_post_anchors(blocks), _KEYS)
+    shared = anchors.groupBy("part").applyInArrow(_shared_anchors, _KEYS)
     strings = texts.cogroup(shared.groupBy("block")).applyInArrow(_send_strings(blocks), _STRINGS)
     holders = strings.groupBy("part").applyInArrow(_find_holders, _RUNS)
     left = texts.cogroup(holders.groupBy("block")).applyInArrow(_remove(keep_text), _RESULT)
