@@ -139,11 +139,22 @@ def _describe(similarity: float):
 _DESCRIBED = "doc_id long, n_shingles long, key1 long, key2 long, signatures array<long>, sketch binary"
 
 
+def pack(members: np.ndarray) -> bytes:
+    """Five bytes a member: ample to tell those of two sets apart, and cheaper to move than eight."""
+    return members.astype(np.uint32).tobytes() + (members >> np.uint64(32)).astype(np.uint8).tobytes()
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    size = len(packed) // 5
+    high = np.frombuffer(packed, np.uint8, offset=4 * size).astype(np.uint64)
+    return (high << np.uint64(32)) | np.frombuffer(packed, np.uint32, size)
+
+
 def _members_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch):
             members, first = shingle_sets(part.column("text"))
-            sets = [members[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
+            sets = [pack(members[a:b]) for a, b in zip(first[:-1], first[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sets, pa.binary())], ["doc_id", "members"])
 
 
@@ -154,8 +165,7 @@ def _linked(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             keep = []
             for a, b in zip(batch.column("a"), batch.column("b"), strict=True):
-                a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-                both = np.sort(np.concatenate([a, b]))
+                both = np.sort(np.concatenate([unpack(a.as_py()), unpack(b.as_py())]))
                 common = np.count_nonzero(both[1:] == both[:-1])
                 keep.append(100 * common >= percent * (len(both) - common))
             yield batch.select(["src", "dst"]).filter(pa.array(keep, pa.bool_()))
