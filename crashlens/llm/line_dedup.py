@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.llm.common import SPACES, documents_of, lower_ascii
+from crashlens.llm.common import SPACES, documents_of, lower_ascii, stored
 
 
 def drop_repeated_lines(docs: DataFrame, *, min_documents: int = 2, min_chars: int = 10) -> DataFrame:
@@ -41,14 +41,16 @@ def drop_repeated_lines(docs: DataFrame, *, min_documents: int = 2, min_chars: i
             F.xxhash64(F.lit(min_chars), "key").alias("h2"),
         )
     )
-    repeated = (
+    # Stored, so that the join below shuffles both of its sides and can split a very frequent line.
+    repeated = stored(
         keyed.where("long")
         .groupBy("h1", "h2", "doc")
         .agg(F.lit(1).alias("one"))
         .groupBy("h1", "h2")
         .agg(F.count("one").alias("documents"), F.min("doc").alias("first_doc"))
         .where(F.col("documents") >= min_documents)
-        .select("h1", "h2", "first_doc")
+        .select("h1", "h2", "first_doc"),
+        "repeated-lines",
     )
     dropped = (
         keyed.where("long")
