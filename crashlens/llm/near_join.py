@@ -229,7 +229,7 @@ def join_near_duplicates(docs: DataFrame, *, percent: int = 80) -> DataFrame:
         .groupBy("doc_id", "centre")
         .agg(F.count("*").alias("n"))
         .groupBy(F.col("doc_id").alias("dst"))
-        .agg(F.max(F.struct("n", (-F.col("centre")).alias("c"), "centre"))["centre"].alias("src"))
+        .agg(F.max(F.struct("n", F.bitwise_not("centre").alias("c"), "centre"))["centre"].alias("src"))
     )
     nodes = stored(members.select(F.col("doc_id").alias("node")).distinct(), "candidates")
     candidates = rows.join(nodes.withColumnRenamed("node", "doc_id"), "doc_id")
