@@ -27,7 +27,7 @@ LICENSED_DRIVER_TYPES = ("DRIVER LICENSE", "COMMERCIAL DRIVER LIC.")
 
 # A decimal number: optional sign, digits with an optional fraction, or a
 # bare fraction. Outer spaces are trimmed before the test.
-_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -61,14 +61,15 @@ def to_number(c: Column | str) -> Column:
     """The numeric value of a count held as text, or NULL when it is missing.
 
     A value is missing when it is NULL, empty, a placeholder such as ``NA``,
-    or anything else that is not a decimal number.
+    or anything else that is not a decimal number. Values are decimals, so a
+    sum does not depend on the order or partition in which rows are added.
     """
     trimmed = F.trim(_col(c))
-    return F.when(trimmed.rlike(_DECIMAL_PATTERN), trimmed.cast("double"))
+    return F.when(trimmed.rlike(_DECIMAL_PATTERN), trimmed.try_cast("decimal(28,10)"))
 
 
 def casualties(injuries: Column | str = "TOT_INJRY_CNT", deaths: Column | str = "DEATH_CNT") -> Column:
-    """Injuries plus deaths as a double; NULL when either count is missing."""
+    """Injuries plus deaths as a decimal; NULL when either count is missing."""
     return add_text(injuries, deaths)
 
 
@@ -115,10 +116,10 @@ def non_numeric(c: Column | str) -> Column:
 
 
 def add_text(a: Column | str, b: Column | str) -> Column:
-    """Two counts held as text added as doubles; NULL when either is missing."""
+    """Two counts held as text added as decimals; NULL when either is missing."""
     return to_number(a) + to_number(b)
 
 
 def to_integer(c: Column | str) -> Column:
-    """A double truncated toward zero to a long (NULL stays NULL)."""
+    """A number truncated toward zero to a long (NULL stays NULL)."""
     return _col(c).cast("long")

@@ -18,8 +18,8 @@ from crashlens.plans import approx, profiles, quality, timing, vehicles, version
 from crashlens.plans.pipeline import ANALYSES, ANALYSIS_TABLES
 from crashlens.plans.pipeline import run_crash_analyses as _run_crash_analyses
 from crashlens.sources.schemas import SCHEMAS
-from crashlens.sources.sinks import path_exists, read_result, run_dir, write_result
-from crashlens.sources.tables import CRASH_TABLES, check_required_columns, distinct_rows, load_report, read_tables
+from crashlens.sources.sinks import is_folder, path_exists, read_result, run_dir, write_result
+from crashlens.sources.tables import CRASH_TABLES, check_required_columns, distinct_rows, read_tables
 from crashlens.sources.versioned import merge_latest_versions, read_latest_versions
 
 
@@ -46,9 +46,23 @@ def _stored(spark: SparkSession, df: DataFrame, output: str | None, fmt: str) ->
 # --------------------------------------------------------------------------
 
 
-def load_crash_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows read and rows kept after removing exact repeats, per crash table."""
-    return load_report(_raw(spark, tables_dir, *CRASH_TABLES))
+def load_crash_tables(
+    spark: SparkSession, tables_dir: str, output: str | None = None, fmt: str = "parquet"
+) -> DataFrame:
+    """Rows read and rows kept after removing exact repeats, per crash table.
+
+    The de-duplicated tables are stored as ``<table>.parquet`` in the folder
+    ``output``, by default a fresh one in the shared folder. Every other job
+    takes that folder as its ``tables_dir``. ``fmt`` is the format of the input.
+    """
+    raw = read_tables(spark, tables_dir, CRASH_TABLES, fmt)
+    check_required_columns(raw)
+    output = output or run_dir(spark, "crash-tables")
+    counts = []
+    for name, table in raw.items():
+        write_result(distinct_rows(table), f"{output}/{name}.parquet", mode="overwrite")
+        counts.append((name, table.count(), read_result(spark, f"{output}/{name}.parquet").count()))
+    return spark.createDataFrame(counts, "table_name string, rows_read long, rows_kept long")
 
 
 def validate_required_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -410,11 +424,11 @@ def malformed_casualty_counts(
 ) -> DataFrame:
     """Quarantine: distinct unit rows with a missing or non-numeric count.
 
-    With ``output`` the rows are also written to that folder; the source table
-    is never changed.
+    The rows are stored in the folder ``output``, by default a fresh one in the
+    shared folder; the source table is never changed.
     """
     (units,) = _distinct(spark, tables_dir, "units")
-    return _stored(spark, quality.malformed_casualty_counts(units), output, fmt)
+    return _stored(spark, quality.malformed_casualty_counts(units), output or run_dir(spark, "malformed-counts"), fmt)
 
 
 def persons_without_units(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -443,23 +457,21 @@ def placeholder_value_profile(spark: SparkSession, tables_dir: str) -> DataFrame
 def latest_unit_versions(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     """The latest reported version of each unit.
 
-    With ``table`` the versions are merged into the keyed table stored there
-    (created on first use) and the stored table is returned.
+    The versions are merged into the keyed table stored at ``table``, by
+    default a fresh one in the shared folder, and that table is returned.
     """
     units = _raw(spark, tables_dir, "units")["units"]
-    if table is None:
-        return versions.latest_unit_versions(units)
+    table = table or run_dir(spark, "latest-units")
     merge_latest_versions(spark, units, table, versions.UNIT_KEY)
-    return read_latest_versions(spark, table).select(*units.columns)
+    return read_latest_versions(spark, table, versions.UNIT_KEY, units.schema)
 
 
 def latest_person_versions(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
-    """The latest reported version of each person; with ``table``, merged into it."""
+    """The latest reported version of each person, merged into ``table`` as for units."""
     persons = _raw(spark, tables_dir, "persons")["persons"]
-    if table is None:
-        return versions.latest_person_versions(persons)
+    table = table or run_dir(spark, "latest-persons")
     merge_latest_versions(spark, persons.where(F.col("CRASH_ID").isNotNull()), table, versions.PERSON_KEY)
-    return read_latest_versions(spark, table).select(*persons.columns)
+    return read_latest_versions(spark, table, versions.PERSON_KEY, persons.schema)
 
 
 def amended_unit_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -518,6 +530,12 @@ def approx_median_age_by_severity(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def _stream(spark: SparkSession, tables_dir: str, name: str):
+    """The table as a stream: of its part files if it is a folder, or of the one file that it is."""
+    path = f"{tables_dir}/{name}.parquet"
+    if not path_exists(spark, path):
+        raise FileNotFoundError(f"no table at {path}")
+    if is_folder(spark, path):
+        return streaming.read_table_stream(spark, path, SCHEMAS[name])
     return streaming.read_table_stream(spark, tables_dir, SCHEMAS[name], file_glob=f"{name}.parquet")
 
 
@@ -551,7 +569,7 @@ def stream_latest_unit_versions(spark: SparkSession, tables_dir: str, run_folder
     _finish(
         streaming.start_latest_unit_versions(_stream(spark, tables_dir, "units"), f"{root}/table", f"{root}/checkpoint")
     )
-    return read_latest_versions(spark, f"{root}/table").select(*SCHEMAS["units"].names)
+    return read_latest_versions(spark, f"{root}/table", versions.UNIT_KEY, SCHEMAS["units"])
 
 
 def stream_male_fatality_crashes(spark: SparkSession, tables_dir: str, run_folder: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crashlens.plans import analyses as A
-from crashlens.sources.sinks import shared_dir, write_result
+from crashlens.sources.sinks import delete_path, run_dir, write_result
 from crashlens.sources.tables import REQUIRED_COLUMNS, CrashTables, check_required_columns, distinct_rows
 
 # The tables the eight analyses read.
@@ -39,21 +39,22 @@ ANALYSES = (
 )
 
 
-def prepare_tables(raw: Mapping[str, DataFrame]) -> CrashTables:
-    """De-duplicate each table once, keep the columns the analyses read, and checkpoint it.
+def prepare_tables(raw: Mapping[str, DataFrame], folder: str) -> CrashTables:
+    """De-duplicate each table once, keep the columns the analyses read, and store it in ``folder``.
 
     Rows are compared on every column before the projection, so rows that
-    differ only in unread columns still count separately. The checkpoint in
-    the shared folder lets all eight analyses reuse one de-duplication and
-    survives the loss of executors. The tables are prepared concurrently.
+    differ only in unread columns still count separately. All eight analyses
+    reuse one de-duplication, each reads only its own columns, and the stored
+    tables survive the loss of executors. The tables are prepared concurrently.
     """
     check_required_columns(raw)
     spark = next(iter(raw.values())).sparkSession
-    shared_dir(spark)
     names = [name for name in ANALYSIS_TABLES if name in raw]
 
     def prepare(name: str) -> DataFrame:
-        return distinct_rows(raw[name]).select(*REQUIRED_COLUMNS[name]).checkpoint(eager=True)
+        prepared = distinct_rows(raw[name]).select(*REQUIRED_COLUMNS[name])
+        prepared.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(prepared.schema).parquet(f"{folder}/{name}")
 
     with ThreadPoolExecutor(max_workers=len(names)) as pool:
         prepared = dict(zip(names, pool.map(prepare, names)))
@@ -79,7 +80,8 @@ def run_crash_analyses(
     missing = [a.label for a in ANALYSES if a.label not in outputs]
     if missing:
         raise ValueError(f"no output folder for {', '.join(missing)}")
-    tables = prepare_tables(raw)
+    folder = run_dir(spark, "prepared-tables")
+    tables = prepare_tables(raw, folder)
 
     def store(analysis: Analysis) -> tuple[str, int]:
         observed = Observation(analysis.name)
@@ -89,6 +91,7 @@ def run_crash_analyses(
 
     with ThreadPoolExecutor(max_workers=len(ANALYSES)) as pool:
         written = list(pool.map(store, ANALYSES))
+    delete_path(spark, folder)
     schema = T.StructType(
         [T.StructField("analysis", T.StringType(), False), T.StructField("rows_written", T.LongType(), False)]
     )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crashlens.functions import has_outer_space, is_unknown_marker, to_number
+from crashlens.functions import has_outer_space, is_unknown_marker, non_numeric
 from crashlens.sources.tables import CRASH_TABLES, missing_columns_frame
 
 
@@ -32,8 +32,8 @@ def malformed_casualty_counts(units: DataFrame) -> DataFrame:
     ``problem`` names the bad column, or ``both``. Padded digits and decimals
     such as ``' 1'``, ``'0 '`` and ``'1.0'`` are numbers.
     """
-    bad_injuries = to_number("TOT_INJRY_CNT").isNull()
-    bad_deaths = to_number("DEATH_CNT").isNull()
+    bad_injuries = non_numeric("TOT_INJRY_CNT")
+    bad_deaths = non_numeric("DEATH_CNT")
     problem = (
         F.when(bad_injuries & bad_deaths, F.lit("both"))
         .when(bad_injuries, F.lit("TOT_INJRY_CNT"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from crashlens.functions import utc_day
 from crashlens.plans.approx import QUANTILE_ACCURACY
+from crashlens.sources.sinks import stored
 
 _SECONDS_PER_HOUR = 3_600
 _SECONDS_PER_DAY = 86_400
@@ -79,7 +80,8 @@ def report_delay_profile(units: DataFrame, persons: DataFrame, charges: DataFram
     crash times are one row per crash, so each join meets at most one row per
     row of the table.
     """
-    times = crash_times(units)
+    # Stored, so that the joins shuffle both of their sides and can split a crash with very many rows.
+    times = stored(crash_times(units), "crash-times")
     parts = []
     for name, table in (("units", units), ("persons", persons), ("charges", charges)):
         delays = table.select("CRASH_ID", "REPORTED_AT").join(times, "CRASH_ID").select(

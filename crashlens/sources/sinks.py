@@ -56,6 +56,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, asked of the file system that holds it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(hadoop_path) and files.getFileStatus(hadoop_path).isDirectory()
+
+
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder; none when it does not exist."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in files.listStatus(hadoop_path)] if files.exists(hadoop_path) else []
+
+
 def delete_path(spark: SparkSession, path: str) -> None:
     """Delete a scratch folder. Callers pass only folders that they made in the same run."""
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
@@ -65,3 +79,14 @@ def delete_path(spark: SparkSession, path: str) -> None:
 def run_dir(spark: SparkSession, job_name: str) -> str:
     """A fresh folder for one run of a job, under the shared checkpoint folder."""
     return f"{shared_dir(spark)}/crashlens/{job_name}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder in the shared scratch space and read it back.
+
+    This cuts the lineage: a lost executor costs only the tasks that read the
+    stored table, and later steps do not compute ``df`` again.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

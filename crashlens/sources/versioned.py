@@ -1,12 +1,16 @@
-"""A stored table holding the latest version of each key, updated in place.
-
-The table is a Parquet folder partitioned by a hash bucket of the key. A
-merge reads only the buckets its new rows touch (dynamic partition pruning
-on the bucket column), keeps the latest version per key among the stored and
-new rows, and replaces just those buckets with Spark's dynamic partition
-overwrite. Keys are never duplicated, an older version arriving later never
-replaces a newer one, and re-applying the same rows changes nothing, so a
-merge can be retried after a failure.
+"""A stored table that answers with the latest version of each key.
+
+A merge reduces its new rows to the latest version of each key and appends
+them as one more part, so its cost follows the new rows and not the table.
+Reading resolves versions across parts. Every ``compact_every`` parts a merge
+also writes all resolved rows as a full part, and reads start from the last
+full one.
+
+Parts are never changed. A part counts only once Spark has marked it complete,
+so a merge that stops midway leaves the table as it was and can be repeated.
+Merging the same rows again changes nothing, and an older version that arrives
+later never replaces a newer one. One merge runs at a time. Parts before the
+last full one are no longer read and may be deleted.
 """
 
 from __future__ import annotations
@@ -14,23 +18,26 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crashlens.operators.versions import latest_versions
-from crashlens.sources.sinks import path_exists, shared_dir
+from crashlens.sources.sinks import list_folder, path_exists
 
-BUCKET_COLUMN = "_key_bucket"
+COMPACT_EVERY = 16
 
-# Number of key buckets; fixed for the life of a table.
-DEFAULT_BUCKETS = 64
+_FULL = "-full"
 
 
-def key_bucket(keys: Sequence[str], buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+def _parts(spark: SparkSession, path: str) -> list[str]:
+    """Names of all parts in order, complete or not."""
+    return sorted(name for name in list_folder(spark, path) if name.startswith("part-"))
 
 
-def _read_stored(spark: SparkSession, path: str) -> DataFrame | None:
-    return spark.read.parquet(path) if path_exists(spark, path) else None
+def _current(spark: SparkSession, path: str) -> list[str]:
+    """The complete parts that make up the table: the last full one and all after it."""
+    complete = [name for name in _parts(spark, path) if path_exists(spark, f"{path}/{name}/_SUCCESS")]
+    full = [i for i, name in enumerate(complete) if name.endswith(_FULL)]
+    return complete[full[-1] :] if full else complete
 
 
 def merge_latest_versions(
@@ -39,33 +46,25 @@ def merge_latest_versions(
     path: str,
     keys: Sequence[str],
     version_col: str = "REPORTED_AT",
-    buckets: int = DEFAULT_BUCKETS,
+    compact_every: int = COMPACT_EVERY,
 ) -> None:
     """Merge ``updates`` into the latest-version table at ``path``."""
-    columns = updates.columns
-    incoming = updates.withColumn(BUCKET_COLUMN, key_bucket(keys, buckets))
-    stored = _read_stored(spark, path)
-    if stored is not None:
-        touched = incoming.select(BUCKET_COLUMN).distinct()
-        # At most `buckets` rows, so the broadcast is bounded.
-        current = stored.join(F.broadcast(touched), BUCKET_COLUMN, "left_semi").select(*columns, BUCKET_COLUMN)
-        candidates = current.unionByName(incoming)
-    else:
-        candidates = incoming
-    shared_dir(spark)
-    # Materialise the merge before the buckets it was read from are replaced.
-    merged = latest_versions(candidates, keys, version_col).checkpoint(eager=True)
-    # Each task writes its own files into every bucket it holds; sorting by
-    # bucket keeps one file open per task at a time.
-    (
-        merged.sortWithinPartitions(BUCKET_COLUMN)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET_COLUMN)
-        .parquet(path)
-    )
-
-
-def read_latest_versions(spark: SparkSession, path: str) -> DataFrame:
-    """The stored latest-version table, without its bucket column."""
-    return spark.read.parquet(path).drop(BUCKET_COLUMN)
+
+    def next_part(suffix: str = "") -> str:
+        last = _parts(spark, path)[-1:] or ["part-0000000000"]
+        return f"{path}/part-{int(last[0].split('-')[1]) + 1:010d}{suffix}"
+
+    latest_versions(updates, keys, version_col).write.parquet(next_part())
+    if len(_current(spark, path)) > compact_every:
+        whole = read_latest_versions(spark, path, keys, updates.schema, version_col)
+        whole.write.parquet(next_part(_FULL))
+
+
+def read_latest_versions(
+    spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType, version_col: str = "REPORTED_AT"
+) -> DataFrame:
+    """The latest version of each key; no rows when nothing has been merged yet."""
+    parts = [f"{path}/{name}" for name in _current(spark, path)]
+    if not parts:
+        return spark.createDataFrame([], schema)
+    return latest_versions(spark.read.schema(schema).parquet(*parts), keys, version_col)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from crashlens.functions import casualties, is_number, utc_day
+from crashlens.functions import casualties, non_numeric, utc_day
 from crashlens.operators.ranking import rank_rows
 from crashlens.plans.analyses import killed_male_persons
 from crashlens.plans.versions import UNIT_KEY
@@ -97,12 +97,7 @@ def start_latest_unit_versions(
     spark = units.sparkSession
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        # The merge reads the batch twice (touched buckets and candidate rows); read it once.
-        batch.persist()
-        try:
-            merge_latest_versions(spark, batch, table_dir, UNIT_KEY)
-        finally:
-            batch.unpersist()
+        merge_latest_versions(spark, batch, table_dir, UNIT_KEY)
 
     return _start(units.writeStream.foreachBatch(merge), checkpoint_dir, trigger)
 
@@ -201,9 +196,8 @@ def start_offence_state_counts(
     """
     use_rocksdb_state(units.sparkSession)
     spark = units.sparkSession
-    non_numeric = F.col("VEH_LIC_STATE_ID").isNull() | ~is_number("VEH_LIC_STATE_ID")
     unit_side = (
-        units.where(non_numeric & F.col("CRASH_ID").isNotNull())
+        units.where(non_numeric("VEH_LIC_STATE_ID") & F.col("CRASH_ID").isNotNull())
         .dropDuplicates()
         .select("CRASH_ID", "VEH_LIC_STATE_ID", F.lit("unit").alias("side"))
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from crashlens import jobs
 from crashlens.plans import analyses as A
 from crashlens.plans.pipeline import ANALYSES, run_crash_analyses
 from crashlens.sources import MissingColumnsError, load_crash_tables, load_report, read_result, read_tables
@@ -126,3 +127,11 @@ def test_pipeline_stops_before_any_analysis_when_a_column_is_missing(spark, tmp_
     with pytest.raises(MissingColumnsError, match="persons.DRVR_ZIP"):
         run_crash_analyses(spark, raw, outputs)
     assert not (tmp_path / "out").exists()
+
+
+def test_jobs_run_on_tables_loaded_from_csv(spark, csv_dir, tmp_path):
+    report = jobs.load_crash_tables(spark, csv_dir, output=str(tmp_path), fmt="csv").collect()
+    assert [tuple(r) for r in report] == [tuple(r) for r in load_report(read_tables(spark, csv_dir, fmt="csv")).collect()]
+    written = jobs.run_crash_analyses(spark, str(tmp_path), output_dir=str(tmp_path / "results")).collect()
+    assert [r.analysis for r in written] == [f"A{i}" for i in range(1, 9)]
+    assert spark.read.parquet(str(tmp_path / "results" / "A1")).count() == written[0].rows_written

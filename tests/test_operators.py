@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from crashlens.functions import (
@@ -238,3 +239,21 @@ def test_add_text_and_to_integer(spark):
     summed = df.select(add_text("a", "b").alias("s"), to_integer(add_text("a", "b")).alias("i"))
     got = [(r.s, r.i) for r in summed.collect()]
     assert got == [(9.0, 9), (None, None), (1.9, 1)]
+
+
+@pytest.mark.parametrize("partitions", [1, 4, 10])
+def test_casualty_sums_do_not_depend_on_partitions(spark, partitions):
+    rows = spark.createDataFrame([("M", "0.1", "0")] * 10, "make string, TOT_INJRY_CNT string, DEATH_CNT string")
+    total = rows.repartition(partitions).agg(F.sum(casualties()).cast("long")).first()[0]
+    assert total == 1
+
+
+def test_components_of_a_long_shuffled_chain(spark):
+    ids = list(range(400))
+    random.Random(1).shuffle(ids)
+    nodes = spark.createDataFrame([(i,) for i in [*ids, 900]], "node long")
+    edges = spark.createDataFrame(list(zip(ids[:-1], ids[1:])), "src long, dst long")
+    got = connected_components(nodes, edges)
+    assert {(r.component, r["count"]) for r in got.groupBy("component").count().collect()} == {(0, 400), (900, 1)}
+    # The last round's folder is named for it: rounds grow with the logarithm of the length.
+    assert int(got.inputFiles()[0].split("/round-")[1].split("/")[0]) <= 12

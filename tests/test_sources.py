@@ -86,7 +86,6 @@ def test_latest_version_store_updates_in_place(spark, tmp_path):
         _versions(spark, [(1, 1, "a", "2020-01-01"), (1, 2, "b", "2020-01-01"), (2, 1, "c", "2020-02-01")]),
         path,
         keys,
-        buckets=4,
     )
     # A newer version, an older one arriving late, a new key and a repeat.
     merge_latest_versions(
@@ -102,13 +101,36 @@ def test_latest_version_store_updates_in_place(spark, tmp_path):
         ),
         path,
         keys,
-        buckets=4,
     )
-    got = sorted((r.CRASH_ID, r.UNIT_NBR, r.v) for r in read_latest_versions(spark, path).collect())
+    schema = _versions(spark, [(1, 1, "a", "2020-01-01")]).schema
+    got = sorted((r.CRASH_ID, r.UNIT_NBR, r.v) for r in read_latest_versions(spark, path, keys, schema).collect())
     assert got == [(1, 1, "a2"), (1, 2, "b"), (2, 1, "c"), (3, 1, "d")]
     # Re-applying the same rows changes nothing.
-    merge_latest_versions(spark, _versions(spark, [(1, 1, "a2", "2020-05-01")]), path, keys, buckets=4)
-    assert read_latest_versions(spark, path).count() == 4
+    merge_latest_versions(spark, _versions(spark, [(1, 1, "a2", "2020-05-01")]), path, keys)
+    assert read_latest_versions(spark, path, keys, schema).count() == 4
+
+
+def test_latest_version_store_survives_a_stopped_merge_and_compaction(spark, tmp_path):
+    path, keys = str(tmp_path / "latest"), ("CRASH_ID", "UNIT_NBR")
+    schema = _versions(spark, [(1, 1, "a", "2020-01-01")]).schema
+
+    def rows():
+        return sorted((r.CRASH_ID, r.v) for r in read_latest_versions(spark, path, keys, schema).collect())
+
+    assert rows() == []
+    merge_latest_versions(spark, spark.createDataFrame([], schema), path, keys)
+    assert rows() == []
+    merge_latest_versions(spark, _versions(spark, [(1, 1, "a", "2020-01-01"), (2, 1, "b", "2020-01-01")]), path, keys)
+    # A merge that stopped before Spark marked its part complete.
+    merge_latest_versions(spark, _versions(spark, [(1, 1, "half", "2021-01-01")]), path, keys)
+    last = sorted(p.name for p in (tmp_path / "latest").iterdir())[-1]
+    (tmp_path / "latest" / last / "_SUCCESS").unlink()
+    assert rows() == [(1, "a"), (2, "b")]
+    # The repeated batch, then enough others for a full part.
+    for day in range(1, 6):
+        merge_latest_versions(spark, _versions(spark, [(1, 1, f"v{day}", f"2021-01-0{day}")]), path, keys, compact_every=3)
+    assert rows() == [(1, "v5"), (2, "b")]
+    assert any(p.name.endswith("-full") for p in (tmp_path / "latest").iterdir())
 
 
 def test_load_tables_reads_one_path_per_table(spark, tmp_path):

@@ -100,7 +100,7 @@ def test_latest_unit_versions(spark, arrivals, fresh):
         )
 
     _run_in_two_goes(spark, arrivals, start, ["units"], fresh)
-    got = read_latest_versions(spark, f"{fresh}/t")
+    got = read_latest_versions(spark, f"{fresh}/t", ["CRASH_ID", "UNIT_NBR"], UNITS_SCHEMA)
     assert got.where("FIN_RESP_TYPE_ID = 'MADE UP OLDER VERSION'").count() == 0
     key_times = lambda df: normalise(df.select("CRASH_ID", "UNIT_NBR", "REPORTED_AT").collect())
     assert key_times(got) == key_times(jobs.latest_unit_versions(spark, str(arrivals / "batch")))
@@ -176,3 +176,30 @@ def test_streams_over_empty_tables(spark, empty_tables, tmp_path):
     assert [r.n_units for r in counted] == [0]
     assert jobs.stream_male_fatality_crashes(spark, empty_tables, str(tmp_path / "b")).count() == 0
     assert jobs.stream_offence_state_counts(spark, empty_tables, str(tmp_path / "c")).count() == 0
+
+
+@pytest.mark.parametrize(
+    "stream, batch",
+    [
+        (jobs.stream_units_ingest, jobs.distinct_unit_rows),
+        (jobs.stream_latest_unit_versions, jobs.latest_unit_versions),
+        (jobs.stream_male_fatality_crashes, jobs.male_fatality_crashes),
+        (jobs.stream_two_wheeler_count, jobs.two_wheeler_unit_count),
+        (jobs.stream_daily_casualties, None),
+        (jobs.stream_offence_state_counts, jobs.offence_counts_by_plate_state),
+    ],
+)
+def test_registered_streams_read_tables_stored_as_folders(spark, odd_dir, tmp_path, stream, batch):
+    for name in ("units", "persons", "charges"):
+        spark.read.parquet(f"{odd_dir}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    got = stream(spark, str(tmp_path))
+    expected = batch(spark, odd_dir) if batch else stream(spark, odd_dir)
+    if stream is jobs.stream_latest_unit_versions:  # versions filed at the same time may tie
+        got, expected = (df.select("CRASH_ID", "UNIT_NBR", "REPORTED_AT") for df in (got, expected))
+    rows = normalise(got.collect())
+    assert rows and rows == normalise(expected.collect())
+
+
+def test_stream_over_a_missing_table_fails(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        jobs.stream_units_ingest(spark, str(tmp_path))
