@@ -237,8 +237,8 @@ def test_predicates(spark):
 def test_add_text_and_to_integer(spark):
     df = spark.createDataFrame([("7", "2"), (" 1", "NA"), ("1.9", "0 ")], "a string, b string")
     summed = df.select(add_text("a", "b").alias("s"), to_integer(add_text("a", "b")).alias("i"))
-    got = [(r.s, r.i) for r in summed.collect()]
-    assert got == [(9.0, 9), (None, None), (1.9, 1)]
+    got = [(r.s and str(r.s.normalize()), r.i) for r in summed.collect()]
+    assert got == [("9", 9), (None, None), ("1.9", 1)]
 
 
 @pytest.mark.parametrize("partitions", [1, 4, 10])
