@@ -128,15 +128,14 @@ def _describe(similarity: float):
                         pa.array(keys[0].astype(np.int64)),
                         pa.array(keys[1].astype(np.int64)),
                         pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.concatenate(signed).view(np.int64))),
-                        pa.array([row.tobytes() for row in _sketches(members, first)], pa.binary()),
                     ],
-                    ["doc_id", "n_shingles", "key1", "key2", "signatures", "sketch"],
+                    ["doc_id", "n_shingles", "key1", "key2", "signatures"],
                 )
 
     return run
 
 
-_DESCRIBED = "doc_id long, n_shingles long, key1 long, key2 long, signatures array<long>, sketch binary"
+_DESCRIBED = "doc_id long, n_shingles long, key1 long, key2 long, signatures array<long>"
 
 
 def pack(members: np.ndarray) -> bytes:
@@ -150,12 +149,19 @@ def unpack(packed: bytes) -> np.ndarray:
     return (high << np.uint64(32)) | np.frombuffer(packed, np.uint32, size)
 
 
+_SETS = "doc_id long, n_shingles long, sketch binary, members binary"
+
+
 def _members_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch):
             members, first = shingle_sets(part.column("text"))
             sets = [pack(members[a:b]) for a, b in zip(first[:-1], first[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sets, pa.binary())], ["doc_id", "members"])
+            sketches = [row.tobytes() for row in _sketches(members, first)]
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), pa.array(np.diff(first).astype(np.int64)), pa.array(sketches, pa.binary()), pa.array(sets, pa.binary())],
+                ["doc_id", "n_shingles", "sketch", "members"],
+            )
 
 
 def _linked(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
@@ -216,13 +222,24 @@ def join_near_duplicates(docs: DataFrame, *, percent: int = 80) -> DataFrame:
     ids = described.groupBy("doc_id").agg(F.max(F.struct("n_shingles", "key1", "key2")).alias("s")).select("doc_id", "s.*")
     alike = ["n_shingles", "key1", "key2"]
     first = stored(ids.where("n_shingles > 0").groupBy(*alike).agg(F.min("doc_id").alias("first")), "distinct-sets")
-    chosen = described.join(first.select(*alike, F.col("first").alias("doc_id")), ["doc_id", *alike])
-    signed = chosen.select("doc_id", F.explode("signatures").alias("signature"))
+    firsts = stored(ids.join(first, alike).select("doc_id", "first"), "first-of-each-set")
+    # Equal sets have equal keys, so 31 bits of a key tell whether a signature has more than one set.
+    # Only signatures that do are looked up again with their documents.
+    tag = F.col("key1").bitwiseAND(0x7FFFFFFF).cast("int").alias("tag")
     shared = stored(
-        signed.groupBy("signature").agg(F.min("doc_id").alias("centre"), F.max("doc_id").alias("last")).where("centre < last"),
+        described.select(tag, F.explode("signatures").alias("signature"))
+        .groupBy("signature")
+        .agg(F.min("tag").alias("low"), F.max("tag").alias("high"))
+        .where("low < high")
+        .select("signature"),
         "shared-signatures",
     )
-    members = stored(signed.join(shared.select("signature", "centre"), "signature"), "signature-members")
+    found = described.select("doc_id", F.explode("signatures").alias("signature")).join(shared, "signature")
+    sharing = stored(
+        found.join(firsts, "doc_id").select("signature", F.col("first").alias("doc_id")).distinct(), "sharing-sets"
+    )
+    centres = sharing.groupBy("signature").agg(F.min("doc_id").alias("centre"))
+    members = stored(sharing.join(centres, "signature"), "signature-members")
     # First, each set against the one that it shares most signatures with.
     nearest = (
         members.where("doc_id != centre")
@@ -233,7 +250,7 @@ def join_near_duplicates(docs: DataFrame, *, percent: int = 80) -> DataFrame:
     )
     nodes = stored(members.select(F.col("doc_id").alias("node")).distinct(), "candidates")
     candidates = rows.join(nodes.withColumnRenamed("node", "doc_id"), "doc_id")
-    sets = stored(candidates.mapInArrow(_members_of, "doc_id long, members binary"), "sets")
+    sets = stored(candidates.mapInArrow(_members_of, _SETS), "sets")
     links = _linked(sets, nearest.select("src", "dst"), percent)
     labels = connected_components(nodes, links)
     # Then, those that a signature brings together but no link has yet.
@@ -259,13 +276,13 @@ def join_near_duplicates(docs: DataFrame, *, percent: int = 80) -> DataFrame:
         placed.join(mixed, "signature")
         .withColumn("tile", tile)
         .select("signature", "doc_id", "component", F.explode(meets).alias("m"))
-        .join(chosen.select("doc_id", "n_shingles", "sketch"), "doc_id")
+        .join(sets.select("doc_id", "n_shingles", "sketch"), "doc_id")
         .select("signature", "m.*", "doc_id", "component", "n_shingles", "sketch")
     )
     close = tiled.groupBy("signature", "low", "high").applyInArrow(_close_pairs(similarity), "src long, dst long").distinct()
     links = links.unionByName(_linked(sets, close, percent))
     labels = connected_components(nodes, links)
-    out = ids.join(first, alike, "left").join(labels.withColumnRenamed("node", "first"), "first", "left")
+    out = ids.join(firsts, "doc_id", "left").join(labels.withColumnRenamed("node", "first"), "first", "left")
     component = F.coalesce("component", "first", "doc_id")
     return out.select(
         F.when(F.col("doc_id") != _NO_ID, F.col("doc_id")).alias("doc_id"),
