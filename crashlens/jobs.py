@@ -323,6 +323,16 @@ def repeat_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.repeat_vehicles(_raw(spark, tables_dir, "units")["units"])
 
 
+def vehicle_recrash_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The share of vehicles still free of a second crash, by days since their first."""
+    return vehicles.vehicle_recrash_survival(_raw(spark, tables_dir, "units")["units"])
+
+
+def casualty_reporting_triangle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each crash month's casualties as known at the end of every later month."""
+    return versions.casualty_reporting_triangle(_raw(spark, tables_dir, "units")["units"])
+
+
 def repeat_vehicle_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For VINs seen in several crashes: crashes, killed persons and the vehicle's casualties."""
     units, persons = _distinct(spark, tables_dir, "units", "persons")

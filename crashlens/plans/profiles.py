@@ -428,7 +428,7 @@ def speeding_makes_by_own_driver(
 
 _NUMBER_PATTERN_SQL = "'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)'"
 
-_CASUALTIES_SQL = f"""
+CASUALTIES_SQL = f"""
 CASE WHEN regexp_full_match(trim(TOT_INJRY_CNT), {_NUMBER_PATTERN_SQL})
       AND regexp_full_match(trim(DEATH_CNT), {_NUMBER_PATTERN_SQL})
      THEN CAST(trim(TOT_INJRY_CNT) AS DOUBLE) + CAST(trim(DEATH_CNT) AS DOUBLE) END
@@ -452,7 +452,7 @@ FROM (SELECT DISTINCT * FROM units) GROUP BY VEH_LIC_STATE_ID
 """
 
 UNIT_CASUALTY_TOTALS_SQL = f"""
-SELECT CRASH_ID, UNIT_NBR, REPORTED_AT, CAST(trunc({_CASUALTIES_SQL}) AS BIGINT) AS casualties
+SELECT CRASH_ID, UNIT_NBR, REPORTED_AT, CAST(trunc({CASUALTIES_SQL}) AS BIGINT) AS casualties
 FROM (SELECT DISTINCT * FROM units)
 """
 
@@ -470,7 +470,7 @@ GROUP BY VEH_BODY_STYL_ID
 CASUALTIES_BY_BODY_STYLE_SQL = f"""
 SELECT VEH_BODY_STYL_ID, measure,
        row_number() OVER (ORDER BY measure DESC NULLS LAST, VEH_BODY_STYL_ID ASC NULLS LAST) AS rank
-FROM (SELECT VEH_BODY_STYL_ID, CAST(trunc(sum({_CASUALTIES_SQL})) AS BIGINT) AS measure
+FROM (SELECT VEH_BODY_STYL_ID, CAST(trunc(sum({CASUALTIES_SQL})) AS BIGINT) AS measure
       FROM (SELECT DISTINCT * FROM units)
       WHERE VEH_BODY_STYL_ID IS NOT NULL AND VEH_BODY_STYL_ID <> 'NA'
       GROUP BY VEH_BODY_STYL_ID)
@@ -481,7 +481,7 @@ SELECT * FROM (
   SELECT VEH_LIC_STATE_ID, VEH_MAKE_ID, measure,
          row_number() OVER (PARTITION BY VEH_LIC_STATE_ID
                             ORDER BY measure DESC NULLS LAST, VEH_MAKE_ID ASC NULLS LAST) AS rank
-  FROM (SELECT VEH_LIC_STATE_ID, VEH_MAKE_ID, CAST(trunc(sum({_CASUALTIES_SQL})) AS BIGINT) AS measure
+  FROM (SELECT VEH_LIC_STATE_ID, VEH_MAKE_ID, CAST(trunc(sum({CASUALTIES_SQL})) AS BIGINT) AS measure
         FROM (SELECT DISTINCT * FROM units)
         WHERE VEH_LIC_STATE_ID IS NOT NULL AND VEH_MAKE_ID IS NOT NULL AND VEH_MAKE_ID <> 'NA'
         GROUP BY VEH_LIC_STATE_ID, VEH_MAKE_ID))
@@ -678,7 +678,7 @@ WHERE rank <= 5
 REPEAT_VEHICLE_SEVERITY_SQL = f"""
 WITH u AS (SELECT DISTINCT * FROM units),
 per_crash AS (
-  SELECT VIN, CRASH_ID, sum({_CASUALTIES_SQL}) AS casualties
+  SELECT VIN, CRASH_ID, sum({CASUALTIES_SQL}) AS casualties
   FROM u WHERE VIN IS NOT NULL AND CRASH_ID IS NOT NULL GROUP BY VIN, CRASH_ID),
 killed AS (
   SELECT CRASH_ID, count(DISTINCT (UNIT_NBR, PRSN_NBR)) AS killed

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crashlens.functions import casualties, utc_month
 from crashlens.operators.versions import latest_versions
+from crashlens.plans.profiles import CASUALTIES_SQL
 
 UNIT_KEY = ("CRASH_ID", "UNIT_NBR")
 PERSON_KEY = ("CRASH_ID", "UNIT_NBR", "PRSN_NBR")
@@ -50,6 +52,81 @@ def amended_unit_changes(units: DataFrame) -> DataFrame:
     return per_key.select(*key, "n_versions", changed.alias("changed_columns"))
 
 
+def _month_number(day: Column | str) -> Column:
+    """Months since year 0, so that months can be subtracted."""
+    return (F.year(day) * 12 + F.month(day)).cast("int")
+
+
+def casualty_reporting_triangle(units: DataFrame) -> DataFrame:
+    """What was known of each crash month's casualties at the end of every later month.
+
+    One row per ``crash_month`` (UTC, its first day) and ``age_months``, from 0
+    up to the month of the latest report: ``n_units`` and ``casualties`` of the
+    unit versions in force at the end of that month. The version in force is
+    the latest reported by then; ties go to the later crash time, then to more
+    casualties. It counts in the month of its own crash time, so an amended
+    date moves the unit. A missing count adds nothing. Works on raw or
+    de-duplicated units.
+
+    Each version adds its unit when it comes into force and takes it away when
+    the next one does, so the table is a running sum over small monthly totals.
+    """
+    version = F.struct(
+        "REPORTED_AT", "CRASH_TIME", casualties().alias("casualties"), utc_month("CRASH_TIME").alias("crash_month")
+    )
+    per_month = units.groupBy(*UNIT_KEY, _month_number(utc_month("REPORTED_AT")).alias("since")).agg(F.max(version).alias("v"))
+    # At most one row per unit and month of report meets here.
+    until = F.lead("since").over(Window.partitionBy(*UNIT_KEY).orderBy("since"))
+    in_force = per_month.select("since", until.alias("until"), "v.crash_month", F.coalesce("v.casualties", F.lit(0)).alias("c"))
+    enters = F.struct(F.col("since").alias("at"), F.lit(1).alias("units"), F.col("c").alias("casualties"))
+    leaves = F.struct(F.col("until").alias("at"), F.lit(-1).alias("units"), F.negative("c").alias("casualties"))
+    changes = (
+        in_force.select("crash_month", F.explode(F.array(enters, leaves)).alias("x"))
+        .where("x.at IS NOT NULL AND crash_month IS NOT NULL")
+        # Reports from before the crash month are known from its first month on.
+        .groupBy("crash_month", F.greatest(F.col("x.at") - _month_number("crash_month"), F.lit(0)).alias("age_months"))
+        .agg(F.sum("x.units").alias("units"), F.sum("x.casualties").alias("casualties"))
+    )
+    latest = units.agg(F.max(_month_number(utc_month("REPORTED_AT")))).first()[0]
+    oldest = F.lit(latest).cast("int") - _month_number("crash_month")
+    cells = (
+        units.select(utc_month("CRASH_TIME").alias("crash_month"))
+        .distinct()
+        .where(oldest >= 0)
+        .select("crash_month", F.explode(F.sequence(F.lit(0), oldest)).alias("age_months"))
+    )
+    so_far = Window.partitionBy("crash_month").orderBy("age_months")
+    return cells.join(changes, ["crash_month", "age_months"], "left").select(
+        "crash_month",
+        "age_months",
+        F.coalesce(F.sum("units").over(so_far), F.lit(0)).cast("long").alias("n_units"),
+        F.coalesce(F.sum("casualties").over(so_far), F.lit(0)).cast("long").alias("casualties"),
+    )
+
+
+# Reference SQL (DuckDB, raw units as a view): looks up every unit's version afresh for each month.
+CASUALTY_REPORTING_TRIANGLE_SQL = f"""
+WITH versions AS (
+  SELECT DISTINCT CRASH_ID, UNIT_NBR, REPORTED_AT, CRASH_TIME, {CASUALTIES_SQL} AS c,
+         CAST(date_trunc('month', CRASH_TIME AT TIME ZONE 'UTC') AS DATE) AS crash_month,
+         CAST(date_trunc('month', REPORTED_AT AT TIME ZONE 'UTC') AS DATE) AS report_month
+  FROM units),
+months AS (
+  SELECT CAST(unnest(generate_series(least(min(crash_month), min(report_month)), max(report_month), INTERVAL 1 MONTH))
+              AS DATE) AS as_of
+  FROM versions),
+known AS (
+  SELECT as_of, crash_month, c FROM months JOIN versions ON report_month <= as_of
+  QUALIFY row_number() OVER (PARTITION BY as_of, CRASH_ID, UNIT_NBR
+                             ORDER BY REPORTED_AT DESC, CRASH_TIME DESC, c DESC NULLS LAST) = 1),
+totals AS (SELECT as_of, crash_month, count(*) AS n, sum(c) AS c FROM known GROUP BY ALL)
+SELECT m.crash_month, CAST(date_diff('month', m.crash_month, as_of) AS INTEGER) AS age_months,
+       CAST(coalesce(n, 0) AS BIGINT) AS n_units, CAST(trunc(coalesce(c, 0)) AS BIGINT) AS casualties
+FROM (SELECT DISTINCT crash_month FROM versions) m JOIN months ON as_of >= m.crash_month
+LEFT JOIN totals USING (as_of, crash_month)
+"""
+
+
 # Reference SQL (DuckDB, raw units as a view). The compared columns of units.
 _COMPARED_UNIT_COLUMNS = (
     "CONTRIB_FACTR_1_ID", "CONTRIB_FACTR_2_ID", "CONTRIB_FACTR_P1_ID", "CRASH_TIME", "DEATH_CNT",

@@ -88,6 +88,7 @@ CHECKED = {
     "persons_without_units": (jobs.persons_without_units, quality.PERSONS_WITHOUT_UNITS_SQL),
     "charges_without_persons": (jobs.charges_without_persons, quality.CHARGES_WITHOUT_PERSONS_SQL),
     "amended_unit_changes": (jobs.amended_unit_changes, versions.AMENDED_UNIT_CHANGES_SQL),
+    "casualty_reporting_triangle": (jobs.casualty_reporting_triangle, versions.CASUALTY_REPORTING_TRIANGLE_SQL),
     "crash_time_of_day_profile": (jobs.crash_time_of_day_profile, timing.CRASH_TIME_OF_DAY_PROFILE_SQL),
     "repeat_vehicle_severity": (jobs.repeat_vehicle_severity, profiles.REPEAT_VEHICLE_SEVERITY_SQL),
 }
