@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.sources.sinks import run_dir
+from crashlens.sources.sinks import delete_path, run_dir
 
 #: White space between words: the space and the five ASCII control characters from tab to carriage return.
 SPACES = " \t\n\x0b\x0c\r"
@@ -38,6 +38,23 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Scratch:
+    """A fresh folder in the shared scratch space, for tables that are deleted before the job ends."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.folder = spark, run_dir(spark, name)
+
+    def stored(self, df: DataFrame, name: str) -> DataFrame:
+        """Like :func:`stored`, in this folder."""
+        df.write.parquet(f"{self.folder}/{name}")
+        return self.spark.read.schema(df.schema).parquet(f"{self.folder}/{name}")
+
+    def delete(self, *names: str) -> None:
+        """Delete tables that nothing reads any more."""
+        for name in names:
+            delete_path(self.spark, f"{self.folder}/{name}")
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
     """``text`` and ``label`` of at most ``rows`` labelled documents, picked by a hash of doc_id.
 

@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.llm.bytehash import Words, mix, shingle_hashes, slices, text_buffer
-from crashlens.llm.common import documents_of, stored
+from crashlens.llm.common import Scratch, documents_of, stored
 from crashlens.operators.components import connected_components
 
 #: Words of a shingle.
@@ -149,7 +149,7 @@ def unpack(packed: bytes) -> np.ndarray:
     return (high << np.uint64(32)) | np.frombuffer(packed, np.uint32, size)
 
 
-_SETS = "doc_id long, n_shingles long, sketch binary, members binary"
+_SETS = "doc_id long, centre long, leads boolean, n_shingles long, sketch binary, members binary"
 
 
 def _members_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,14 +158,16 @@ def _members_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             members, first = shingle_sets(part.column("text"))
             sets = [pack(members[a:b]) for a, b in zip(first[:-1], first[1:], strict=True)]
             sketches = [row.tobytes() for row in _sketches(members, first)]
+            sizes = pa.array(np.diff(first).astype(np.int64))
+            given = [part.column(name) for name in ("doc_id", "centre", "leads")]
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(np.diff(first).astype(np.int64)), pa.array(sketches, pa.binary()), pa.array(sets, pa.binary())],
-                ["doc_id", "n_shingles", "sketch", "members"],
+                [*given, sizes, pa.array(sketches, pa.binary()), pa.array(sets, pa.binary())],
+                ["doc_id", "centre", "leads", "n_shingles", "sketch", "members"],
             )
 
 
-def _linked(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``src``, ``dst``) whose sets really are similar enough."""
+def _linked(pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``src``, ``dst``) whose sets (``a``, ``b``) really are similar enough."""
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -176,9 +178,7 @@ def _linked(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * common >= percent * (len(both) - common))
             yield batch.select(["src", "dst"]).filter(pa.array(keep, pa.bool_()))
 
-    one = sets.select(F.col("doc_id").alias("dst"), F.col("members").alias("b"))
-    other = sets.select(F.col("doc_id").alias("src"), F.col("members").alias("a"))
-    return stored(pairs.join(one, "dst").join(other, "src").select("src", "dst", "a", "b").mapInArrow(check, "src long, dst long"), "links")
+    return stored(pairs.select("src", "dst", "a", "b").mapInArrow(check, "src long, dst long"), "links")
 
 
 def _close_pairs(similarity: float):
@@ -218,15 +218,18 @@ def join_near_duplicates(docs: DataFrame, *, percent: int = 80) -> DataFrame:
     """
     similarity = percent / 100
     rows = documents_of(docs).withColumn("doc_id", F.coalesce("doc_id", F.lit(_NO_ID)))
-    described = stored(rows.mapInArrow(_describe(similarity), _DESCRIBED), "shingle-sets")
+    scratch = Scratch(docs.sparkSession, "near-duplicates")
+    described = scratch.stored(rows.mapInArrow(_describe(similarity), _DESCRIBED), "described")
     ids = described.groupBy("doc_id").agg(F.max(F.struct("n_shingles", "key1", "key2")).alias("s")).select("doc_id", "s.*")
+    ids = scratch.stored(ids, "ids")
     alike = ["n_shingles", "key1", "key2"]
-    first = stored(ids.where("n_shingles > 0").groupBy(*alike).agg(F.min("doc_id").alias("first")), "distinct-sets")
-    firsts = stored(ids.join(first, alike).select("doc_id", "first"), "first-of-each-set")
+    first = ids.where("n_shingles > 0").groupBy(*alike).agg(F.min("doc_id").alias("first"))
+    first = scratch.stored(first, "distinct-sets")
+    firsts = stored(ids.join(first, alike, "left").select("doc_id", "n_shingles", "first"), "first-of-each-set")
     # Equal sets have equal keys, so 31 bits of a key tell whether a signature has more than one set.
     # Only signatures that do are looked up again with their documents.
     tag = F.col("key1").bitwiseAND(0x7FFFFFFF).cast("int").alias("tag")
-    shared = stored(
+    shared = scratch.stored(
         described.select(tag, F.explode("signatures").alias("signature"))
         .groupBy("signature")
         .agg(F.min("tag").alias("low"), F.max("tag").alias("high"))
@@ -235,23 +238,27 @@ def join_near_duplicates(docs: DataFrame, *, percent: int = 80) -> DataFrame:
         "shared-signatures",
     )
     found = described.select("doc_id", F.explode("signatures").alias("signature")).join(shared, "signature")
-    sharing = stored(
-        found.join(firsts, "doc_id").select("signature", F.col("first").alias("doc_id")).distinct(), "sharing-sets"
-    )
+    sharing = found.join(firsts.where("first IS NOT NULL"), "doc_id").select("signature", F.col("first").alias("doc_id"))
+    sharing = scratch.stored(sharing.distinct(), "sharing-sets")
     centres = sharing.groupBy("signature").agg(F.min("doc_id").alias("centre"))
     members = stored(sharing.join(centres, "signature"), "signature-members")
-    # First, each set against the one that it shares most signatures with.
-    nearest = (
-        members.where("doc_id != centre")
-        .groupBy("doc_id", "centre")
+    scratch.delete("described", "ids", "distinct-sets", "shared-signatures", "sharing-sets")
+    # First, each set against the one that it shares most signatures with. Every set carries the id of that
+    # centre, and whether it is one itself, so that only centres are moved to meet the others.
+    shares = F.struct("n", F.bitwise_not("centre").alias("smallest"), "centre")
+    nearest = stored(
+        members.groupBy("doc_id", "centre")
         .agg(F.count("*").alias("n"))
-        .groupBy(F.col("doc_id").alias("dst"))
-        .agg(F.max(F.struct("n", F.bitwise_not("centre").alias("c"), "centre"))["centre"].alias("src"))
+        .groupBy("doc_id")
+        .agg(F.max(F.when(F.col("doc_id") != F.col("centre"), shares))["centre"].alias("centre")),
+        "candidates",
     )
-    nodes = stored(members.select(F.col("doc_id").alias("node")).distinct(), "candidates")
-    candidates = rows.join(nodes.withColumnRenamed("node", "doc_id"), "doc_id")
-    sets = stored(candidates.mapInArrow(_members_of, _SETS), "sets")
-    links = _linked(sets, nearest.select("src", "dst"), percent)
+    nodes = nearest.select(F.col("doc_id").alias("node"))
+    centres = nearest.where("centre IS NOT NULL").select(F.col("centre").alias("doc_id")).distinct()
+    candidates = nearest.join(centres.withColumn("leads", F.lit(True)), "doc_id", "left")
+    sets = scratch.stored(rows.join(candidates, "doc_id").mapInArrow(_members_of, _SETS), "sets")
+    one = sets.where("centre IS NOT NULL").select(F.col("centre").alias("src"), F.col("doc_id").alias("dst"), F.col("members").alias("b"))
+    links = _linked(one.join(sets.where("leads").select(F.col("doc_id").alias("src"), F.col("members").alias("a")), "src"), percent)
     labels = connected_components(nodes, links)
     # Then, those that a signature brings together but no link has yet.
     placed = members.select("signature", "doc_id").join(labels.withColumnRenamed("node", "doc_id"), "doc_id")
@@ -280,9 +287,16 @@ def join_near_duplicates(docs: DataFrame, *, percent: int = 80) -> DataFrame:
         .select("signature", "m.*", "doc_id", "component", "n_shingles", "sketch")
     )
     close = tiled.groupBy("signature", "low", "high").applyInArrow(_close_pairs(similarity), "src long, dst long").distinct()
-    links = links.unionByName(_linked(sets, close, percent))
+    close = stored(close, "close-pairs")
+    # Few sets are in such pairs, so they are picked out before they are moved to meet each other.
+    ends = close.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct()
+    open_sets = scratch.stored(sets.select("doc_id", "members").join(ends, "doc_id", "left_semi"), "open-sets")
+    one = open_sets.select(F.col("doc_id").alias("dst"), F.col("members").alias("b"))
+    other = open_sets.select(F.col("doc_id").alias("src"), F.col("members").alias("a"))
+    links = links.unionByName(_linked(close.join(one, "dst").join(other, "src"), percent))
+    scratch.delete("sets", "open-sets")
     labels = connected_components(nodes, links)
-    out = ids.join(firsts, "doc_id", "left").join(labels.withColumnRenamed("node", "first"), "first", "left")
+    out = firsts.join(labels.withColumnRenamed("node", "first"), "first", "left")
     component = F.coalesce("component", "first", "doc_id")
     return out.select(
         F.when(F.col("doc_id") != _NO_ID, F.col("doc_id")).alias("doc_id"),
