@@ -52,6 +52,9 @@ SKETCH_BYTES = 256
 #: Sets that are compared with each other at once.
 TILE = 1000
 
+#: Words of 64 bits in the filter that spares texts a shuffle; at most this many rows are broadcast.
+FILTER_WORDS = 1 << 18
+
 _NO_ID = -(2**63)
 
 
@@ -166,6 +169,21 @@ def _members_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _likely(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose doc_id is not in ``ids``; none that is in ``ids`` is left out.
+
+    A Bloom filter of fixed size with one hash. It spares texts the shuffle of
+    the join that follows. With far more ids than its 16 million bits it lets
+    every row through, and that join alone decides.
+    """
+    word = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_WORDS)).alias("word")
+    bit = F.pmod(F.hash("doc_id"), F.lit(64))
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    words = ids.select(word, mask.alias("mask")).groupBy("word").agg(F.bit_or("mask").alias("bits"))
+    marked = rows.select("*", word).join(F.broadcast(words), "word")
+    return marked.where(F.col("bits").bitwiseAND(mask) != 0).select(rows.columns)
+
+
 def _linked(pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs (``src``, ``dst``) whose sets (``a``, ``b``) really are similar enough."""
 
@@ -256,7 +274,7 @@ def join_near_duplicates(docs: DataFrame, *, percent: int = 80) -> DataFrame:
     nodes = nearest.select(F.col("doc_id").alias("node"))
     centres = nearest.where("centre IS NOT NULL").select(F.col("centre").alias("doc_id")).distinct()
     candidates = nearest.join(centres.withColumn("leads", F.lit(True)), "doc_id", "left")
-    sets = scratch.stored(rows.join(candidates, "doc_id").mapInArrow(_members_of, _SETS), "sets")
+    sets = scratch.stored(_likely(rows, nearest).join(candidates, "doc_id").mapInArrow(_members_of, _SETS), "sets")
     one = sets.where("centre IS NOT NULL").select(F.col("centre").alias("src"), F.col("doc_id").alias("dst"), F.col("members").alias("b"))
     links = _linked(one.join(sets.where("leads").select(F.col("doc_id").alias("src"), F.col("members").alias("a")), "src"), percent)
     labels = connected_components(nodes, links)
