@@ -27,7 +27,7 @@ BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 
 #: Bytes hashed at once; bounds the working memory of a task.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 _powers: dict[int, np.ndarray] = {}
 
