@@ -176,6 +176,18 @@ def test_near_duplicates(docs, rows, empty):
     assert near_join.join_near_duplicates(empty).count() == 0
 
 
+@pytest.mark.parametrize("words", [1, near_join.FILTER_WORDS])
+def test_filter_before_the_shuffle_keeps_every_candidate(spark, monkeypatch, words):
+    monkeypatch.setattr(near_join, "FILTER_WORDS", words)
+    rows = spark.range(-3000, 3000).withColumnRenamed("id", "doc_id").withColumn("text", F.lit("kept as it is"))
+    wanted = rows.where("doc_id % 7 = 0").select("doc_id")
+    likely = near_join._likely(rows, wanted)
+    assert likely.columns == ["doc_id", "text"]
+    assert likely.join(wanted, "doc_id").count() == wanted.count()
+    assert likely.count() <= rows.count()
+    assert near_join._likely(rows, wanted.limit(0)).count() == 0
+
+
 def test_large_linked_sets_share_a_signature():
     rng = np.random.default_rng(0)
     for size in (129, 400, 3000):
