@@ -72,31 +72,50 @@ def templates(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, np.ndarray,
 
 
 def windows(column: pa.Array) -> dict[str, np.ndarray]:
-    """Every window of ``WINDOW`` template words with at least two literal ones.
+    """Every window of ``WINDOW`` words, once for each hash that can find it.
 
-    Gives the text it is in, its place there, its hash, and the hash of the
-    value in each slot (0 where the word is literal). A shorter text with two
-    literal words is one window, padded at its end.
+    Gives the text it is in, its place there, the hash, and the hashes of its
+    ``values`` (its words) and ``slots`` (its words that are not literal, else
+    0). A shorter text is one window.
+
+    Each window has the hash of its words as they are, and if it has slots,
+    also that of its template. A template with fewer than two literal words
+    would match nearly any list of numbers or names. It is therefore hashed
+    together with the words up to the nearest literal ones before it, after it
+    or on both sides, as far as two are in reach within the text.
     """
     words, values, slot, template = templates(*text_buffer(column))
     text = np.repeat(np.arange(len(column)), words.count)
     place = np.arange(len(values)) - words.first[text]
-    last = words.first[text + 1] - 1
     start = np.flatnonzero((place + WINDOW <= words.count[text]) | ((place == 0) & (words.count[text] < WINDOW)))
-    total, literal = np.zeros(len(start), np.uint64), np.zeros(len(start), np.int64)
-    slots = np.zeros((len(start), WINDOW), np.uint64)
-    for i in range(WINDOW):
-        at = np.minimum(start + i, last[start])
-        inside = start + i <= last[start]
-        total = total * np.uint64(0x9E3779B97F4A7C15) + np.where(inside, template[at], np.uint64(7))
-        literal += inside & (slot[at] == 0)
-        slots[:, i] = np.where(inside & (slot[at] > 0), values[at], np.uint64(0))
-    keep = literal >= 2
-    return {"text": text[start][keep], "place": place[start][keep], "hash": mix(total)[keep], "slots": slots[keep]}
-
-
-def _window_rows(found: dict[str, np.ndarray], ids: pa.Array, keep: np.ndarray) -> pa.RecordBatch:
-    slots = found["slots"][keep].view(np.int64)
+    first, last = words.first[text[start]], words.first[text[start] + 1]
+    end = np.minimum(start + WINDOW, last)
+    literals = np.flatnonzero(slot == 0)
+    before = np.concatenate([[0], np.cumsum(slot == 0)])  # literal words before each word
+    inside = before[end] - before[start]
+    plain = np.flatnonzero((inside >= 2) & (inside < end - start))
+    which = [np.arange(len(start)), plain]
+    hashes = [span_hashes(values, start, end), span_hashes(template, start[plain], end[plain])]
+    for left, right in ((1, 0), (0, 1), (2, 0), (1, 1), (0, 2)):
+        few = np.flatnonzero(
+            (inside == 2 - left - right) & (before[start] - left >= before[first]) & (before[end] + right <= before[last])
+        )
+        begin = literals[before[start[few]] - left] if left else start[few]
+        stop = literals[before[end[few]] + right - 1] + 1 if right else end[few]
+        which.append(few)
+        hashes.append(mix(span_hashes(template, begin, stop) + (start[few] - begin + 1).astype(np.uint64)))
+    which = np.concatenate(which)
+    start, end = start[which], end[which]
+    at = start[:, None] + np.arange(WINDOW)
+    within = at < end[:, None]
+    at = np.where(within, at, 0)
+    found = np.where(within, values[at], np.uint64(0)) if len(values) else np.zeros((0, WINDOW), np.uint64)
+    slots = np.where(slot[at] > 0, found, np.uint64(0)) if len(values) else found
+    return {"text": text[start], "place": place[start], "hash": np.concatenate(hashes), "values": found, "slots": slots}
+
+
+def _window_rows(found: dict[str, np.ndarray], ids: pa.Array, keep: np.ndarray, slots: str) -> pa.RecordBatch:
+    slots = found[slots][keep].view(np.int64)
     return pa.RecordBatch.from_arrays(
         [
             ids.take(pa.array(found["text"][keep])),
@@ -115,7 +134,7 @@ def _all_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch):
             found = windows(part.column("text"))
-            yield _window_rows(found, part.column("doc_id"), np.ones(len(found["hash"]), bool))
+            yield _window_rows(found, part.column("doc_id"), np.ones(len(found["hash"]), bool), "slots")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, *, coverage: float = 0.8) -> DataFrame:
@@ -125,8 +144,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, *, coverage: float = 0.8)
     ``coverage`` and ``reworded`` (whether any slot value differs from the
     item's), one row for each document and item found in it.
 
-    Null and empty texts hold nothing, and items without two literal words are
-    never found. Rows that repeat a doc_id count as one document; null doc_ids
+    Null and empty texts hold nothing. Items without two literal words are found
+    only with their own values, not reworded. Rows that repeat a doc_id count as one document; null doc_ids
     are one, too. Repeated item_ids with one text are one item.
     """
     spark = docs.sparkSession
@@ -181,7 +200,7 @@ def _matching(wanted):
                 found = windows(part.column("text"))
                 may = np.flatnonzero(bits[found["hash"] >> np.uint64(42)])
                 keep = may[np.isin(found["hash"][may].view(np.int64), known)]
-                yield _window_rows(found, part.column("doc_id"), keep)
+                yield _window_rows(found, part.column("doc_id"), keep, "values")
 
     return run
 

@@ -218,6 +218,28 @@ def test_benchmark_leaks(spark, docs, empty):
     assert decontaminate.find_leaks(empty, items).count() == decontaminate.find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_benchmark_items_full_of_numbers_are_found(spark):
+    # Questions and documents are made up for the test.
+    numbers = "The numbers {} are given, what is the mean?"
+    listed = numbers.format("3 5 7 9 11 13 15 17 19 21")
+    items = [(1, listed), (2, "Compute 12 + 45"), (3, "Add 1.5 2.5 3.5 4.5 5.5 6.5 now"), (4, "5 6 7 8 9 10")]
+    texts = [
+        (1, f"Some words first. {listed} And some after."),
+        (2, "Compute 12 + 45"),
+        (3, "So it goes. Add 1.5 2.5 3.5 4.5 5.5 6.5 now"),
+        (4, "They count 5 6 7 8 9 10 and stop"),
+        (5, "A test: " + numbers.format("4 6 8 10 12 14 16 18 20 22")),
+        (6, "Then add 21.25 22.25 23.25 24.25 25.25 26.25 now"),
+        (7, "Compute 13 + 46"),
+        (8, "They count 15 16 17 18 19 20 and stop"),
+    ]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    leaks = decontaminate.find_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    expected = {(1, 1, False), (2, 2, False), (3, 3, False), (4, 4, False), (5, 1, True), (6, 3, True)}
+    assert {(r.doc_id, r.item_id, r.reworded) for r in leaks} == expected
+    assert all(r.coverage == 1 for r in leaks)
+
+
 def test_quality_scores_tell_shouting_and_stutter_from_prose(spark, empty):
     good = [(i, _prose(50)) for i in range(80)]
     bad = [(100 + i, _prose(50).upper() if i % 2 else " ".join(w for x in _prose(12).split() for w in [x] * 4)) for i in range(80)]
