@@ -9,7 +9,7 @@ one and the same value in the document throughout.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -71,12 +71,14 @@ def templates(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, np.ndarray,
     return words, values, slot, np.where(slot > 0, mix(slot.astype(np.uint64)), values)
 
 
-def windows(column: pa.Array) -> dict[str, np.ndarray]:
+def windows(column: pa.Array, shorter: Sequence[int] | None = None) -> dict[str, np.ndarray]:
     """Every window of ``WINDOW`` words, once for each hash that can find it.
 
-    Gives the text it is in, its place there, the hash, and the hashes of its
-    ``values`` (its words) and ``slots`` (its words that are not literal, else
-    0). A shorter text is one window.
+    Gives the text it is in, its place there, its number of words (``width``),
+    the hash, and the hashes of its ``values`` (its words) and ``slots`` (its
+    words that are not literal, else 0). A shorter text is one window. With
+    ``shorter``, windows of those widths are taken at every place instead, so
+    that such a text is found inside others.
 
     Each window has the hash of its words as they are, and if it has slots,
     also that of its template. A template with fewer than two literal words
@@ -87,9 +89,15 @@ def windows(column: pa.Array) -> dict[str, np.ndarray]:
     words, values, slot, template = templates(*text_buffer(column))
     text = np.repeat(np.arange(len(column)), words.count)
     place = np.arange(len(values)) - words.first[text]
-    start = np.flatnonzero((place + WINDOW <= words.count[text]) | ((place == 0) & (words.count[text] < WINDOW)))
+    room = words.count[text] - place
+    if shorter is None:
+        start = np.flatnonzero((room >= WINDOW) | (place == 0))
+        end = start + np.minimum(room[start], WINDOW)
+    else:
+        starts = [np.flatnonzero(room >= width) for width in (WINDOW, *shorter)]
+        start = np.concatenate(starts)
+        end = start + np.repeat([WINDOW, *shorter], [len(s) for s in starts])
     first, last = words.first[text[start]], words.first[text[start] + 1]
-    end = np.minimum(start + WINDOW, last)
     literals = np.flatnonzero(slot == 0)
     before = np.concatenate([[0], np.cumsum(slot == 0)])  # literal words before each word
     inside = before[end] - before[start]
@@ -98,7 +106,10 @@ def windows(column: pa.Array) -> dict[str, np.ndarray]:
     hashes = [span_hashes(values, start, end), span_hashes(template, start[plain], end[plain])]
     for left, right in ((1, 0), (0, 1), (2, 0), (1, 1), (0, 2)):
         few = np.flatnonzero(
-            (inside == 2 - left - right) & (before[start] - left >= before[first]) & (before[end] + right <= before[last])
+            (end - start == WINDOW)
+            & (inside == 2 - left - right)
+            & (before[start] - left >= before[first])
+            & (before[end] + right <= before[last])
         )
         begin = literals[before[start[few]] - left] if left else start[few]
         stop = literals[before[end[few]] + right - 1] + 1 if right else end[few]
@@ -111,7 +122,14 @@ def windows(column: pa.Array) -> dict[str, np.ndarray]:
     at = np.where(within, at, 0)
     found = np.where(within, values[at], np.uint64(0)) if len(values) else np.zeros((0, WINDOW), np.uint64)
     slots = np.where(slot[at] > 0, found, np.uint64(0)) if len(values) else found
-    return {"text": text[start], "place": place[start], "hash": np.concatenate(hashes), "values": found, "slots": slots}
+    return {
+        "text": text[start],
+        "place": place[start],
+        "width": end - start,
+        "hash": np.concatenate(hashes),
+        "values": found,
+        "slots": slots,
+    }
 
 
 def _window_rows(found: dict[str, np.ndarray], ids: pa.Array, keep: np.ndarray, slots: str) -> pa.RecordBatch:
@@ -120,14 +138,15 @@ def _window_rows(found: dict[str, np.ndarray], ids: pa.Array, keep: np.ndarray,
         [
             ids.take(pa.array(found["text"][keep])),
             pa.array(found["place"][keep].astype(np.int32)),
+            pa.array(found["width"][keep].astype(np.int32)),
             pa.array(found["hash"][keep].view(np.int64)),
             pa.ListArray.from_arrays(pa.array(np.arange(len(slots) + 1) * WINDOW, pa.int32()), pa.array(slots.reshape(-1))),
         ],
-        ["doc_id", "place", "hash", "slots"],
+        ["doc_id", "place", "width", "hash", "slots"],
     )
 
 
-_ROW = "doc_id long, place int, hash long, slots array<long>"
+_ROW = "doc_id long, place int, width int, hash long, slots array<long>"
 
 
 def _all_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,19 +164,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, *, coverage: float = 0.8)
     item's), one row for each document and item found in it.
 
     Null and empty texts hold nothing. Items without two literal words are found
-    only with their own values, not reworded. Rows that repeat a doc_id count as one document; null doc_ids
+    only with their own values, not reworded, and items of fewer than ``WINDOW``
+    words only as a whole. Rows that repeat a doc_id count as one document; null doc_ids
     are one, too. Repeated item_ids with one text are one item.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     items = stored(items.distinct().mapInArrow(_all_windows, _ROW), "benchmark-windows")
     hashes = items.select("hash").distinct()
+    shorter = [row["width"] for row in items.where(F.col("width") < WINDOW).select("width").distinct().collect()]
     blocks = max(1, -(-hashes.count() // BLOCK_WINDOWS))
     rows = documents_of(docs).withColumn("doc_id", F.coalesce("doc_id", F.lit(_NO_ID)))
     found = None
     for block in range(blocks):
         wanted = hashes.where(F.pmod(F.xxhash64("hash"), F.lit(blocks)) == block).toPandas()["hash"].to_numpy()
-        part = rows.mapInArrow(_matching(spark.sparkContext.broadcast(np.sort(wanted))), _ROW)
+        part = rows.mapInArrow(_matching(spark.sparkContext.broadcast(np.sort(wanted)), shorter), _ROW)
         found = part if found is None else found.unionByName(part)
     found = stored(found, "matching-windows")
 
@@ -189,7 +210,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, *, coverage: float = 0.8)
     )
 
 
-def _matching(wanted):
+def _matching(wanted, shorter: Sequence[int]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = wanted.value
         # A small table of bits rules out most windows before the search.
@@ -197,9 +218,14 @@ def _matching(wanted):
         bits[known.view(np.uint64) >> np.uint64(42)] = True
         for batch in batches:
             for part in slices(batch):
-                found = windows(part.column("text"))
+                found = windows(part.column("text"), shorter)
                 may = np.flatnonzero(bits[found["hash"] >> np.uint64(42)])
                 keep = may[np.isin(found["hash"][may].view(np.int64), known)]
+                # A short item is one window, so a text that repeats it need not tell so each time.
+                short = found["width"][keep] < WINDOW
+                which = keep[short]
+                same = np.column_stack([found["text"][which].astype(np.uint64), found["hash"][which], found["values"][which]])
+                keep = np.concatenate([keep[~short], which[np.unique(same, axis=0, return_index=True)[1]]])
                 yield _window_rows(found, part.column("doc_id"), keep, "values")
 
     return run

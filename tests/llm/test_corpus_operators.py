@@ -240,6 +240,26 @@ def test_benchmark_items_full_of_numbers_are_found(spark):
     assert all(r.coverage == 1 for r in leaks)
 
 
+def test_short_benchmark_items_are_found_inside_longer_texts(spark):
+    # Questions and documents are made up for the test.
+    items = [(1, "What is 37 + 89?"), (2, "Compute 12 + 45"), (3, "Why?"), (4, "")]
+    texts = [
+        (1, "Here is a longer text. What is 37 + 89? It goes on, and again: What is 37 + 89?"),
+        (2, "The pupils all know what is 5 + 6 by now"),
+        (3, "In class they Compute 12 + 45 by hand"),
+        (4, "In class they compute 12 + 46 by hand"),
+        (5, "What is 37"),
+        (6, "why"),
+        (7, "Nobody in the whole town could say why"),
+        (8, "They never said what is wrong with 37 or 89"),
+    ]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    leaks = decontaminate.find_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    expected = {(1, 1, False), (2, 1, True), (3, 2, False), (6, 3, False), (7, 3, False)}
+    assert {(r.doc_id, r.item_id, r.reworded) for r in leaks} == expected
+    assert all(r.coverage == 1 for r in leaks)
+
+
 def test_quality_scores_tell_shouting_and_stutter_from_prose(spark, empty):
     good = [(i, _prose(50)) for i in range(80)]
     bad = [(100 + i, _prose(50).upper() if i % 2 else " ".join(w for x in _prose(12).split() for w in [x] * 4)) for i in range(80)]
