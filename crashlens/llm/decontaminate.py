@@ -13,7 +13,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.llm.bytehash import Words, mix, slices, span_hashes, text_buffer
@@ -132,49 +132,55 @@ def windows(column: pa.Array, shorter: Sequence[int] | None = None) -> dict[str,
     }
 
 
-def _window_rows(found: dict[str, np.ndarray], ids: pa.Array, keep: np.ndarray, slots: str) -> pa.RecordBatch:
+def _window_rows(found: dict[str, np.ndarray], texts: pa.RecordBatch, keep: np.ndarray, slots: str) -> pa.RecordBatch:
     slots = found[slots][keep].view(np.int64)
+    text = pa.array(found["text"][keep])
     return pa.RecordBatch.from_arrays(
         [
-            ids.take(pa.array(found["text"][keep])),
+            texts.column("doc_id").take(text),
+            texts.column("text_hash").take(text),
             pa.array(found["place"][keep].astype(np.int32)),
             pa.array(found["width"][keep].astype(np.int32)),
             pa.array(found["hash"][keep].view(np.int64)),
             pa.ListArray.from_arrays(pa.array(np.arange(len(slots) + 1) * WINDOW, pa.int32()), pa.array(slots.reshape(-1))),
         ],
-        ["doc_id", "place", "width", "hash", "slots"],
+        ["doc_id", "text_hash", "place", "width", "hash", "slots"],
     )
 
 
-_ROW = "doc_id long, place int, width int, hash long, slots array<long>"
+_ROW = "doc_id long, text_hash long, place int, width int, hash long, slots array<long>"
 
 
 def _all_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch):
             found = windows(part.column("text"))
-            yield _window_rows(found, part.column("doc_id"), np.ones(len(found["hash"]), bool), "slots")
+            yield _window_rows(found, part, np.ones(len(found["hash"]), bool), "slots")
+
+
+def _text_hash(text: Column) -> Column:
+    return F.xxhash64(F.coalesce(text, F.lit("")))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, *, coverage: float = 0.8) -> DataFrame:
     """Documents that hold at least the share ``coverage`` of a benchmark item's template words.
 
-    ``benchmark`` has ``item_id`` and ``text``. Returns ``doc_id``, ``item_id``,
-    ``coverage`` and ``reworded`` (whether any slot value differs from the
+    ``benchmark`` has ``item_id`` and ``text``. Returns ``doc_id``,
+    ``text_hash`` (to tell texts with one doc_id apart), ``item_id``, ``coverage`` and ``reworded`` (whether any slot value differs from the
     item's), one row for each document and item found in it.
 
     Null and empty texts hold nothing. Items without two literal words are found
     only with their own values, not reworded, and items of fewer than ``WINDOW``
-    words only as a whole. Rows that repeat a doc_id count as one document; null doc_ids
-    are one, too. Repeated item_ids with one text are one item.
+    words only as a whole. Rows are one document if both doc_id and text are the
+    same. Repeated item_ids with one text are one item.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    items = stored(items.distinct().mapInArrow(_all_windows, _ROW), "benchmark-windows")
+    items = stored(items.distinct().withColumn("text_hash", _text_hash(F.col("text"))).mapInArrow(_all_windows, _ROW), "benchmark-windows")
     hashes = items.select("hash").distinct()
     shorter = [row["width"] for row in items.where(F.col("width") < WINDOW).select("width").distinct().collect()]
     blocks = max(1, -(-hashes.count() // BLOCK_WINDOWS))
-    rows = documents_of(docs).withColumn("doc_id", F.coalesce("doc_id", F.lit(_NO_ID)))
+    rows = documents_of(docs).withColumns({"doc_id": F.coalesce("doc_id", F.lit(_NO_ID)), "text_hash": _text_hash(F.col("text"))})
     found = None
     for block in range(blocks):
         wanted = hashes.where(F.pmod(F.xxhash64("hash"), F.lit(blocks)) == block).toPandas()["hash"].to_numpy()
@@ -189,7 +195,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, *, coverage: float = 0.8)
     # Windows at one distance from the item's belong to one copy of it, with slots of its own.
     copies = (
         found.join(items, "hash")
-        .groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
+        .groupBy("doc_id", "text_hash", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
         .agg(
             F.collect_set("item_place").alias("places"),
             F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"),
@@ -201,12 +207,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, *, coverage: float = 0.8)
         F.flatten(F.transform(F.flatten(F.collect_list("places")), lambda p: F.sequence(p, p + WINDOW - 1)))
     )
     return (
-        copies.groupBy("doc_id", "item_id")
+        copies.groupBy("doc_id", "text_hash", "item_id")
         .agg(F.size(covered).alias("covered"), F.max(F.exists("pairs", lambda x: x["item"] != x["doc"])).alias("reworded"))
         .join(lengths, "item_id")
         .withColumn("coverage", F.col("covered") / F.col("words"))
         .where(F.col("coverage") >= coverage)
-        .select(F.when(F.col("doc_id") != _NO_ID, F.col("doc_id")).alias("doc_id"), "item_id", "coverage", "reworded")
+        .select(F.when(F.col("doc_id") != _NO_ID, F.col("doc_id")).alias("doc_id"), "text_hash", "item_id", "coverage", "reworded")
     )
 
 
@@ -226,12 +232,13 @@ def _matching(wanted, shorter: Sequence[int]):
                 which = keep[short]
                 same = np.column_stack([found["text"][which].astype(np.uint64), found["hash"][which], found["values"][which]])
                 keep = np.concatenate([keep[~short], which[np.unique(same, axis=0, return_index=True)[1]]])
-                yield _window_rows(found, part.column("doc_id"), keep, "values")
+                yield _window_rows(found, part, keep, "values")
 
     return run
 
 
 def without_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is not among ``leaks``, with all their columns."""
-    leaked = leaks.select(F.col("doc_id").alias("_leaked")).distinct()
-    return docs.join(leaked, docs["doc_id"].eqNullSafe(leaked["_leaked"]), "left_anti")
+    """The rows of ``docs`` whose doc_id and text are not among ``leaks``, with all their columns."""
+    leaked = leaks.select(F.col("doc_id").alias("_leaked"), F.col("text_hash").alias("_leaked_text")).distinct()
+    same = docs["doc_id"].eqNullSafe(leaked["_leaked"]) & (_text_hash(docs["text"]) == leaked["_leaked_text"])
+    return docs.join(leaked, same, "left_anti")

@@ -323,11 +323,30 @@ def join_near_duplicates(docs: DataFrame, *, percent: int = 80) -> DataFrame:
     )
 
 
-def keep_one_of_each(docs: DataFrame, joined: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each component of :func:`join_near_duplicates`: the smallest doc_id's.
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``_key`` for each document: its doc_id, if that stands for one text only.
 
-    Documents without words link to nothing and all stay. Rows that repeat a
-    doc_id give one row.
+    Otherwise it is a negative hash of doc_id and text, so that different texts
+    without an id, or with the same one, stay apart.
     """
-    stays = joined.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_stays"))
-    return docs.join(stays, docs["doc_id"].eqNullSafe(stays["_stays"]), "left_semi").dropDuplicates(["doc_id"])
+    own = F.xxhash64(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")))
+    texts = docs.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("_several")).agg(F.min(own).alias("low"), F.max(own).alias("high"))
+    several = stored(texts.where("low < high").select("_several"), "ids-of-several-texts")
+    marked = docs.join(several, docs["doc_id"] == several["_several"], "left")
+    unclear = F.col("doc_id").isNull() | F.col("_several").isNotNull()
+    return marked.withColumn("_key", F.when(unclear, own.bitwiseOR(F.lit(_NO_ID))).otherwise(F.col("doc_id").cast("long"))).drop("_several")
+
+
+def keep_one_of_each(docs: DataFrame, *, percent: int = 80) -> DataFrame:
+    """One row of ``docs`` for each group of documents that :func:`join_near_duplicates` links: the smallest doc_id's.
+
+    Rows are one document only if both doc_id and text are the same. A doc_id
+    that is null or stands for several texts counts as smaller than others.
+    Documents without words link to nothing, and all their rows stay.
+    """
+    has_words = F.coalesce("text", F.lit("")).rlike(r"[^\x20\x09-\x0D]")
+    keyed = _keyed(docs.where(has_words))
+    joined = join_near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"), percent=percent)
+    stays = joined.where("doc_id = component_id").select(F.col("doc_id").alias("_key"))
+    kept = keyed.join(stays, "_key", "left_semi").dropDuplicates(["_key"])
+    return kept.select(docs.columns).unionByName(docs.where(~has_words))

@@ -260,6 +260,27 @@ def test_short_benchmark_items_are_found_inside_longer_texts(spark):
     assert all(r.coverage == 1 for r in leaks)
 
 
+def test_clean_documents_stay_whatever_their_ids(spark):
+    # Ids are missing or repeated on purpose; the leaked question is made up for the test.
+    a, b, c, d, e = (_prose(60) for _ in range(5))
+    item = "Today Anna walks 3 miles to the shop and then Anna walks 4 miles home."
+    near = a.replace(" ", "  ") + " more"
+    texts = [(None, a), (None, b), (None, near), (7, c), (7, d), (8, d), (3, e), (2, e), (2, e), (None, None), (None, ""), (9, " ")]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in texts], "doc_id long, text string, source string")
+    kept = near_join.keep_one_of_each(docs)
+    left = [(r.doc_id, r.text) for r in kept.collect()]
+    assert kept.columns == docs.columns
+    assert len([t for _, t in left if t in (a, near)]) == 1
+    rest = [(None, b), (7, c), (7, d), (2, e), (None, None), (None, ""), (9, " ")]
+    assert sorted((x for x in left if x[1] not in (a, near)), key=repr) == sorted(rest, key=repr)
+
+    texts = [(None, item), (None, a), (None, None), (5, item), (5, b), (6, c)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    leaks = decontaminate.find_leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    left = {(r.doc_id, r.text) for r in decontaminate.without_leaks(docs, leaks).collect()}
+    assert left == {(None, a), (None, None), (5, b), (6, c)}
+
+
 def test_quality_scores_tell_shouting_and_stutter_from_prose(spark, empty):
     good = [(i, _prose(50)) for i in range(80)]
     bad = [(100 + i, _prose(50).upper() if i % 2 else " ".join(w for x in _prose(12).split() for w in [x] * 4)) for i in range(80)]
