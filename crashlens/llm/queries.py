@@ -7,10 +7,25 @@ returns a digest of the outcome by document.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm import decontaminate, exact_dedup, line_dedup, mixing, near_join, quality, sharding, span_dedup, toxicity, warc
+from crashlens.llm import (
+    collocations,
+    decontaminate,
+    exact_dedup,
+    line_dedup,
+    mixing,
+    near_join,
+    packing,
+    quality,
+    sharding,
+    span_dedup,
+    toxicity,
+    warc,
+)
 from crashlens.llm.common import stored
 from crashlens.sources.sinks import run_dir
 
@@ -97,3 +112,20 @@ def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixed.select(
         F.col("doc.doc_id").alias("doc_id"), "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")
     )
+
+
+def pack_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's pieces in training sequences of 4096 tokens.
+
+    ``tokenizer_dir`` holds ``word_bpe_49k.json`` and is by default the folder that
+    the environment variable ``TOKENIZER_DIR`` names.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    pieces = packing.tokenise(_table(spark, tables_dir, "documents"), f"{folder}/word_bpe_49k.json", words_apart=True)
+    digest = F.crc32("ids").alias("ids_crc32")
+    return packing.pack(pieces.select("doc_id", "piece", "start", "length", digest))
+
+
+def mine_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's 2000 strongest phrases of two or three words."""
+    return collocations.find_collocations(_table(spark, tables_dir, "documents"))
