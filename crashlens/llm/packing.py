@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crashlens.llm.bytehash import Words, slices, text_buffer
+from crashlens.llm.bytehash import Words, slices, span_hashes, text_buffer
 from crashlens.llm.common import Scratch, documents_of, stored
 
 #: Tokens in a sequence.
@@ -39,47 +40,99 @@ GROUP_ROWS = 200_000
 #: Rounds of exchange at most; sequences open after the last one stay as they are.
 ROUNDS = 8
 
+#: Text that is tokenised at once.
+SLICE_BYTES = 4_000_000
+
 #: Words whose ids a task remembers.
 KNOWN_WORDS = 1_000_000
 
+_IS_MARK, _IS_LETTER = np.zeros(256, bool), np.zeros(256, bool)
+_IS_MARK[list(b".,;:!?")] = True
+_IS_LETTER[65:91] = _IS_LETTER[97:123] = True
+# In UTF-8, 0xC3 leads the accented letters of western languages; only two of its followers are no letters.
+_IS_LETTER[0xC3] = _IS_LETTER[0x80:0xC0] = True
+_IS_LETTER[[0x97, 0xB7]] = False
+
 
 class WordIds:
     """Token ids of texts, encoding each distinct word once.
 
-    Only for tokenizers that drop white space and treat words apart, so that a
-    text's ids are those of its words. A 64-bit hash speaks for each word.
+    Only for tokenizers that mark the ends of words, drop white space, and treat
+    letters in a row and the marks after them apart, so that a text's ids are those
+    of its words and marks. A 64-bit hash speaks for each.
     """
 
     def __init__(self, tokenizer):
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        if not suffix:
+            raise ValueError("the tokenizer does not mark the ends of words")
         self.tokenizer = tokenizer
+        vocabulary = tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = 1
         self.forget()
 
     def forget(self) -> None:
         self.known, self.first, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
+    @staticmethod
+    def _without_marks(data: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where words start and end, with a mark after a letter as a word of its own, and each text's first one."""
+        marked = _IS_MARK[data[words.end - 1]] & _IS_LETTER[data[np.maximum(words.end - 2, words.start)]]
+        word = np.repeat(np.arange(len(marked)), 1 + marked)
+        is_mark = np.append(False, word[1:] == word[:-1])[: len(word)]
+        start = np.where(is_mark, words.end[word] - 1, words.start[word])
+        return start, words.end[word] - (marked[word] & ~is_mark), np.append(0, np.cumsum(1 + marked))[words.first]
+
+    def _encode_new(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the words from each ``start`` to each ``end`` of ``data``, and how many each word has.
+
+        Words of letters only are encoded as one text, where the tokens that end words tell them apart.
+        """
+        others = np.append(0, np.cumsum(~_IS_LETTER[data]))
+        plain = np.flatnonzero(others[start] == others[end])
+        size = end[plain] - start[plain] + 1
+        first = np.cumsum(size) - size
+        text = data[np.minimum(np.arange(size.sum()) + np.repeat(start[plain] - first, size), len(data) - 1)]
+        text[first + size - 1] = 32
+        rest = np.flatnonzero(others[start] != others[end])
+        raw = data.tobytes()
+        texts = [raw[a:b].decode("utf-8") for a, b in zip(start[rest].tolist(), end[rest].tolist(), strict=True)]
+        joined, *single = self.tokenizer.encode_batch_fast([text.tobytes().decode("utf-8"), *texts], add_special_tokens=False)
+        count = np.zeros(len(start), np.int64)
+        last = self.ends_word[joined.ids]
+        count[plain] = np.bincount(np.cumsum(last) - last, minlength=len(plain))
+        count[rest] = [len(found) for found in single]
+        ids = [joined.ids, *(found.ids for found in single)]
+        ids = np.fromiter(chain.from_iterable(ids), np.uint32, count.sum())
+        # From plain words first to the order given.
+        given = np.argsort(np.concatenate([plain, rest]))
+        size = count[np.concatenate([plain, rest])]
+        begins = (np.cumsum(size) - size)[given]
+        return ids[np.repeat(begins - (np.cumsum(count) - count), count) + np.arange(count.sum())], count
+
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end, and where each text's begin, plus the total."""
         data, offsets = text_buffer(column)
         words = Words(data, offsets)
-        kinds, place, kind = np.unique(words.hashes(lower=False), return_index=True, return_inverse=True)
+        start, end, first = self._without_marks(data, words)
+        kinds, place, kind = np.unique(span_hashes(data, start, end), return_index=True, return_inverse=True)
         if len(self.known) > KNOWN_WORDS:
             self.forget()
-        new = np.flatnonzero(~np.isin(kinds, self.known, assume_unique=True))
-        raw = data.tobytes()
-        texts = [raw[words.start[i] : words.end[i]].decode("utf-8") for i in place[new].tolist()]
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        size = np.array([len(ids) for ids in found], np.int64)
-        first = len(self.ids) + np.cumsum(size) - size
-        self.ids = np.concatenate([self.ids, *(np.array(ids, np.uint32) for ids in found)])
+        at = np.minimum(np.searchsorted(self.known, kinds), max(0, len(self.known) - 1))
+        new = np.flatnonzero(self.known[at] != kinds) if len(self.known) else np.arange(len(kinds))
+        ids, size = self._encode_new(data, start[place[new]], end[place[new]])
+        begins = len(self.ids) + np.cumsum(size) - size
+        self.ids = np.concatenate([self.ids, ids])
         known = np.concatenate([self.known, kinds[new]])
         order = np.argsort(known)
-        self.known, self.first = known[order], np.concatenate([self.first, first])[order]
+        self.known, self.first = known[order], np.concatenate([self.first, begins])[order]
         self.size = np.concatenate([self.size, size])[order]
         at = np.searchsorted(self.known, kinds)[kind]
         size = self.size[at]
         ends = np.append(0, np.cumsum(size))
-        return self.ids[np.repeat(self.first[at] - ends[:-1], size) + np.arange(ends[-1])], ends[words.first]
+        return self.ids[np.repeat(self.first[at] - ends[:-1], size) + np.arange(ends[-1])], ends[first]
 
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
@@ -91,10 +144,10 @@ def _cut(tokenizer_file: str, capacity: int, end_id: int, words_apart: bool):
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(tokenizer_file)
-        by_word = WordIds(tokenizer)
+        by_word = WordIds(tokenizer) if words_apart else None
         for batch in batches:
-            for part in slices(batch):
-                if words_apart:
+            for part in slices(batch, most=SLICE_BYTES):
+                if by_word:
                     ids, first = by_word.encode(part.column("text"))
                 else:
                     found = [e.ids for e in tokenizer.encode_batch_fast(part.column("text").to_pylist(), add_special_tokens=False)]
@@ -126,8 +179,8 @@ def tokenise(
 
     ``tokenizer_file`` is a file of the ``tokenizers`` library that every
     executor can open. ``end_id`` follows each document's own ids. With
-    ``words_apart`` every distinct word is encoded once, which is right only for
-    tokenizers that drop white space and treat words apart.
+    ``words_apart`` every distinct word is encoded once, which is faster and right
+    only for the tokenizers that :class:`WordIds` describes.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (ids of the document before
     the piece), ``length`` and ``ids`` (unsigned 32-bit, little-endian). Null and
