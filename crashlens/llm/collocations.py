@@ -31,7 +31,7 @@ from crashlens.llm.common import stored
 MARKS = ".,;:!?\n\x0b\x0c\r"
 
 #: Text in a shard.
-SHARD_BYTES = 8_000_000
+SHARD_BYTES = 3_000_000
 
 #: Bits of the filter; eight megabytes are sent to every executor.
 FILTER_BITS = 1 << 26
