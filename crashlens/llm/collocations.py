@@ -7,11 +7,12 @@ transform) tell all phrases that are one word longer, with their counts.
 Extending to the left and to the right in turn lists every phrase up to the
 longest length wanted. Shards add up their counts.
 
-Most long phrases occur once, so they are counted in two passes. A phrase is no
-more frequent than the shorter ones within it: the first pass counts those by
-hash and keeps the frequent ones in a filter of fixed size, and the second pass
-sends only what the filter lets through, as text. The filter never holds back a
-frequent phrase. When it fills up, more rows travel and the result is the same.
+Most long phrases occur once, and none is more frequent than the shorter ones
+within it. So phrases are counted by hash first, those of two words in one pass
+and one more word in each pass after it, and only those whose parts are frequent
+are counted at all. Frequent ones enter a filter of fixed size, and a last pass
+counts what it lets through as text. The filter never holds back a frequent
+phrase. When it fills up, more rows travel and the result is the same.
 """
 
 from __future__ import annotations
@@ -36,6 +37,9 @@ SHARD_BYTES = 3_000_000
 #: Bits of the filter; eight megabytes are sent to every executor.
 FILTER_BITS = 1 << 26
 
+#: Bits of a phrase's hash that are counted before the filter.
+KEY_BITS = 40
+
 _IS_MARK = np.zeros(256, bool)
 _IS_MARK[list(MARKS.encode())] = True
 _SEPARATES = _IS_MARK.copy()
@@ -135,51 +139,51 @@ class _Shard:
         return pc.binary_join_element_wise(*columns, b" ").cast(pa.string()) if len(words) > 1 else columns[0].cast(pa.string())
 
 
-def _count_keys(depth: int):
-    """Hash and count of every phrase of up to ``depth`` words in a shard."""
+    def may_be_frequent(self, words: list[np.ndarray], bits: np.ndarray) -> np.ndarray:
+        """Whether the filter has each phrase."""
+        key = self.keys(words) & np.uint64(64 * len(bits) - 1)
+        return (bits[(key >> np.uint64(6)).astype(np.int64)] >> (key & np.uint64(63))) & np.uint64(1) > 0
+
+
+def _count_keys(length: int, known):
+    """Hash and count of the phrases of ``length`` words in a shard, if what they consist of may be frequent.
+
+    Words alone come along with the phrases of two.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, most=SHARD_BYTES):
                 shard = _Shard(part)
-                if len(shard.ids):
-                    for words, count in phrases(shard.ids, depth):
-                        yield pa.RecordBatch.from_arrays([pa.array(shard.keys(words).view(np.int64)), pa.array(count)], ["key", "n"])
+                for words, count in phrases(shard.ids, length) if len(shard.ids) else ():
+                    if length > 2:
+                        if len(words) < length:
+                            continue
+                        may = shard.may_be_frequent(words[1:], known.value) & shard.may_be_frequent(words[:-1], known.value)
+                        words, count = [w[may] for w in words], count[may]
+                    # Fewer bits travel lighter. Phrases that share a key only pass the filter together.
+                    key = shard.keys(words) & np.uint64((1 << KEY_BITS) - 1)
+                    yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(count)], ["key", "n"])
 
     return run
 
 
-def _count_texts(depth: int, bits):
-    """Language, text and count of the phrases that may be frequent, and each document set's number of words."""
+def _count_texts(longest: int, known):
+    """Language, text and count of the phrases that the filter has, and each document's number of words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["lang", "phrase", "words", "n"]
         for batch in batches:
             for part in slices(batch, most=SHARD_BYTES):
                 shard, lang = _Shard(part), part.column("lang")
-                known = bits.value
-                size = len(part)
-                yield pa.RecordBatch.from_arrays(
-                    [lang, pa.array([""] * size, pa.string()), pa.array(np.zeros(size, np.int32)), pa.array(shard.words.count)], names
-                )
-                if not len(shard.ids):
-                    continue
-                for words, count in phrases(shard.ids, depth):
-                    may = np.ones(len(count), bool)
-                    for inner in [words] if len(words) < depth else [words[1:], words[:-1]]:
-                        key = shard.keys(inner) & np.uint64(FILTER_BITS - 1)
-                        may &= (known[(key >> np.uint64(6)).astype(np.int64)] >> (key & np.uint64(63))) & np.uint64(1) > 0
+                found = [(lang, pa.array([""] * len(part), pa.string()), 0, shard.words.count)]
+                for words, count in phrases(shard.ids, longest) if len(shard.ids) else ():
+                    may = shard.may_be_frequent(words, known.value)
                     words = [w[may] for w in words]
                     if len(words[0]):
-                        yield pa.RecordBatch.from_arrays(
-                            [
-                                lang.take(pa.array(shard.row[words[0] - 1])),
-                                shard.texts(words),
-                                pa.array(np.full(len(words[0]), len(words), np.int32)),
-                                pa.array(count[may]),
-                            ],
-                            names,
-                        )
+                        found.append((lang.take(pa.array(shard.row[words[0] - 1])), shard.texts(words), len(words), count[may]))
+                for langs, texts, length, count in found:
+                    lengths = pa.array(np.full(len(count), length, np.int32))
+                    yield pa.RecordBatch.from_arrays([langs, texts, lengths, pa.array(count)], ["lang", "phrase", "words", "n"])
 
     return run
 
@@ -201,12 +205,17 @@ def count_phrases(docs: DataFrame, *, most_words: int, least: int) -> DataFrame:
     """
     spark = docs.sparkSession
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    keys = texts.mapInArrow(_count_keys(most_words - 1), "key long, n long")
-    bits = spark.sparkContext.broadcast(_filter_of(keys.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)))
-    found = texts.mapInArrow(_count_texts(most_words, bits), "lang string, phrase string, words int, n long")
+    bits = np.zeros(FILTER_BITS // 64, np.uint64)
+    known = spark.sparkContext.broadcast(bits)
+    for length in range(2, most_words + 1):
+        keys = texts.mapInArrow(_count_keys(length, known), "key long, n long")
+        bits = bits | _filter_of(keys.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
+        known.unpersist()
+        known = spark.sparkContext.broadcast(bits)
+    found = texts.mapInArrow(_count_texts(most_words, known), "lang string, phrase string, words int, n long")
     counted = found.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
     counted = stored(counted.where((F.col("n") >= least) | (F.col("words") == 0)), "phrase-counts")
-    bits.unpersist()
+    known.unpersist()
     return counted
 
 
