@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crashlens.plans import analyses as A
-from crashlens.sources.sinks import delete_path, run_dir, write_result
-from crashlens.sources.tables import REQUIRED_COLUMNS, CrashTables, check_required_columns, distinct_rows
+from crashlens.sources.sinks import delete_path, read_result, run_dir, write_result
+from crashlens.sources.tables import (
+    REQUIRED_COLUMNS,
+    CrashTables,
+    check_required_columns,
+    distinct_rows,
+    read_tables_at,
+)
 
 # The tables the eight analyses read.
 ANALYSIS_TABLES = ("units", "persons", "charges", "damages")
@@ -98,6 +106,86 @@ def run_crash_analyses(
     return spark.createDataFrame(written, schema)
 
 
+@dataclass(frozen=True)
+class RunConfiguration:
+    """Where a run finds its six tables and stores its eight answers, and in which format."""
+
+    inputs: Mapping[str, str]
+    outputs: Mapping[str, str]
+    output_format: str = "parquet"
+
+
+# The names that a configuration file has for the tables and for each analysis's folder.
+INPUT_NAMES = {
+    "Charges": "charges",
+    "Damages": "damages",
+    "Endorse": "endorsements",
+    "Primary_Person": "persons",
+    "Units": "units",
+    "Restrict": "restrictions",
+}
+OUTPUT_NAMES = {f"output_path_{a.label[1:]}": a.label for a in ANALYSES}
+
+
+def read_configuration(spark: SparkSession, path: str) -> RunConfiguration:
+    """Read a JSON file with ``Input_File_Paths``, ``Output_File_Paths`` and ``Output_File_Format``.
+
+    Spark reads it, so it may lie in any store that the tables can lie in. Fails,
+    naming them, when paths are missing. The format is Parquet if none is given.
+    """
+    settings = json.loads(spark.read.text(path, wholetext=True).first()[0])
+
+    def paths(section: str, names: Mapping[str, str]) -> dict[str, str]:
+        given = settings.get(section) or {}
+        missing = [name for name in names if not given.get(name)]
+        if missing:
+            raise ValueError(f"no path in {section} for {', '.join(missing)}")
+        return {ours: given[name] for name, ours in names.items()}
+
+    return RunConfiguration(
+        paths("Input_File_Paths", INPUT_NAMES),
+        paths("Output_File_Paths", OUTPUT_NAMES),
+        settings.get("Output_File_Format") or "parquet",
+    )
+
+
+def run_configured_analyses(spark: SparkSession, configuration: RunConfiguration, input_format: str = "csv") -> DataFrame:
+    """Run all eight analyses from the configured files; returns what :func:`run_crash_analyses` returns.
+
+    A missing file or required column, also in the two tables that no analysis
+    reads, stops the run before any analysis.
+    """
+    raw = read_tables_at(spark, configuration.inputs, input_format)
+    check_required_columns(raw)
+    return run_crash_analyses(spark, raw, configuration.outputs, configuration.output_format)
+
+
+def read_answers(spark: SparkSession, configuration: RunConfiguration) -> DataFrame:
+    """Every stored row of the eight analyses: ``analysis``, ``value`` and, for A5, ``ethnicity``.
+
+    ``value`` is the row's crash id, state, make, body style or ZIP as text.
+    """
+    columns = {
+        "A1": "CRASH_ID",
+        "A2": "CRASH_ID",
+        "A3": "DRVR_LIC_STATE_ID",
+        "A4": "VEH_MAKE_ID",
+        "A5": "VEH_BODY_STYL_ID",
+        "A6": "DRVR_ZIP",
+        "A7": "CRASH_ID",
+        "A8": "VEH_MAKE_ID",
+    }
+    answers = []
+    for label, column in columns.items():
+        stored = read_result(spark, configuration.outputs[label], configuration.output_format)
+        if column not in stored.columns:  # JSON leaves a column out when all its values are NULL
+            stored = stored.withColumn(column, F.lit(None))
+        ethnicity = F.col("PRSN_ETHNICITY_ID") if "PRSN_ETHNICITY_ID" in stored.columns else F.lit(None)
+        value = F.col(column).cast("string").alias("value")
+        answers.append(stored.select(F.lit(label).alias("analysis"), value, ethnicity.cast("string").alias("ethnicity")))
+    return reduce(DataFrame.unionByName, answers)
+
+
 # Reference SQL for the rows each analysis stores (DuckDB, raw tables as views).
 RUN_CRASH_ANALYSES_SQL = "\nUNION ALL\n".join(
     f"SELECT '{label}' AS analysis, CAST(count(*) AS BIGINT) AS rows_written FROM ({sql})"
@@ -112,3 +200,18 @@ RUN_CRASH_ANALYSES_SQL = "\nUNION ALL\n".join(
         ("A8", A.TOP_SPEEDING_MAKES_SQL),
     )
 )
+
+# Reference SQL for :func:`read_answers` (DuckDB, raw tables as views).
+STORED_ANSWERS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{label}' AS analysis, CAST({value} AS VARCHAR) AS value, {ethnicity} AS ethnicity FROM ({sql})"
+    for label, value, ethnicity, sql in (
+        ("A1", "CRASH_ID", "NULL", A.MALE_FATALITY_CRASHES_SQL),
+        ("A2", "CRASH_ID", "NULL", A.TWO_WHEELER_UNITS_SQL),
+        ("A3", "DRVR_LIC_STATE_ID", "NULL", A.TOP_STATE_FOR_FEMALE_INVOLVEMENT_SQL),
+        ("A4", "VEH_MAKE_ID", "NULL", A.MAKES_BY_CASUALTY_RANK_SQL),
+        ("A5", "VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID", A.TOP_ETHNICITY_BY_BODY_STYLE_SQL),
+        ("A6", "DRVR_ZIP", "NULL", A.TOP_ALCOHOL_ZIP_CODES_SQL),
+        ("A7", "CRASH_ID", "NULL", A.SEVERE_INSURED_NO_PROPERTY_DAMAGE_SQL),
+        ("A8", "VEH_MAKE_ID", "NULL", A.TOP_SPEEDING_MAKES_SQL),
+    )
+)

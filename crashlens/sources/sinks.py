@@ -7,27 +7,35 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: The CSV dialect of every file read or written: a header, quotes doubled within quotes, and records
+#: that may span lines. Outer spaces are part of a value.
+CSV_DIALECT = {
+    "header": True,
+    "multiLine": True,
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+#: Stands for NULL in stored CSV results, so that a row whose only column is NULL is no blank line.
+CSV_NULL = r"\N"
+
 
 def write_result(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists") -> None:
     """Store a result in ``fmt`` at ``path``.
 
     ``mode`` follows Spark's save modes; overwriting is opt-in. CSV output
-    carries a header so it reads back by column name. CSV writes NULL as an
-    empty field, so a row whose only column is NULL becomes an empty line,
-    which CSV readers skip; Parquet and JSON keep such rows.
+    carries a header so it reads back by column name, and ``CSV_NULL`` for NULL.
     """
-    writer = df.write.format(fmt).mode(mode)
-    if fmt == "csv":
-        writer = writer.option("header", True)
-    writer.save(path)
+    options = {**CSV_DIALECT, "nullValue": CSV_NULL} if fmt == "csv" else {}
+    df.write.format(fmt).mode(mode).options(**options).save(path)
 
 
 def read_result(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read back a result stored by :func:`write_result`."""
-    reader = spark.read.format(fmt)
-    if fmt == "csv":
-        reader = reader.option("header", True)
-    return reader.load(path)
+    options = {**CSV_DIALECT, "nullValue": CSV_NULL} if fmt == "csv" else {}
+    return spark.read.format(fmt).options(**options).load(path)
 
 
 def shared_dir(spark: SparkSession) -> str:

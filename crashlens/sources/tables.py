@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from crashlens.sources.sinks import CSV_DIALECT
+
 CRASH_TABLES = ("units", "persons", "charges", "damages", "endorsements", "restrictions")
 
 # Columns the analyses read, per table; a load fails before any analysis
@@ -62,14 +64,16 @@ def table_path(tables_dir: str, name: str, fmt: str = "parquet") -> str:
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet", schema: T.StructType | None = None) -> DataFrame:
     """Read one raw table with all its columns.
 
-    CSV files are read with their header, every column as a nullable string;
-    an empty field becomes NULL while ``NA`` stays text. Parquet and ORC keep
-    the stored types. A declared ``schema`` is applied by column name.
+    CSV files are read with their header, every column as a nullable string. An
+    empty field becomes NULL, while ``""`` is empty text and ``NA`` stays text.
+    Quoted values may hold commas, doubled quotes and line breaks, so one task
+    reads a whole file; a large extract should come as a folder of files. Parquet
+    and ORC keep the stored types. A declared ``schema`` is applied by column name.
     """
     reader = spark.read.format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", True).option("inferSchema", False).option("multiLine", False)
-        df = reader.load(path)
+        # With the default mark for NULL, which is empty text, Spark would read "" as NULL too.
+        df = reader.options(**CSV_DIALECT, nullValue="\0").load(path)
         if schema is not None:
             df = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
         return df

@@ -107,9 +107,6 @@ def test_pipeline_stores_every_analysis(spark, csv_dir, tmp_path, fmt):
     # A rerun replaces the stored rows instead of adding to them.
     run_crash_analyses(spark, raw, outputs, fmt).collect()
     for label, count in expected_counts.items():
-        if fmt == "csv" and label == "A1":
-            # A CSV line holding only NULL is empty, and CSV readers skip empty lines.
-            count -= 1
         assert read_result(spark, outputs[label], fmt).count() == count
     stored_zips = sorted(r.DRVR_ZIP or "" for r in read_result(spark, outputs["A6"], fmt).collect())
     assert stored_zips == ["", "07001", "75002", "75003"]
