@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from crashlens.plans import analyses as A
 from crashlens import streaming
-from crashlens.plans import approx, profiles, quality, timing, vehicles, versions
+from crashlens.plans import approx, causes, history, profiles, quality, spellings, timing, vehicles, versions
 from crashlens.plans.pipeline import ANALYSES, ANALYSIS_TABLES
 from crashlens.plans.pipeline import run_crash_analyses as _run_crash_analyses
 from crashlens.sources.schemas import SCHEMAS
-from crashlens.sources.sinks import is_folder, path_exists, read_result, run_dir, write_result
+from crashlens.sources.sinks import is_folder, path_exists, read_result, run_dir, stored, write_result
 from crashlens.sources.tables import CRASH_TABLES, check_required_columns, distinct_rows, read_tables
 from crashlens.sources.versioned import merge_latest_versions, read_latest_versions
 
@@ -333,6 +333,44 @@ def casualty_reporting_triangle(spark: SparkSession, tables_dir: str) -> DataFra
     return versions.casualty_reporting_triangle(_raw(spark, tables_dir, "units")["units"])
 
 
+def frequent_cause_charge_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contributing factors and charges that often come together on a unit."""
+    raw = _raw(spark, tables_dir, "units", "charges")
+    return causes.frequent_cause_charge_sets(raw["units"], raw["charges"])
+
+
+def fatality_risk_model(spark: SparkSession, tables_dir: str, model: str | None = None) -> DataFrame:
+    """Every person's risk of being killed, from a model that is stored at ``model`` for scoring others."""
+    raw = _raw(spark, tables_dir, "units", "persons")
+    cases = stored(causes.risk_cases(raw["units"], raw["persons"]), "risk-cases")
+    model = model or run_dir(spark, "risk-model")
+    write_result(causes.fit_risk_model(cases), model, mode="overwrite")
+    return causes.score_risk(cases, read_result(spark, model)).select(*versions.PERSON_KEY, "killed", "risk")
+
+
+def repair_code_spellings(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Values that are not their label's standard spelling; all six tables are stored without them in ``output``."""
+    tables = read_tables(spark, tables_dir)
+    return spellings.repair_spellings(tables, output or run_dir(spark, "repaired-tables"))
+
+
+def charges_with_unit_record(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each charge beside its unit's record as it stood when the charge was filed."""
+    raw = _raw(spark, tables_dir, "charges", "units")
+    return history.charges_with_unit_record(raw["charges"], raw["units"])
+
+
+def casualty_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Casualties by make, body style and plate state, with every subtotal."""
+    (units,) = _distinct(spark, tables_dir, "units")
+    return history.casualty_subtotals(units)
+
+
+def crash_bursts_by_plate_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of crashes of one plate state's vehicles, at most an hour from one to the next."""
+    return history.crash_bursts_by_plate_state(_raw(spark, tables_dir, "units")["units"])
+
+
 def repeat_vehicle_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For VINs seen in several crashes: crashes, killed persons and the vehicle's casualties."""
     units, persons = _distinct(spark, tables_dir, "units", "persons")

@@ -6,7 +6,7 @@ import pytest
 
 from conftest import duckdb_over, normalise
 from crashlens import jobs
-from crashlens.plans import analyses, pipeline, profiles, quality, timing, versions
+from crashlens.plans import analyses, history, pipeline, profiles, quality, spellings, timing, versions
 from crashlens.sources import tables
 
 # Job and the reference SQL stating what it returns.
@@ -91,6 +91,10 @@ CHECKED = {
     "casualty_reporting_triangle": (jobs.casualty_reporting_triangle, versions.CASUALTY_REPORTING_TRIANGLE_SQL),
     "crash_time_of_day_profile": (jobs.crash_time_of_day_profile, timing.CRASH_TIME_OF_DAY_PROFILE_SQL),
     "repeat_vehicle_severity": (jobs.repeat_vehicle_severity, profiles.REPEAT_VEHICLE_SEVERITY_SQL),
+    "repair_code_spellings": (jobs.repair_code_spellings, spellings.ODD_SPELLINGS_SQL),
+    "charges_with_unit_record": (jobs.charges_with_unit_record, history.CHARGES_WITH_UNIT_RECORD_SQL),
+    "casualty_subtotals": (jobs.casualty_subtotals, history.CASUALTY_SUBTOTALS_SQL),
+    "crash_bursts_by_plate_state": (jobs.crash_bursts_by_plate_state, history.CRASH_BURSTS_BY_PLATE_STATE_SQL),
 }
 
 CORE = [
