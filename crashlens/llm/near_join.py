@@ -10,8 +10,10 @@ in size and differ in few members, which signatures exploit:
   be differences, so that some group holds at most one. Each group is cut in
   three parts. One difference leaves two parts alike, so of the three ways to
   take two parts, one gives both sets the same signature.
-* Small sets use their smallest members as signatures instead, one for each
-  difference allowed plus one.
+* Small sets use their first members as signatures instead, one for each difference
+  allowed plus one. Any order that all sets follow will do. Ours puts members that
+  many documents share last, so a passage found everywhere brings no sets together
+  that have enough members of their own.
 
 Large sets would need very many groups; ``GROUPS`` of them are enough to leave
 a linked pair without a common signature once in millions.
@@ -46,6 +48,12 @@ SMALL = 128
 #: First-level groups of the domain that give signatures.
 GROUPS = 20
 
+#: Places in the table of how common members are; a few megabytes are sent to every executor.
+COMMON_PLACES = 1 << 22
+
+#: Documents of one task that a member must be in to enter that table.
+COMMON_LEAST = 3
+
 #: Bytes of a sketch: one checksum for each part of the domain.
 SKETCH_BYTES = 256
 
@@ -77,11 +85,41 @@ def size_bands(largest: int, similarity: float) -> list[int]:
     return tops
 
 
-def signatures(members: np.ndarray, tops: list[int], similarity: float) -> np.ndarray:
-    """The signatures of one set, whose members come in ascending order."""
+def _places(members: np.ndarray) -> np.ndarray:
+    return (members & np.uint64(COMMON_PLACES - 1)).astype(np.int64)
+
+
+def how_common(rows: DataFrame, similarity: float) -> np.ndarray:
+    """How common the members of small sets are, by place in a table of fixed size: 0 for rare ones, else in powers of 2.
+
+    Only members that are in ``COMMON_LEAST`` documents of a task count, which
+    keeps what tasks send small. The table decides about an order, never about a
+    link, so neither this nor members that share a place can change a result.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COMMON_PLACES, np.int32)
+        for batch in batches:
+            for part in slices(batch):
+                members, first = shingle_sets(part.column("text"))
+                size = np.diff(first)
+                small = np.repeat(size <= SMALL / similarity, size)
+                counts += np.bincount(_places(members[small]), minlength=COMMON_PLACES).astype(np.int32)
+        place = np.flatnonzero(counts >= COMMON_LEAST)
+        yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(counts[place].astype(np.int64))], ["place", "n"])
+
+    found = rows.select("text").mapInArrow(run, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    table = np.zeros(COMMON_PLACES, np.uint8)
+    table[found["place"].to_numpy()] = np.log2(found["n"].to_numpy()).astype(np.uint8)
+    return table
+
+
+def signatures(members: np.ndarray, common: np.ndarray, tops: list[int], similarity: float) -> np.ndarray:
+    """The signatures of one set, whose members come in ascending order; ``common`` tells how common each is."""
     size, out = len(members), []
     if size <= SMALL / similarity:
-        out.append(mix(members[: size - math.ceil(similarity * size - 1e-9) + 1] ^ np.uint64(1)))
+        ordered = members[np.argsort(common, kind="stable")] if common.any() else members
+        out.append(mix(ordered[: size - math.ceil(similarity * size - 1e-9) + 1] ^ np.uint64(1)))
     if size > SMALL:
         band = int(np.searchsorted(tops, size))
         for instance in (band, band + 1):  # pairs within a band, and pairs with the band above
@@ -111,7 +149,7 @@ def _sketches(members: np.ndarray, first: np.ndarray) -> np.ndarray:
     return sums.astype(np.int64).astype(np.uint8).reshape(-1, SKETCH_BYTES)
 
 
-def _describe(similarity: float):
+def _describe(similarity: float, table):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
@@ -122,7 +160,8 @@ def _describe(similarity: float):
                 np.cumsum(members, out=running[0, 1:])
                 np.cumsum(mix(members), out=running[1, 1:])
                 keys = running[:, first[1:]] - running[:, first[:-1]]
-                signed = [signatures(members[a:b], tops, similarity) for a, b in zip(first[:-1], first[1:], strict=True)]
+                common = table.value[_places(members)]
+                signed = [signatures(members[a:b], common[a:b], tops, similarity) for a, b in zip(first[:-1], first[1:], strict=True)]
                 bounds = np.concatenate([[0], np.cumsum([len(s) for s in signed])])
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -206,7 +245,7 @@ def _close_pairs(similarity: float):
         ids, component = table["doc_id"].to_numpy(), table["component"].to_numpy()
         size, side = table["n_shingles"].to_numpy(), table["side"].to_numpy()
         sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, SKETCH_BYTES)
-        # Side 0 meets side 1; within a tile on the diagonal all rows are on both sides.
+        # Side 0 meets side 1, and rows of side 2 are on both.
         left, right = np.flatnonzero(side != 1), np.flatnonzero(side != 0)
         src, dst = [], []
         for i in left:
@@ -237,7 +276,9 @@ def join_near_duplicates(docs: DataFrame, *, percent: int = 80) -> DataFrame:
     similarity = percent / 100
     rows = documents_of(docs).withColumn("doc_id", F.coalesce("doc_id", F.lit(_NO_ID)))
     scratch = Scratch(docs.sparkSession, "near-duplicates")
-    described = scratch.stored(rows.mapInArrow(_describe(similarity), _DESCRIBED), "described")
+    table = docs.sparkSession.sparkContext.broadcast(how_common(rows, similarity))
+    described = scratch.stored(rows.mapInArrow(_describe(similarity, table), _DESCRIBED), "described")
+    table.unpersist()
     ids = described.groupBy("doc_id").agg(F.max(F.struct("n_shingles", "key1", "key2")).alias("s")).select("doc_id", "s.*")
     ids = scratch.stored(ids, "ids")
     alike = ["n_shingles", "key1", "key2"]
@@ -280,31 +321,26 @@ def join_near_duplicates(docs: DataFrame, *, percent: int = 80) -> DataFrame:
     labels = connected_components(nodes, links)
     # Then, those that a signature brings together but no link has yet.
     placed = members.select("signature", "doc_id").join(labels.withColumnRenamed("node", "doc_id"), "doc_id")
+    # All but the largest component are in every tile; sets of that one are in a single tile, since no two of them need to meet.
+    parts = placed.groupBy("signature", "component").agg(F.count("*").alias("n"))
     mixed = stored(
-        placed.groupBy("signature")
-        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
-        .where("low < high")
-        .select("signature", F.ceil(F.col("n") / TILE).cast("int").alias("tiles")),
+        parts.groupBy("signature")
+        .agg(F.max(F.struct("n", "component"))["component"].alias("largest"), F.count("*").alias("parts"), F.sum("n").alias("n"))
+        .where("parts > 1")
+        .select("signature", "largest", F.ceil(F.col("n") / TILE).cast("int").alias("tiles")),
         "open-signatures",
     )
-    tile = F.pmod(F.xxhash64("doc_id", "signature"), F.col("tiles")).cast("int")
-    # A row of tile t meets every tile: as the lower of the pair on side 0, as the higher on side 1.
-    meets = F.transform(
-        F.sequence(F.lit(0), F.col("tiles") - 1),
-        lambda other: F.struct(
-            F.least(other, F.col("tile")).alias("low"),
-            F.greatest(other, F.col("tile")).alias("high"),
-            F.when(other == F.col("tile"), 2).when(other > F.col("tile"), 0).otherwise(1).alias("side"),
-        ),
-    )
+    own = F.pmod(F.xxhash64("doc_id", "signature"), F.col("tiles")).cast("int")
+    in_largest = F.col("component") == F.col("largest")
     tiled = (
         placed.join(mixed, "signature")
-        .withColumn("tile", tile)
-        .select("signature", "doc_id", "component", F.explode(meets).alias("m"))
+        .withColumn("own", own)
+        .withColumn("tile", F.explode(F.when(in_largest, F.array("own")).otherwise(F.sequence(F.lit(0), F.col("tiles") - 1))))
+        .withColumn("side", F.when(in_largest, 1).when(F.col("tile") == F.col("own"), 2).otherwise(0))
         .join(sets.select("doc_id", "n_shingles", "sketch"), "doc_id")
-        .select("signature", "m.*", "doc_id", "component", "n_shingles", "sketch")
+        .select("signature", "tile", "side", "doc_id", "component", "n_shingles", "sketch")
     )
-    close = tiled.groupBy("signature", "low", "high").applyInArrow(_close_pairs(similarity), "src long, dst long").distinct()
+    close = tiled.groupBy("signature", "tile").applyInArrow(_close_pairs(similarity), "src long, dst long").distinct()
     close = stored(close, "close-pairs")
     # Few sets are in such pairs, so they are picked out before they are moved to meet each other.
     ends = close.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct()

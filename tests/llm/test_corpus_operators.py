@@ -188,17 +188,37 @@ def test_filter_before_the_shuffle_keeps_every_candidate(spark, monkeypatch, wor
     assert near_join._likely(rows, wanted.limit(0)).count() == 0
 
 
-def test_large_linked_sets_share_a_signature():
+def test_linked_sets_share_a_signature():
     rng = np.random.default_rng(0)
-    for size in (129, 400, 3000):
+
+    def common(members):
+        return (members % np.uint64(5)).astype(np.uint8)
+
+    for size in (20, 129, 400, 3000):
         for _ in range(20):
             members = np.sort(rng.integers(0, 1 << 63, size, dtype=np.uint64))
             other = np.sort(np.append(members[size // 10 :], rng.integers(0, 1 << 63, size // 10, dtype=np.uint64)))
             tops = near_join.size_bands(10_000, 0.8)
-            assert np.intersect1d(*(near_join.signatures(x, tops, 0.8) for x in (members, other))).size
+            assert np.intersect1d(*(near_join.signatures(x, common(x), tops, 0.8) for x in (members, other))).size
             assert (near_join.unpack(near_join.pack(members)) == members & np.uint64((1 << 40) - 1)).all()
 
 
+def test_a_common_passage_brings_no_small_sets_together(spark):
+    passage = _prose(40)
+    texts = [f"{_prose(25)} {passage} {_prose(25)}" for _ in range(60)]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
+    table = near_join.how_common(rows, 0.8)
+    members, first = near_join.shingle_sets(pa.array(texts))
+    common = table[near_join._places(members)]
+    assert (common > 0).sum() >= 36 * len(texts)
+
+    def shared(common):
+        signed = [near_join.signatures(members[a:b], common[a:b], [128], 0.8) for a, b in zip(first[:-1], first[1:])]
+        return len(np.concatenate(signed)) - len(np.unique(np.concatenate(signed)))
+
+    assert shared(common) == 0 < shared(np.zeros_like(common))
+
+
 def test_benchmark_leaks(spark, docs, empty):
     items = spark.createDataFrame(
         [(1, "Today Anna walks 3 miles to the shop and then Anna walks 4 miles home."), (2, None), (3, "5 6 7")], "item_id long, text string"
