@@ -78,46 +78,40 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             raw = memoryview(np.ascontiguousarray(data))
             digests = [hashlib.sha256(raw[a:b]).hexdigest() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(fingerprints(data, offsets)), pa.array(np.diff(offsets)), pa.array(digests)],
-                ["doc_id", "fingerprint", "n_bytes", "text_sha256"],
+                [part.column("doc_id"), part.column("text_key"), pa.array(fingerprints(data, offsets)), pa.array(np.diff(offsets)), pa.array(digests)],
+                ["doc_id", "text_key", "fingerprint", "n_bytes", "text_sha256"],
             )
 
 
 def find_equal_texts(docs: DataFrame) -> DataFrame:
     """Group documents with identical texts; the largest doc_id of a group stays.
 
-    Returns one row per document: ``doc_id``, ``keep_id`` (the document that
-    stays), ``group_size``, ``kept`` and ``text_sha256``.
+    Returns one row for each row of ``docs``: ``doc_id``, ``keep_id`` (the document
+    that stays), ``group_size``, ``kept`` and ``text_sha256``.
 
     A null text is an empty one, and all empty texts are equal. A null doc_id
-    counts as the smallest. Rows that repeat both doc_id and text are one
-    document and give one row.
+    counts as the smallest. Rows may repeat a doc_id, with the same text or
+    another: each is a document of its own, and one row of every group is kept.
     """
-    rows = documents_of(docs).withColumn("doc_id", F.coalesce("doc_id", F.lit(_NO_ID)))
-    marks = stored(
-        rows.mapInArrow(_describe, "doc_id long, fingerprint long, n_bytes long, text_sha256 string").distinct(),
-        "fingerprints",
-    )
+    rows = documents_of(docs).withColumn("doc_id", F.coalesce("doc_id", F.lit(_NO_ID))).withColumn("text_key", F.xxhash64("text"))
+    described = rows.mapInArrow(_describe, "doc_id long, text_key long, fingerprint long, n_bytes long, text_sha256 string")
+    marks = stored(described.withColumn("row", F.monotonically_increasing_id()), "fingerprints")
+    row = F.struct("doc_id", "text_key", "row")
     alike = ["fingerprint", "n_bytes"]
-    groups = stored(
-        marks.groupBy(*alike).agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("n")).where("n > 1"),
-        "fingerprint-groups",
-    )
-    different = _texts_that_differ(rows, marks.join(groups, alike).select("doc_id", "keep_id"))
+    groups = stored(marks.groupBy(*alike).agg(F.max(row).alias("keep"), F.count("*").alias("n")).where("n > 1"), "fingerprint-groups")
+    pairs = marks.join(groups, alike).select("doc_id", "text_key", F.struct("keep.doc_id", "keep.text_key").alias("keep"))
+    different = _texts_that_differ(rows, pairs.distinct())
     # Documents that share a fingerprint by accident are grouped by their digest instead.
-    parts = marks.join(different, "doc_id", "left").withColumn("apart", F.when(F.col("differs"), F.col("text_sha256")))
+    parts = marks.join(different, ["doc_id", "text_key"], "left").withColumn("apart", F.when(F.col("differs"), F.col("text_sha256")))
     parts = parts.withColumn("apart", F.coalesce("apart", F.lit(""))).drop("differs")
     alike = [*alike, "apart"]
-    final = stored(
-        parts.groupBy(*alike).agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("n")).where("n > 1"),
-        "equal-texts",
-    )
-    joined = parts.join(final, alike, "left").withColumn("keep_id", F.coalesce("keep_id", "doc_id"))
+    final = stored(parts.groupBy(*alike).agg(F.max(row).alias("keep"), F.count("*").alias("n")).where("n > 1"), "equal-texts")
+    joined = parts.join(final, alike, "left").withColumn("keep", F.coalesce("keep", row))
     return joined.select(
         F.when(F.col("doc_id") != _NO_ID, F.col("doc_id")).alias("doc_id"),
-        F.when(F.col("keep_id") != _NO_ID, F.col("keep_id")).alias("keep_id"),
+        F.when(F.col("keep.doc_id") != _NO_ID, F.col("keep.doc_id")).alias("keep_id"),
         F.coalesce("n", F.lit(1)).cast("long").alias("group_size"),
-        (F.col("doc_id") == F.col("keep_id")).alias("kept"),
+        (F.col("row") == F.col("keep.row")).alias("kept"),
         "text_sha256",
     )
 
@@ -126,21 +120,23 @@ def _texts_that_differ(rows: DataFrame, pairs: DataFrame) -> DataFrame:
     """Compare each text with the one that would stay for it, one chunk at a time.
 
     Chunks are rows of their own, so neither a huge text nor a huge group has
-    to fit in one task. Returns the ``doc_id`` of texts that differ.
+    to fit in one task. ``pairs`` and the result name a text by its ``doc_id`` and
+    ``text_key``, since rows may share an id.
     """
     chunk = F.substring(F.col("text").cast("binary"), F.col("chunk_no") * CHUNK_BYTES + 1, F.lit(CHUNK_BYTES))
     last = F.floor(F.octet_length("text") / CHUNK_BYTES).cast("int")
     chunks = stored(
-        rows.join(pairs, "doc_id")
+        rows.join(pairs, ["doc_id", "text_key"])
         .withColumn("chunk_no", F.explode(F.sequence(F.lit(0), last)))
-        .select("doc_id", "keep_id", "chunk_no", chunk.alias("chunk")),
+        .select("doc_id", "text_key", "keep", "chunk_no", chunk.alias("chunk")),
         "texts-to-compare",
     )
-    kept = chunks.where("doc_id = keep_id").select("keep_id", "chunk_no", F.col("chunk").alias("kept_chunk"))
+    is_kept = (F.col("doc_id") == F.col("keep.doc_id")) & (F.col("text_key") == F.col("keep.text_key"))
+    kept = chunks.where(is_kept).dropDuplicates(["keep", "chunk_no"]).select("keep", "chunk_no", F.col("chunk").alias("kept_chunk"))
     return (
-        chunks.where("doc_id != keep_id")
-        .join(kept, ["keep_id", "chunk_no"])
+        chunks.where(~is_kept)
+        .join(kept, ["keep", "chunk_no"])
         .where("chunk != kept_chunk")
-        .select("doc_id", F.lit(True).alias("differs"))
+        .select("doc_id", "text_key", F.lit(True).alias("differs"))
         .distinct()
     )
