@@ -4,20 +4,22 @@ Among all document rates that give every source its target number of tokens,
 entropy balancing takes those closest to 1 in relative entropy. Here a rate is
 also bounded by ``most`` copies, which turns the entropy into that of a
 bounded choice. The convex dual has one multiplier for each source, and the
-rates are its exponential tilt::
+rates are exponential tilts by document size::
 
-    rate = most * exp(m) / (most - 1 + exp(m))        (1 at m = 0, below most)
+    rate(size) = most / (1 + (most - 1) * exp(-multiplier * size))        (1 at 0, below most)
 
-Newton's method finds each multiplier from its source's tokens. The steps are
-column expressions over the table of sources, so they run wherever Spark keeps
-that table. Rates then become whole copies, with the rounding error carried from
-each document to the next.
+Meeting a target this way changes the fewest documents: a source that must
+shrink gives up long texts first, and one that must grow repeats them. Newton's
+method finds the multipliers. Each step is one aggregate over the counts of
+documents by source and size, which are far fewer than the documents. Rates then
+become whole copies, with the rounding error carried from each document to the
+next.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +29,14 @@ from pyspark.sql import functions as F
 from crashlens.llm.common import stored
 from crashlens.operators.ranking import rank_rows
 
-#: Newton steps; each roughly doubles the correct digits, and starts are never far off.
-NEWTON_STEPS = 40
+#: Newton's method ends once every source is this close to its target, relative to the target.
+CLOSE = 1e-7
+
+#: More steps than the bracket around a multiplier ever needs; some five are usual.
+NEWTON_STEPS = 100
+
+#: Columns that identify a source; a null one has an empty name and the flag.
+SOURCE = ["name", "nameless"]
 
 #: Rows that are rounded together, on average.
 ROWS_PER_BLOCK = 2_000
@@ -66,50 +74,89 @@ def source_targets(sizes: DataFrame, most: float = 3.0) -> DataFrame:
     return sizes.withColumn("target", F.least(cap, F.col("weight") * F.lit(rate)))
 
 
-def _tilt(multiplier: Column, most: float) -> Column:
-    grown = F.exp(multiplier)
-    return F.lit(most) * grown / (F.lit(most - 1) + grown)
+def tilted_rate(size: Column, multiplier: Column, most: float) -> Column:
+    """The rate of a document of ``size`` words; 0 without words."""
+    return F.when(size > 0, F.lit(most) / (1 + F.lit(most - 1) * F.exp(-multiplier * size))).otherwise(0.0)
 
 
-def balanced_rate(tokens: Column, target: Column, most: float) -> Column:
-    """Solve the dual for one source: the tilt at which its tokens times its rate meet the target.
+def solve_dual(counts: DataFrame, sources: DataFrame, most: float) -> DataFrame:
+    """The multiplier of each source at which its documents' tilted sizes add up to its target.
 
-    The dual's slope is ``tokens * rate - target`` and its curvature is
-    ``tokens * rate * (1 - rate / most)``. Steps are held to 2, which keeps
-    Newton's method from overshooting where the curve is flat.
+    ``counts`` has the source's columns, ``size`` and ``rows``; ``sources`` has
+    ``tokens`` and ``target``, and comes back with ``multiplier``. The tokens
+    taken rise with the multiplier from 0 to ``most`` times the source's own, so
+    the steps compare log-odds within that range, where the curve is nearly
+    straight. A step that leaves the bracket known so far is halved or doubled
+    instead. A target at either end has an infinite multiplier.
     """
-
-    def step(m: Column, _: Column) -> Column:
-        rate = _tilt(m, most)
-        slope = rate - target / tokens
-        return m - F.greatest(F.lit(-2.0), F.least(F.lit(2.0), slope / (rate * (1 - rate / F.lit(most)) + F.lit(1e-12))))
-
-    solved = _tilt(F.aggregate(F.sequence(F.lit(1), F.lit(NEWTON_STEPS)), F.lit(0.0), step), most)
-    # At the bounds the multiplier is infinite and the rate is the bound itself.
-    return (
-        F.when((tokens == 0) | (target <= 0), F.lit(0.0))
-        .when(target >= tokens * F.lit(most) * F.lit(1 - 1e-9), F.lit(float(most)))
-        .otherwise(solved)
+    top = F.col("tokens") * F.lit(most)
+    infinite = F.lit(float("inf"))
+    edge = F.when(F.col("target") >= top * (1 - 1e-9), infinite).when(F.col("target") <= 0, -infinite)
+    sources = sources.withColumns(
+        {"multiplier": F.coalesce(edge, F.lit(0.0)), "low": -infinite, "high": infinite, "open": edge.isNull()}
     )
+    settled, moving = sources.where("NOT open"), sources.where("open")
+    rate = tilted_rate(F.col("size"), F.col("multiplier"), most)
+    words = F.col("size") * F.col("rows")
+    m, low, high = F.col("multiplier"), F.col("low"), F.col("high")
+    for _ in range(NEWTON_STEPS):
+        sums = (
+            counts.join(moving.select(*SOURCE, "multiplier"), SOURCE)
+            .groupBy(*SOURCE)
+            .agg(F.sum(words * rate).alias("taken"), F.sum(words * F.col("size") * rate * (1 - rate / F.lit(most))).alias("slope"))
+        )
+        # Where the curve has gone flat a division has no result, and the bracket decides.
+        log_odds = F.log(F.col("target") / (top - F.col("target"))) - F.log(F.try_divide("taken", top - F.col("taken")))
+        newton = m + F.try_divide(log_odds * F.col("taken") * (1 - F.col("taken") / top), F.col("slope"))
+        inside = (newton > low) & (newton < high)
+        beyond = F.when(low == -infinite, high * 2 - 1 / F.col("tokens")).when(high == infinite, low * 2 + 1 / F.col("tokens"))
+        close = F.abs(F.col("taken") - F.col("target")) <= F.col("target") * F.lit(CLOSE)
+        moving = stored(
+            moving.join(sums, SOURCE)
+            .withColumns(
+                {
+                    "open": ~close,
+                    "low": F.when(F.col("taken") < F.col("target"), m).otherwise(low),
+                    "high": F.when(F.col("taken") >= F.col("target"), m).otherwise(high),
+                }
+            )
+            .withColumn("multiplier", F.when(close, m).when(inside, newton).otherwise(F.coalesce(beyond, (low + high) / 2)))
+            .select(sources.columns),
+            "source-multipliers",
+        )
+        if moving.where("open").isEmpty():
+            break
+    return settled.unionByName(moving).drop("low", "high", "open")
 
 
-def _round_block(table: pa.Table) -> pa.Table:
-    """Turn the rates of some documents into whole copies.
+def _round_block(most: float) -> Callable[[pa.Table], pa.Table]:
+    """Turn the rates of some documents into whole copies, ``most`` at the most.
 
     Longest first, each document takes the whole copies next below or above its
-    rate, whichever brings the words taken so far closer to the words due.
-    What is left over at the end is at most half of the shortest document.
+    rate, whichever brings the words taken so far closer to the words due. A
+    second pass, longest first again, gives or takes one copy of every document
+    that is no longer than what is still missing or too much.
     """
-    size, rate = table["size"].to_numpy().astype(float), table["rate"].to_numpy()
-    order = np.lexsort((table["spread"].to_numpy(), -size))
-    copies, owed = np.zeros(len(size), np.int32), 0.0
-    for i in order:
-        if size[i]:
+
+    def run(table: pa.Table) -> pa.Table:
+        size, rate = table["size"].to_numpy().astype(float), table["rate"].to_numpy()
+        order = np.lexsort((table["spread"].to_numpy(), -size))
+        order = order[size[order] > 0]
+        copies, owed = np.zeros(len(size), np.int32), 0.0
+        for i in order:
             owed += size[i] * rate[i]
             whole = math.floor(rate[i])
-            copies[i] = whole + (owed - whole * size[i] >= size[i] / 2 and rate[i] > whole)
+            more = owed - whole * size[i] >= size[i] / 2 and rate[i] > whole and whole + 1 <= most
+            copies[i] = whole + more
             owed -= size[i] * copies[i]
-    return table.select(["doc", "size", "tokens", "target", "rate"]).append_column("copies", pa.array(copies))
+        for i in order:
+            change = 1 if owed > 0 else -1
+            if size[i] <= abs(owed) and 0 <= copies[i] + change <= most:
+                copies[i] += change
+                owed -= size[i] * change
+        return table.select(["doc", "size", "tokens", "target", "rate"]).append_column("copies", pa.array(copies))
+
+    return run
 
 
 def mix_sources(
@@ -127,31 +174,32 @@ def mix_sources(
     """
     if most <= 1:
         raise ValueError("most must be above 1")
-    words = token_count(F.col("text")).alias("size")
     # Null sources join like others through a flag and an empty name.
-    named = {"name": F.coalesce("source", F.lit("")), "nameless": F.col("source").isNull()}
-    tokens = docs.select(words, "source").groupBy("source").agg(F.sum("size").alias("tokens"), F.count("*").alias("rows"))
-    ranked = rank_rows(tokens.withColumn("same", F.lit(0)), "same", "source")
+    named = docs.select(
+        F.struct(*(keep or docs.columns)).alias("doc"),
+        token_count(F.col("text")).alias("size"),
+        F.coalesce("source", F.lit("")).alias("name"),
+        F.col("source").isNull().alias("nameless"),
+        F.xxhash64("doc_id", "text").alias("spread"),
+    )
+    counts = stored(named.groupBy(*SOURCE, "size").agg(F.count("*").alias("rows")), "source-sizes")
+    tokens = counts.groupBy(*SOURCE).agg(F.sum(F.col("size") * F.col("rows")).alias("tokens"), F.sum("rows").alias("rows"))
+    in_order = tokens.withColumns({"order": F.when(~F.col("nameless"), F.col("name")), "same": F.lit(0)})
+    ranked = rank_rows(in_order, "same", "order")
     cycle = F.array(*[F.lit(float(w)) for w in weights])
     turn = (F.pmod(F.col("rank") - 1, F.lit(len(weights))) + 1).cast("int")
-    sources = stored(ranked.select("source", "tokens", "rows", F.element_at(cycle, turn).alias("weight")), "source-weights")
-    solved = (
-        source_targets(sources, most)
-        .withColumn("rate", balanced_rate(F.col("tokens"), F.col("target"), most))
-        .withColumns(named)
-        .select("name", "nameless", "tokens", "target", "rate", F.ceil(F.col("rows") / ROWS_PER_BLOCK).cast("long").alias("blocks"))
-    )
-    doc = F.struct(*(keep or docs.columns)).alias("doc")
+    sources = stored(ranked.select(*SOURCE, "tokens", "rows", F.element_at(cycle, turn).alias("weight")), "source-weights")
+    solved = solve_dual(counts, stored(source_targets(sources, most), "source-targets"), most)
+    blocks = F.ceil(F.col("rows") / ROWS_PER_BLOCK).cast("long").alias("blocks")
     rated = (
-        docs.select(doc, words, "source", F.xxhash64("doc_id", "text").alias("spread"))
-        .withColumns(named)
-        .join(stored(solved, "source-rates"), ["name", "nameless"])
+        named.join(solved.select(*SOURCE, "tokens", "target", "multiplier", blocks), SOURCE)
         .withColumn("block", F.pmod("spread", "blocks"))
-        .select("name", "nameless", "block", "doc", "size", "spread", "tokens", "target", "rate")
+        .withColumn("rate", tilted_rate(F.col("size"), F.col("multiplier"), most))
+        .select(*SOURCE, "block", "doc", "size", "spread", "tokens", "target", "rate")
     )
     # A source of any size is rounded in blocks, so no task gathers a whole one.
     schema = f"doc {rated.schema['doc'].dataType.simpleString()}, size long, tokens long, target double, rate double, copies int"
-    return rated.groupBy("name", "nameless", "block").applyInArrow(_round_block, schema).withColumnRenamed("tokens", "source_size")
+    return rated.groupBy(*SOURCE, "block").applyInArrow(_round_block(most), schema).withColumnRenamed("tokens", "source_size")
 
 
 def take_copies(mixed: DataFrame) -> DataFrame:

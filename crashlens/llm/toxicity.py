@@ -1,16 +1,17 @@
 """Scoring toxicity with a counterfactually regularised linear classifier.
 
 The model is a logistic regression on how densely words and word stems occur
-in a text, with an L1 penalty that leaves only telling ones. Training also looks at every labelled
-text that names a group of people, swaps the name for another of its kind and
-for none at all, and penalises the change in score. A group's mere mention
-therefore moves a score neither up nor down, which keeps neutral texts about
-people from being called toxic.
+in a text, with an L1 penalty that leaves only telling ones. Training also takes
+every labelled text that names a group of people, makes versions of it that name
+each other group of the kind, and one with an unknown word there, and penalises
+the difference between the scores of a text and its versions. A group's mere
+mention therefore moves a score neither up nor down, which keeps neutral texts
+about people from being called toxic.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -67,38 +68,87 @@ def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return (hashes >> np.uint64(64 - BITS)).astype(np.int64), text[which], PER_WORDS / (PER_WORDS + words.count)
 
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct features of each text and their values."""
-    for batch in batches:
-        ids, values = [], []
-        for i in range(batch.num_rows):
-            found, _, value = features(batch.column("text").slice(i, 1))
-            found, counts = np.unique(found, return_counts=True)
-            ids.append(found.astype(np.int32).tobytes())
-            values.append((counts * value[0]).astype(np.float32).tobytes())
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("label"), pa.array(ids, pa.binary()), pa.array(values, pa.binary())], ["label", "ids", "values"]
-        )
+def _words_of(column: pa.Array) -> np.ndarray:
+    """The hash of every whole word, in order."""
+    words = Words(*text_buffer(column), _SEPARATES)
+    return span_hashes(LOWER[words.data], words.start, words.end)
+
+
+class Swaps:
+    """Rewrites texts by swapping the terms of one kind for one another."""
+
+    def __init__(self, kinds: Sequence[Sequence[str]]):
+        terms = [(kind, term) for kind, terms in enumerate(kinds) for term in terms]
+        self.kind = np.array([kind for kind, _ in terms], np.int64)
+        self.features = [features(pa.array([term]))[0] for _, term in terms]
+        hashes = np.concatenate([np.zeros(0, np.uint64), *[_words_of(pa.array([term])) for _, term in terms]])
+        self.order = np.argsort(hashes)
+        self.hashes = hashes[self.order]
+
+    def versions(self, text: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """What changes in a text's feature counts, for each version of it.
+
+        A version has one term in all places where the text names any of its
+        kind, or an unknown word. The other words stay, so only the features of
+        the swapped words differ between the text and its version.
+        """
+        if not len(self.hashes):
+            return
+        words = _words_of(text)
+        at = np.minimum(np.searchsorted(self.hashes, words), len(self.hashes) - 1)
+        named = np.bincount(self.order[at[self.hashes[at] == words]], minlength=len(self.kind))
+        for kind in np.unique(self.kind[named > 0]):
+            of_kind = np.flatnonzero(self.kind == kind)
+            gone = np.concatenate([np.repeat(self.features[term], named[term]) for term in of_kind])
+            for put in [*of_kind, None]:
+                new = np.zeros(0, np.int64) if put is None else np.repeat(self.features[put], named[of_kind].sum())
+                changed, place = np.unique(np.concatenate([gone, new]), return_inverse=True)
+                count = np.bincount(place, np.repeat([-1.0, 1.0], [len(gone), len(new)]))
+                if count.any():
+                    yield changed[count != 0], count[count != 0]
+
+
+def _describe(kinds: Sequence[Sequence[str]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The distinct features of each text with their values, and what each swapped version changes in them."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        swaps = Swaps(kinds)
+        for batch in batches:
+            rows = []
+            for i, label in enumerate(batch.column("label").to_pylist()):
+                text = batch.column("text").slice(i, 1)
+                found, _, value = features(text)
+                found, counts = np.unique(found, return_counts=True)
+                versions = list(swaps.versions(text))
+                rows.append(
+                    {
+                        "label": label,
+                        "ids": found.astype(np.int32).tobytes(),
+                        "values": (counts * value[0]).astype(np.float32).tobytes(),
+                        "changed": [ids.astype(np.int32).tobytes() for ids, _ in versions],
+                        "changes": [(count * value[0]).astype(np.float32).tobytes() for _, count in versions],
+                    }
+                )
+            yield pa.RecordBatch.from_pylist(rows, _DESCRIBED)
+
+    return run
+
+
+_DESCRIBED = pa.schema(
+    [
+        ("label", pa.int32()),
+        ("ids", pa.binary()),
+        ("values", pa.binary()),
+        ("changed", pa.list_(pa.binary())),
+        ("changes", pa.list_(pa.binary())),
+    ]
+)
 
-def _swaps(often: np.ndarray, terms: Sequence[Sequence[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """What each identity swap changes: swap number, feature and sign, and how many texts allow each swap.
 
-    ``often`` counts the texts with each feature. A term is swapped for every
-    other of its kind, and for none. The sign is that of one mention among
-    ``PER_WORDS`` words.
-    """
-    row, feature, sign, times = [], [], [], []
-    for kind in terms:
-        parts = [np.unique(features(pa.array([term]))[0]) for term in kind]
-        for gone, term in zip(parts, kind, strict=True):
-            texts = often[features(pa.array([term]))[0][0]]
-            for put in [*(x for x in parts if x is not gone), np.zeros(0, np.int64)] if texts else []:
-                row += [len(times)] * (len(gone) + len(put))
-                feature += [*gone, *put]
-                sign += [-0.5] * len(gone) + [0.5] * len(put)
-                times.append(texts / len(kind))
-    return np.array(row, np.int64), np.array(feature, np.int64), np.array(sign), np.array(times)
+def _joined(parts: Sequence[bytes], kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """Packed arrays end to end, and the number of the one that each entry is from."""
+    arrays = [np.frombuffer(part, kind) for part in parts]
+    return np.concatenate([np.zeros(0, kind), *arrays]), np.repeat(np.arange(len(arrays)), [len(x) for x in arrays])
 
 
 def train(
@@ -119,22 +169,28 @@ def train(
     read. Without labelled documents every score is 0.5.
 
     Minimises the logistic loss, plus ``sparsity`` times the absolute weights,
-    plus ``fairness`` times the mean squared score change over identity swaps,
-    by accelerated proximal gradient steps.
+    plus ``fairness`` times the squared difference in score between a text and
+    its swapped versions, before the logistic curve. That is a mean over all texts
+    of the mean over a text's versions, and 0 for a text that names no group.
+    Uses accelerated proximal gradient steps.
     """
-    rows = labelled_sample(docs, labels, sample_rows).mapInArrow(_describe, "label int, ids binary, values binary")
+    rows = labelled_sample(docs, labels, sample_rows).mapInArrow(
+        _describe(identity_terms), "label int, ids binary, values binary, changed array<binary>, changes array<binary>"
+    )
     table = rows.toPandas().sort_values(["label", "ids", "values"])  # tasks end in any order
     size = 1 << BITS
     if table.empty:
         return ToxicityModel(np.zeros(size, np.float32), 0.0)
     y = table["label"].to_numpy(np.float64)
-    sets = [np.frombuffer(x, np.int32) for x in table["ids"]]
-    flat = np.concatenate(sets)
-    value = np.concatenate([np.frombuffer(x, np.float32) for x in table["values"]]).astype(float)
-    owner = np.repeat(np.arange(len(y)), [len(s) for s in sets])
+    flat, owner = _joined(table["ids"], np.int32)
+    value = _joined(table["values"], np.float32)[0].astype(float)
+    versions = table["changed"].str.len().to_numpy(np.int64)
+    swapped, swap = _joined([part for parts in table["changed"] for part in parts], np.int32)
+    change = _joined([part for parts in table["changes"] for part in parts], np.float32)[0].astype(float)
+    # How much each version's squared difference counts.
+    share = fairness / len(y) / np.repeat(versions, versions)
     # A feature found in one or two texts cannot be told from noise.
     often = np.bincount(flat, minlength=size)
-    swap, swapped, sign, times = _swaps(often, identity_terms)
     shared = often[flat] > 2
     flat, owner, value = flat[shared], owner[shared], value[shared]
     # Each label weighs as much as the other, so rare toxic texts are not drowned.
@@ -145,9 +201,8 @@ def train(
     def slope(w: np.ndarray, b: float) -> tuple[np.ndarray, float]:
         error = weight * (1 / (1 + np.exp(-np.clip(np.bincount(owner, value * w[flat], len(y)) + b, -500, 500))) - y)
         gradient = np.bincount(flat, value * error[owner], size)
-        if len(times):
-            change = np.bincount(swap, sign * w[swapped], len(times))
-            gradient += np.bincount(swapped, sign * (2 * fairness * times / len(y) * change)[swap], size)
+        apart = np.bincount(swap, change * w[swapped], len(share))
+        gradient += np.bincount(swapped, change * (2 * share * apart)[swap], size)
         return gradient, error.sum()
 
     # The step size comes from the loss's largest curvature, found by power iteration.
@@ -158,7 +213,9 @@ def train(
         along = 0.25 * weight * np.bincount(owner, value * direction[flat], len(y))
         direction = np.bincount(flat, value * along[owner], size)
         curvature = np.linalg.norm(direction) or 1.0
-    step = 1 / (1.1 * curvature + 0.25 + (2 * fairness * np.bincount(swap).max() * times.sum() / len(y) if len(times) else 0.0))
+    # The penalty's curvature is at most the largest sum of absolute values in a row of its matrix.
+    spread = 2 * share * np.bincount(swap, np.abs(change), len(share))
+    step = 1 / (1.1 * curvature + 0.25 + np.bincount(swapped, np.abs(change) * spread[swap], size).max())
     for _ in range(steps):
         gradient, bias_gradient = slope(ahead, ahead_bias)
         moved = ahead - step * gradient

@@ -7,6 +7,7 @@ and extra columns whose names are those that the operators use themselves.
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
 
@@ -396,3 +397,58 @@ def test_source_mix(spark, docs, rows, empty):
     assert mixing.take_copies(mixed).columns == docs.columns
     assert mixing.take_copies(mixed).count() == sum(r.mix_copies for r in got)
     assert mixing.mix_sources(empty).count() == 0
+
+
+def test_source_mix_equals_a_plain_solution_of_the_same_problem(spark):
+    """Targets by repeated sharing and rates by bisection, in plain Python."""
+    plan = {"a": [5] * 40 + [300, 2000], "b": [1, 2, 3] * 5, "c": [50] * 30 + [7] * 9, None: [400] * 3 + [1] * 10, "": [0, 0], "d": [9] * 20}
+    rows = [(i, " ".join(["w"] * size) or None, source) for i, (source, size) in enumerate((s, n) for s, sizes in plan.items() for n in sizes)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    order = sorted((s for s in plan if s is not None)) + [None]
+    weight = {source: 1 + i % 3 for i, source in enumerate(order)}
+    own = {source: sum(sizes) for source, sizes in plan.items()}
+    target, total = {}, sum(own.values())
+    while True:
+        left = [s for s in order if s not in target]
+        share = (total - sum(target.values())) / (sum(weight[s] for s in left) or 1)
+        above = [s for s in left if share * weight[s] > 3 * own[s]]
+        if not above:
+            target |= {s: share * weight[s] for s in left}
+            break
+        target |= {s: 3.0 * own[s] for s in above}
+
+    def rate(size, multiplier):
+        return 3 / (1 + 2 * math.exp(min(700.0, -multiplier * size))) if size else 0.0
+
+    got = mixing.mix_sources(docs).select("doc.source", "size", "target", "rate", "copies").collect()
+    for source, sizes in plan.items():
+        low, high = -50.0, 50.0
+        for _ in range(200):
+            middle = (low + high) / 2
+            low, high = (middle, high) if sum(n * rate(n, middle) for n in sizes) < target[source] else (low, middle)
+        mine = [r for r in got if r.source == source]
+        assert sorted(r.size for r in mine) == sorted(sizes)
+        assert all(r.target == pytest.approx(target[source]) for r in mine)
+        assert all(r.rate == pytest.approx(rate(r.size, low), abs=1e-4) for r in mine)
+        assert abs(sum(r.size * r.copies for r in mine) - target[source]) <= max(sizes) / 2
+    assert len({round(r.rate, 6) for r in got if r.source == "a"}) == 3
+
+
+def test_swapped_versions_differ_as_the_rewritten_texts_do():
+    kinds = [("women", "men"), ("black", "white", "asian")]
+    text = "Women and men, WHITE women; whiteboard menu é black."
+
+    def counted(words):
+        found, counts = np.unique(toxicity.features(pa.array([words]))[0], return_counts=True)
+        return dict(zip(found.tolist(), counts.tolist(), strict=True))
+
+    want = []
+    for kind in kinds:
+        for put in (*kind, ""):
+            new = counted(re.sub(rf"(?i)\b({'|'.join(kind)})\b", put, text))
+            change = {f: new.get(f, 0) - counted(text).get(f, 0) for f in new | counted(text)}
+            want.append({f: n for f, n in change.items() if n})
+    got = [dict(zip(ids.tolist(), n.tolist(), strict=True)) for ids, n in toxicity.Swaps(kinds).versions(pa.array([text]))]
+    assert got == want
+    assert not list(toxicity.Swaps(kinds).versions(pa.array(["", "no group"]).slice(1)))
+    assert not list(toxicity.Swaps([]).versions(pa.array([text])))
