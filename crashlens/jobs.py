@@ -572,6 +572,17 @@ def approx_median_age_by_severity(spark: SparkSession, tables_dir: str) -> DataF
     return approx.approx_median_age_by_severity(persons)
 
 
+def distinct_vehicles_by_month_range(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Estimated different vehicles in every range of months.
+
+    The units' months are added to the summaries stored at ``table``, by default
+    a fresh table in the shared folder, and every range is answered from those.
+    """
+    table = table or run_dir(spark, "monthly-vehicles")
+    approx.add_month_summaries(_raw(spark, tables_dir, "units")["units"], table)
+    return approx.distinct_vehicles_by_month_range(spark, table)
+
+
 # --------------------------------------------------------------------------
 # Streaming jobs, run over the files present until they are used up
 # --------------------------------------------------------------------------
@@ -659,3 +670,11 @@ def stream_offence_state_counts(spark: SparkSession, tables_dir: str, run_folder
     )
     _finish(query)
     return streaming.read_offence_state_counts(spark, f"{root}/store")
+
+
+def stream_uncharged_fatal_crashes(spark: SparkSession, tables_dir: str, run_folder: str | None = None) -> DataFrame:
+    """Alerts on fatal crashes without a charge 30 days after the death was reported; returns those that stand."""
+    root = run_folder or run_dir(spark, "stream_uncharged_fatal_crashes")
+    persons, charges = _stream(spark, tables_dir, "persons"), _stream(spark, tables_dir, "charges")
+    _finish(streaming.start_uncharged_fatal_crashes(persons, charges, f"{root}/alerts", f"{root}/checkpoint"))
+    return streaming.read_uncharged_fatal_crashes(spark, f"{root}/alerts")

@@ -1,15 +1,18 @@
 """Approximate answers with stated error bounds, from mergeable sketches.
 
 Each estimate is computed by a Spark aggregate whose partial states merge
-across tasks (HyperLogLog++ for distinct counts, a quantile summary for
+across tasks (HyperLogLog for distinct counts, a quantile summary for
 medians), so the work is distributed and the state per group is bounded.
+Monthly sketches of vehicles are also stored, and answer later questions alone.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from crashlens.functions import utc_month
+
 # Relative standard deviation of the distinct-count sketch. At 2% a 10%
 # relative error lies five standard deviations out.
 DISTINCT_RSD = 0.02
@@ -18,6 +21,10 @@ DISTINCT_RSD = 0.02
 # n / QUANTILE_ACCURACY of the requested rank.
 QUANTILE_ACCURACY = 10_000
 
+# Size of a stored sketch: 2 to this power registers of half a byte each, so 8 KB. The relative
+# standard error is about 0.8%, so a 5% error lies six standard deviations out.
+STORED_SKETCH_BITS = 14
+
 # Share above which a make is reported as a heavy hitter.
 HEAVY_HITTER_SHARE = 0.02
 
@@ -55,3 +62,32 @@ def approx_median_age_by_severity(persons: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("n_persons"),
         F.percentile_approx("_age", 0.5, QUANTILE_ACCURACY).cast("double").alias("median_age"),
     )
+
+
+def add_month_summaries(units: DataFrame, table: str) -> None:
+    """Add the vehicles of ``units`` to the monthly summaries stored at ``table``.
+
+    A summary is a sketch of the VINs in units that crashed in one UTC month. Only
+    new records need to be given; each call appends one row a month. Vehicles in a
+    record or a whole delivery that is added again are not counted again.
+    """
+    months = units.where("CRASH_TIME IS NOT NULL").groupBy(utc_month("CRASH_TIME").alias("month"))
+    months.agg(F.hll_sketch_agg("VIN", STORED_SKETCH_BITS).alias("vehicles")).write.mode("append").parquet(table)
+
+
+def distinct_vehicles_by_month_range(spark: SparkSession, table: str) -> DataFrame:
+    """Estimated different vehicles in every range of months, from the summaries stored at ``table``.
+
+    One row for each ``first_month`` and ``last_month`` that have a summary. The
+    ranges that begin with one month are answered in order: each adds one more
+    month's sketch to those before it. The work depends on the number of months
+    alone.
+    """
+    stored = spark.read.schema("month date, vehicles binary").parquet(table)
+    months = stored.groupBy("month").agg(F.hll_union_agg("vehicles").alias("vehicles"))
+    # A row a month, so one task can put them in order.
+    begun = F.collect_list("month").over(Window.orderBy("month"))
+    ranges = months.withColumn("begun", begun).select(F.explode("begun").alias("first_month"), F.col("month").alias("last_month"), "vehicles")
+    so_far = Window.partitionBy("first_month").orderBy("last_month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("vehicles").over(so_far)).cast("double")
+    return ranges.select("first_month", "last_month", estimate.alias("est_vehicles"))
