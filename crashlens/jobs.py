@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from crashlens.plans import analyses as A
 from crashlens import streaming
-from crashlens.plans import approx, causes, history, profiles, quality, spellings, timing, vehicles, versions
+from crashlens.plans import approx, causes, history, profiles, quality, release, spellings, timing, vehicles, versions
 from crashlens.plans.pipeline import ANALYSES, ANALYSIS_TABLES
 from crashlens.plans.pipeline import run_crash_analyses as _run_crash_analyses
 from crashlens.sources.schemas import SCHEMAS
@@ -333,6 +333,11 @@ def casualty_reporting_triangle(spark: SparkSession, tables_dir: str) -> DataFra
     return versions.casualty_reporting_triangle(_raw(spark, tables_dir, "units")["units"])
 
 
+def casualty_nowcast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each crash month's casualties as reported, as expected in the end, and as known later."""
+    return versions.casualty_nowcast(stored(casualty_reporting_triangle(spark, tables_dir), "reporting-triangle"))
+
+
 def frequent_cause_charge_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Contributing factors and charges that often come together on a unit."""
     raw = _raw(spark, tables_dir, "units", "charges")
@@ -348,6 +353,12 @@ def fatality_risk_model(spark: SparkSession, tables_dir: str, model: str | None
     return causes.score_risk(cases, read_result(spark, model)).select(*versions.PERSON_KEY, "killed", "risk")
 
 
+def public_person_release(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Person records in which at least ten persons share any home area, age, sex and ethnicity shown."""
+    raw = _raw(spark, tables_dir, "units", "persons")
+    return release.public_person_release(raw["units"], raw["persons"])
+
+
 def repair_code_spellings(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Values that are not their label's standard spelling; all six tables are stored without them in ``output``."""
     tables = read_tables(spark, tables_dir)

@@ -127,6 +127,33 @@ LEFT JOIN totals USING (as_of, crash_month)
 """
 
 
+def casualty_nowcast(triangle: DataFrame) -> DataFrame:
+    """The final casualties of each crash month, estimated at the end of the latest crash month.
+
+    ``triangle`` is the result of :func:`casualty_reporting_triangle`; pass it
+    stored, as it is read several times. ``reported`` is what was known at that
+    time, ``expected`` the estimate, and ``known_later`` the last known total.
+
+    This is the chain-ladder estimate: totals of one age grow to the next age as
+    they did over all months in which both were known by then. Without such a
+    month, or if those totals are 0, they stay as they are.
+    """
+    age = F.max(_month_number("crash_month")).over(Window.partitionBy()) - _month_number("crash_month")
+    known = triangle.withColumn("age_now", age).where("age_months <= age_now")
+    following = F.lead("casualties").over(Window.partitionBy("crash_month").orderBy("age_months"))
+    steps = known.withColumn("following", following).groupBy("age_months").agg(
+        F.coalesce(F.try_divide(F.sum("following"), F.sum(F.when(F.col("following").isNotNull(), F.col("casualties")))), F.lit(1.0)).alias("growth")
+    )
+    # One row for each month of age, so one task can multiply them.
+    rest = Window.orderBy(F.desc("age_months")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    growth = steps.select(F.col("age_months").alias("age_now"), F.product("growth").over(rest).alias("growth"))
+    reported = known.where("age_months = age_now").join(growth, "age_now")
+    later = triangle.groupBy("crash_month").agg(F.max_by("casualties", "age_months").alias("known_later"))
+    return reported.join(later, "crash_month").select(
+        "crash_month", F.col("casualties").alias("reported"), (F.col("casualties") * F.col("growth")).alias("expected"), "known_later"
+    )
+
+
 # Reference SQL (DuckDB, raw units as a view). The compared columns of units.
 _COMPARED_UNIT_COLUMNS = (
     "CONTRIB_FACTR_1_ID", "CONTRIB_FACTR_2_ID", "CONTRIB_FACTR_P1_ID", "CRASH_TIME", "DEATH_CNT",
