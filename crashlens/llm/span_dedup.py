@@ -5,7 +5,9 @@ first cut so that both end up in one collection. Every window of ``SPAN`` bytes
 has an anchor: the run of ``ANCHOR`` bytes in it with the smallest hash. Windows
 next to each other mostly share an anchor and form one short string. Equal
 windows have equal anchors, so strings are collected by anchor, and only those
-whose anchor occurs in several documents at all.
+whose anchor occurs in several documents at all. Short anchors meet by chance in
+a large corpus. A shared passage also has half of its other bytes on one side of
+the anchor, so a string is merged only if another one has the same bytes there.
 
 Each collection is split into shards. A shard's suffixes are sorted on their
 own and give its transform. The shards' transforms are then merged: starting
@@ -50,15 +52,15 @@ _NO_ID = -(2**63)
 _KEYS = "block int, part int, keys array<int>"
 
 
-def anchored_strings(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of windows with one anchor: text number, first window, last window, and the anchor's hash.
+def anchored_strings(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of windows with one anchor: text number, first window, last window, and the anchor's hash and place.
 
     The choice of an anchor depends on nothing but the window's bytes.
     """
     empty = np.zeros(0, np.int64)
     n = len(data) - ANCHOR + 1
     if len(data) < SPAN:
-        return empty, empty, empty, empty.view(np.uint64)
+        return empty, empty, empty, empty.view(np.uint64), empty
     running = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(BASE, len(data)), out=running[1:])
     hashes = mix((running[ANCHOR:] - running[:-ANCHOR]) * powers(INVERSE, n))
@@ -76,13 +78,13 @@ def anchored_strings(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     inside = np.arange(len(anchor)) + SPAN <= offsets[text + 1]
     place = np.flatnonzero(inside)
     if not len(place):
-        return empty, empty, empty, empty.view(np.uint64)
+        return empty, empty, empty, empty.view(np.uint64), empty
     anchor, text = anchor[place], text[place]
     new = np.ones(len(place), bool)
     new[1:] = (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(place)) - 1
-    return text[first], place[first], place[last], hashes[anchor[first]]
+    return text[first], place[first], place[last], hashes[anchor[first]], anchor[first]
 
 
 def _strings_of(table: pa.Table):
@@ -113,7 +115,7 @@ def _post_anchors(parts: int):
 
     def run(table: pa.Table) -> pa.Table:
         anchors, docs = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-        for ids, _, _, (text, _, _, anchor) in _strings_of(table):
+        for ids, _, _, (text, _, _, anchor, _) in _strings_of(table):
             anchors.append(anchor)
             docs.append(ids[text])
         part, keys = _part_and_key(np.concatenate(anchors), parts)
@@ -155,7 +157,7 @@ def _shared_anchors(table: pa.Table) -> pa.Table:
     return pa.Table.from_arrays(arrays, ["block", "part", "keys"])
 
 
-_STRINGS = "block int, part int, anchors array<int>, hashes array<long>, low array<long>, high array<long>, lengths array<int>, text binary"
+_STRINGS = "block int, part int, anchors array<int>, hashes array<long>, low array<long>, high array<long>, lengths array<int>, places array<byte>, text binary"
 
 
 def _send_strings(parts: int):
@@ -170,12 +172,12 @@ def _send_strings(parts: int):
         if not len(shared):
             return empty
         found = []
-        for ids, data, _, (text, first, last, anchor) in _strings_of(table):
+        for ids, data, _, (text, first, last, anchor, at) in _strings_of(table):
             part, key = _part_and_key(anchor, parts)
             joint = (part << 32) | key
-            at = np.minimum(np.searchsorted(shared, joint), len(shared) - 1)
-            keep = np.flatnonzero(shared[at] == joint)
-            text, first, end, joint = text[keep], first[keep], last[keep] + SPAN, joint[keep]
+            nearest = np.minimum(np.searchsorted(shared, joint), len(shared) - 1)
+            keep = np.flatnonzero(shared[nearest] == joint)
+            text, first, end, joint, at = text[keep], first[keep], last[keep] + SPAN, joint[keep], at[keep]
             hashes = span_hashes(data, first, end)
             docs = ids[text]
             order = np.lexsort((docs, hashes))
@@ -184,8 +186,8 @@ def _send_strings(parts: int):
             pick = order[new]
             lengths = (end - first)[pick]
             place = np.repeat(first[pick] - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
-            found.append((joint[pick], hashes[pick], docs[pick], high, lengths, data[place]))
-        joint, hashes, low, high, lengths, data = (np.concatenate(x) for x in zip(*found, strict=True))
+            found.append((joint[pick], hashes[pick], docs[pick], high, lengths, (at - first)[pick].astype(np.int8), data[place]))
+        joint, hashes, low, high, lengths, at, data = (np.concatenate(x) for x in zip(*found, strict=True))
         # Strings of several slices meet again here.
         starts = np.cumsum(lengths) - lengths
         part = joint >> 32
@@ -205,6 +207,7 @@ def _send_strings(parts: int):
             (low, bounds),
             (high, bounds),
             (sizes.astype(np.int32), bounds),
+            (at[pick], bounds),
         )
         arrays.append(pa.array([raw[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary()))
         return pa.Table.from_arrays(arrays, names=[f.name for f in _strings_type()])
@@ -216,7 +219,7 @@ def _strings_type() -> pa.Schema:
     longs = pa.list_(pa.int64())
     return pa.schema(
         [("block", pa.int32()), ("part", pa.int32()), ("anchors", pa.list_(pa.int32())), ("hashes", longs), ("low", longs), ("high", longs)]
-        + [("lengths", pa.list_(pa.int32())), ("text", pa.binary())]
+        + [("lengths", pa.list_(pa.int32())), ("places", pa.list_(pa.int8())), ("text", pa.binary())]
     )
 
 
@@ -298,13 +301,28 @@ def first_holders(data: np.ndarray, lengths: np.ndarray, docs: np.ndarray) -> tu
     return holder[place + SPAN <= lengths[string]], bounds
 
 
+def may_share_windows(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+    """Whether each of several distinct strings can have a window in common with another.
+
+    ``anchor`` is the place of each string's anchor within it. Equal windows have
+    it at the same place, and at least half of their other bytes on one side.
+    """
+    side, shared = (SPAN - ANCHOR) // 2, np.zeros(len(starts), bool)
+    at = starts + anchor
+    for before, after in ((side, ANCHOR), (0, ANCHOR + side)):
+        has = np.flatnonzero((anchor >= before) & (anchor + after <= lengths))
+        _, group, count = np.unique(span_hashes(data, at[has] - before, at[has] + after), return_inverse=True, return_counts=True)
+        shared[has] |= count[group] > 1
+    return shared
+
+
 _RUNS = "block int, part int, hashes array<long>, starts array<long>, ends array<long>, holders array<long>"
 
 
 def _find_holders(table: pa.Table) -> pa.Table:
     """Merge one collection's strings and tell each block who held the windows of its strings first."""
-    (anchor, row), (hashes, _), (low, _), (high, _), (lengths, _) = (
-        _flat(table[c]) for c in ("anchors", "hashes", "low", "high", "lengths")
+    (anchor, row), (hashes, _), (low, _), (high, _), (lengths, _), (places, _) = (
+        _flat(table[c]) for c in ("anchors", "hashes", "low", "high", "lengths", "places")
     )
     data = np.frombuffer(b"".join(table["text"].to_pylist()), np.uint8)
     lengths, starts = lengths.astype(np.int64), np.cumsum(lengths, dtype=np.int64) - lengths
@@ -315,9 +333,8 @@ def _find_holders(table: pa.Table) -> pa.Table:
     distinct, least = order[at], np.minimum.reduceat(low[order], at)
     which = np.empty(len(order), np.int64)
     which[order] = np.cumsum(new) - 1
-    # A collection of one string is its own transform, with no other to merge.
-    _, group, count = np.unique(anchor[distinct], return_inverse=True, return_counts=True)
-    several = np.flatnonzero(count[group] > 1)
+    # A string that shares no window is its own transform, with no other to merge.
+    several = np.flatnonzero(may_share_windows(data, starts[distinct], lengths[distinct], places[distinct]))
     windows = lengths[distinct] - SPAN + 1
     bounds = np.append(0, np.cumsum(windows))
     holder = np.repeat(least, windows)
@@ -366,7 +383,7 @@ def _remove(keep_text: bool):
         )
         order = np.argsort(hashes.view(np.uint64), kind="stable")
         known, starts, ends, holders = hashes[order].view(np.uint64), starts[order], ends[order], holders[order]
-        for ids, data, offsets, (text, first, last, _) in _strings_of(table) if len(table) else ():
+        for ids, data, offsets, (text, first, last, _, _) in _strings_of(table) if len(table) else ():
             cover = np.zeros(len(data) + 1, np.int64)
             if len(known) and len(text):
                 own = span_hashes(data, first, last + SPAN)

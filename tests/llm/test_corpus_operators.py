@@ -155,6 +155,25 @@ def test_repeated_spans(docs, rows, empty, monkeypatch, block_bytes):
     assert span_dedup.remove_repeated_spans(empty).count() == 0
 
 
+def test_only_strings_that_can_share_a_passage_are_merged(monkeypatch):
+    """A stock phrase in every text, among letters made up for this test; only two texts share a whole passage."""
+    letters, phrase = random.Random(5), "the quick brown fox jump"
+    texts = ["".join(letters.choices("abcdefgh", k=60)) + phrase + "".join(letters.choices("abcdefgh", k=60)) for _ in range(200)]
+    texts[7] = texts[7][:60] + texts[3][60:]
+    merged, merge = [], span_dedup.first_holders
+
+    def first_holders(data, lengths, docs):
+        merged.extend(docs.tolist())
+        return merge(data, lengths, docs)
+
+    monkeypatch.setattr(span_dedup, "first_holders", first_holders)
+    table = pa.table({"block": pa.array([0] * 200, pa.int32()), "doc_id": range(200), "text": texts})
+    strings = span_dedup._send_strings(1)(table, span_dedup._shared_anchors(span_dedup._post_anchors(1)(table)))
+    left = span_dedup._remove(True)(table, span_dedup._find_holders(strings))
+    assert left["n_removed"].to_pylist() == [84 if i == 7 else 0 for i in range(200)]
+    assert merged and set(merged) <= {3, 7}
+
+
 def test_merged_shards_are_in_suffix_order():
     strings = [bytes(random.Random(i).choices(b"ab", k=80)) for i in range(6)]
     shards = []
