@@ -30,6 +30,31 @@ def test_pairs_one_character_apart_equal_a_comparison_of_all_pairs(spark):
     assert len(found) == len(set(found)) and set(found) == expected
 
 
+def test_ids_are_sent_once_for_several_places(spark):
+    """Ids of 17 characters, made up for this test, travel in far fewer than 17 copies each."""
+    ids = spark.createDataFrame([("".join(SEEDED.choices("ABCDEFGH0123456789", k=17)),) for _ in range(500)], "id string")
+    # Large tables are not broadcast, so neither is this small one.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pairs = one_character_apart(ids, "id")
+        pairs.collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    plan, sent = [pairs._jdf.queryExecution().executedPlan()], []
+    while plan:
+        node = plan.pop()
+        name = node.getClass().getSimpleName()
+        if name == "AdaptiveSparkPlanExec":
+            plan.append(node.executedPlan())
+        elif name.endswith("QueryStageExec"):
+            plan.append(node.plan())
+        else:
+            if "Exchange" in name and node.metrics().contains("shuffleRecordsWritten"):
+                sent.append(node.metrics().apply("shuffleRecordsWritten").value())
+            plan += [node.children().apply(i) for i in range(node.children().size())]
+    assert 500 <= sum(sent) <= 500 * 7
+
+
 def test_vehicles_in_every_range_of_months(spark, tmp_path):
     months = [datetime(2019, 11, 30, 23), datetime(2020, 1, 1), datetime(2020, 2, 29), datetime(2021, 6, 5)]
     rows = [(months[i % 3], f"V{SEEDED.randint(0, 6000)}") for i in range(12_000)]
