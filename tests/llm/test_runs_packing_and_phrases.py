@@ -192,3 +192,17 @@ def test_a_full_filter_changes_nothing(docs, rows, monkeypatch):
 
 def test_collocations_of_no_documents(empty):
     assert collocations.find_collocations(empty).count() == 0
+
+
+def test_phrases_travel_as_numbers_whatever_their_spelling(spark):
+    # Long words made up for this test.
+    text = " ".join(letter * 300 for letter in "abc")
+    docs = spark.createDataFrame([(text, "en")] * 3, "text string, lang string")
+    _, phrases, width = collocations.count_phrases(docs, most_words=3, least=2)
+    assert width == 1
+    assert sorted((len(row.phrase), row.n) for row in phrases.collect()) == [(2, 3), (2, 3), (3, 3)]
+
+
+def test_texts_of_one_word_have_no_collocations(spark):
+    docs = spark.createDataFrame([("word", "en")] * 12, "text string, lang string")
+    assert collocations.find_collocations(docs).count() == 0
